@@ -35,8 +35,8 @@ def t_statistic() -> Column:
     """Equal-variance t from the columns of :func:`moments`; NULL when undefined."""
     n1, n0 = F.col("n1").cast("double"), F.col("n0").cast("double")
     dof = n1 + n0 - 2
-    pooled = (F.coalesce((n1 - 1) * F.col("v1"), F.lit(0.0) * n1) +
-              F.coalesce((n0 - 1) * F.col("v0"), F.lit(0.0) * n0))
+    # A sample of one value has no variance, so the pooled variance and t are NULL.
+    pooled = (n1 - 1) * F.col("v1") + (n0 - 1) * F.col("v0")
     sp2 = F.when(dof > 0, pooled / dof)
     se = F.sqrt(sp2 * (F.lit(1.0) / n1 + F.lit(1.0) / n0))
     return _finite(F.when((F.col("n1") > 0) & (F.col("n0") > 0) & (se > 0),
