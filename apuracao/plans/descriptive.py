@@ -186,13 +186,17 @@ def municipality_table(votes_df: DataFrame, cands_in_order: DataFrame) -> DataFr
 RANKING_COLUMNS = ["grupo_lula", "posicao", "SG_UF", "CD_MUNICIPIO", "NM_MUNICIPIO",
                    "num_eleitores", "perc_lula", "perc_votos_mulheres_fed",
                    "perc_votos_mulheres_est", "perc_votos_mulheres_total"]
-RANK_ORDER = [F.col("perc_votos_mulheres_total").desc_nulls_last(), F.col("SG_UF").asc(),
-              F.col("CD_MUNICIPIO").asc(), F.col("NM_MUNICIPIO").asc()]
+
+
+def rank_order() -> list:
+    """Combined women's share descending; ties by state, code, then name (byte order)."""
+    return [F.col("perc_votos_mulheres_total").desc_nulls_last(), F.col("SG_UF").asc(),
+            F.col("CD_MUNICIPIO").asc(), F.col("NM_MUNICIPIO").asc()]
 
 
 def municipality_rankings(table: DataFrame) -> DataFrame:
     """Each group's municipalities ranked 1..n by combined women's share, descending."""
-    ranked = running_totals(table, ["grupo_lula"], RANK_ORDER, {}, position="posicao")
+    ranked = running_totals(table, ["grupo_lula"], rank_order(), {}, position="posicao")
     return ranked.select(*[F.col(c).cast("int") if c == "posicao" else F.col(c)
                            for c in RANKING_COLUMNS])
 
@@ -200,24 +204,40 @@ def municipality_rankings(table: DataFrame) -> DataFrame:
 SHARES = ["perc_votos_mulheres_fed", "perc_votos_mulheres_est", "perc_votos_mulheres_total"]
 
 
+def _hundredths(c: str):
+    """A share rounded to 2 places as an exact whole number of hundredths."""
+    return F.rint(F.col(c) * 100.0)
+
+
 def _long_shares(table: DataFrame, group_cols: list[str]) -> DataFrame:
-    """One row per municipality and share measure: ``(group..., _measure, _value)``."""
-    pairs = F.array(*[F.struct(F.lit(s).alias("_measure"), F.col(s).alias("_value"))
+    """One row per municipality and share measure: ``(group..., _measure, _value)`` in hundredths."""
+    pairs = F.array(*[F.struct(F.lit(s).alias("_measure"), _hundredths(s).alias("_value"))
                       for s in SHARES])
     return table.select(*group_cols, F.explode(pairs).alias("_p")) \
         .select(*group_cols, "_p._measure", "_p._value")
 
 
+def _suffix(share: str) -> str:
+    return share.rsplit("_", 1)[1]
+
+
 def _group_statistics(table: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Unrounded count, means, medians, mode and deviation per group (groups with rows only)."""
+    """Count, means, medians, mode and deviation per group (groups with rows only).
+
+    The shares are already rounded, so means and medians are taken over whole
+    hundredths: the sums are exact and only the final division rounds, which
+    keeps a mean that falls on a half hundredth on the half-to-even side.
+    Means and medians come out in hundredths; the mode and deviation in points.
+    """
     base = table.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n_municipios"),
-        *[F.avg(s).alias("media_perc_mulheres_" + s.rsplit("_", 1)[1]) for s in SHARES],
+        *[F.avg(_hundredths(s)).alias("media_perc_mulheres_" + _suffix(s)) for s in SHARES],
         F.stddev_samp("perc_votos_mulheres_total").alias("desvio_padrao_total"))
     medians = exact_medians(_long_shares(table, group_cols), group_cols + ["_measure"],
                             "_value", "_median")
     medians = medians.groupBy(*group_cols).pivot("_measure", SHARES).agg(F.first("_median"))
-    medians = medians.select(*group_cols, *[F.col(s).alias("mediana_perc_mulheres_" + s.rsplit("_", 1)[1]) for s in SHARES])
+    medians = medians.select(*group_cols, *[F.col(s).alias("mediana_perc_mulheres_" + _suffix(s))
+                                            for s in SHARES])
     mode = modes(table, group_cols, "perc_votos_mulheres_total", "moda_perc_mulheres_total")
     return base.join(medians, group_cols, "left").join(mode, group_cols, "left")
 
@@ -229,7 +249,12 @@ STATS_COLUMNS = ["n_municipios", "media_perc_mulheres_fed", "mediana_perc_mulher
 
 
 def _rounded(col_name: str):
-    return F.col(col_name) if col_name == "n_municipios" else round_half_even(col_name).alias(col_name)
+    """Final rounding to 2 places half to even (means and medians arrive in hundredths)."""
+    if col_name == "n_municipios":
+        return F.col(col_name)
+    if col_name.startswith(("media_", "mediana_")):
+        return (F.rint(F.col(col_name)) / 100.0).alias(col_name)
+    return round_half_even(col_name).alias(col_name)
 
 
 def _labels(spark: SparkSession) -> DataFrame:
