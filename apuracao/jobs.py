@@ -186,3 +186,27 @@ def runoff_women_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_women_share_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.approx_women_share_quantiles(comparison_table(spark, folder))
+
+
+# ---- whole jobs writing their files (into a fresh folder of the checkpoint area)
+
+def descriptive_report(spark: SparkSession, folder: str) -> DataFrame:
+    from apuracao.plans import reports
+    from apuracao.sources.sinks import new_output_dir
+    return reports.descriptive_report(*_votes_and_registry(spark, folder),
+                                      new_output_dir(spark, "descriptive"))
+
+
+def inferential_report(spark: SparkSession, folder: str) -> DataFrame:
+    from apuracao.plans import reports
+    from apuracao.sources.sinks import new_output_dir
+    out = new_output_dir(spark, "inferential")
+    return reports.inferential_report(section_votes(spark, folder), candidates(spark, folder),
+                                      out, staging_dir=f"{out}/staging")
+
+
+def deputy_votes_staging(spark: SparkSession, folder: str) -> DataFrame:
+    from apuracao.plans import reports
+    from apuracao.sources.sinks import new_output_dir
+    return reports.stage_deputy_votes(section_votes(spark, folder),
+                                      new_output_dir(spark, "staging"))
