@@ -210,3 +210,38 @@ def deputy_votes_staging(spark: SparkSession, folder: str) -> DataFrame:
     from apuracao.sources.sinks import new_output_dir
     return reports.stage_deputy_votes(section_votes(spark, folder),
                                       new_output_dir(spark, "staging"))
+
+
+# ---- streaming jobs: the vote table's files are consumed as a stream until none is left
+
+def _stream_args(spark: SparkSession, folder: str, label: str):
+    from apuracao.sources.tables import SECTION_VOTES, table_path
+    from apuracao.streaming.jobs import new_run
+    path = table_path(folder, SECTION_VOTES)
+    return path, spark.read.parquet(path).schema, *new_run(spark, label)
+
+
+def streaming_runoff_share(spark: SparkSession, folder: str) -> DataFrame:
+    from apuracao.streaming import jobs as streams
+    path, schema, ckpt, out = _stream_args(spark, folder, "runoff")
+    return streams.streaming_runoff_share(spark, path, schema, ckpt, out)
+
+
+def streaming_women_share_by_office(spark: SparkSession, folder: str) -> DataFrame:
+    from apuracao.streaming import jobs as streams
+    path, schema, ckpt, out = _stream_args(spark, folder, "women-office")
+    return streams.streaming_women_share_by_office(spark, path, schema,
+                                                   candidates_in_order(spark, folder), ckpt, out)
+
+
+def streaming_file_progress(spark: SparkSession, folder: str) -> DataFrame:
+    from apuracao.streaming import jobs as streams
+    path, schema, ckpt, out = _stream_args(spark, folder, "file-progress")
+    return streams.streaming_file_progress(spark, path, schema, ckpt, out)
+
+
+def streaming_comparison_tests(spark: SparkSession, folder: str) -> DataFrame:
+    from apuracao.streaming import jobs as streams
+    path, schema, ckpt, out = _stream_args(spark, folder, "comparison")
+    return streams.streaming_comparison_tests(spark, path, schema, candidates(spark, folder),
+                                              ckpt, out)
