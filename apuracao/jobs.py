@@ -245,3 +245,25 @@ def streaming_comparison_tests(spark: SparkSession, folder: str) -> DataFrame:
     path, schema, ckpt, out = _stream_args(spark, folder, "comparison")
     return streams.streaming_comparison_tests(spark, path, schema, candidates(spark, folder),
                                               ckpt, out)
+
+
+# ---- resampling tests and a model over the inferential table
+
+_TABLE_KEYS = ["SG_UF", "CD_MUNICIPIO", "NM_MUNICIPIO"]
+
+
+def permutation_test_women_share(spark: SparkSession, folder: str) -> DataFrame:
+    from apuracao.operators.resampling import permutation_test
+    return permutation_test(comparison_table(spark, folder), _TABLE_KEYS, "grupo_lula",
+                            "perc_votos_mulheres")
+
+
+def bootstrap_mean_difference_ci(spark: SparkSession, folder: str) -> DataFrame:
+    from apuracao.operators.resampling import bootstrap_difference
+    return bootstrap_difference(comparison_table(spark, folder), _TABLE_KEYS, "grupo_lula",
+                                "perc_votos_mulheres")
+
+
+def runoff_majority_logistic(spark: SparkSession, folder: str) -> DataFrame:
+    from apuracao.operators.models import logistic_fit
+    return logistic_fit(comparison_table(spark, folder), "grupo_lula", "perc_votos_mulheres")
