@@ -96,7 +96,12 @@ def file_state_consistency(votes_df: DataFrame) -> DataFrame:
 
 
 def repeated_section_rows(votes_df: DataFrame) -> DataFrame:
-    """Identities (file, round, office, section, number) held by more than one row."""
+    """Identities (file, round, office, section, number) held by more than one row.
+
+    One aggregation: the latest generation time's values are read from
+    maxima of (time, value) structs, so no second pass or join is needed.
+    A null office is a group of its own, as in any grouping.
+    """
     ident = ["source_file", "NR_TURNO", "CD_CARGO", "SG_UF", "CD_MUNICIPIO", "NR_ZONA",
              "NR_SECAO", "NR_VOTAVEL"]
     rows = votes_df.select(
@@ -104,25 +109,18 @@ def repeated_section_rows(votes_df: DataFrame) -> DataFrame:
         F.col("sg_uf").alias("SG_UF"), F.col("cd_municipio").alias("CD_MUNICIPIO"),
         F.col("nr_zona").alias("NR_ZONA"), F.col("nr_secao").alias("NR_SECAO"),
         F.col("nr_votavel").alias("NR_VOTAVEL"), "dt_geracao", "qt_votos")
-    # First per identity and generation time, then per identity: the second
-    # aggregate sees one row per distinct time only.
-    per_time = rows.groupBy(*ident, "dt_geracao").agg(
-        F.count(F.lit(1)).alias("_n"), F.count("qt_votos").alias("_nn"),
-        F.min("qt_votos").alias("_lo"), F.max("qt_votos").alias("_hi"),
-        F.sum(F.coalesce("qt_votos", F.lit(0))).alias("_s"))
-    same = (F.col("_nn") == F.col("_n")) & (F.col("_lo") == F.col("_hi"))
-    latest = F.max_by(F.struct(F.when(same, F.col("_lo")).alias("q")), F.col("dt_geracao"))
-    summary = per_time.groupBy(*ident).agg(
-        F.sum("_n").alias("n_linhas"), F.sum("_s").cast("bigint").alias("qt_soma"),
-        latest["q"].alias("qt_ultimo")).where(F.col("n_linhas") > 1)
-    values = rows.where(F.col("qt_votos").isNotNull()).select(*ident, "qt_votos").distinct() \
-        .groupBy(*ident).agg(F.count(F.lit(1)).alias("n_valores"))
-    # A null office is a value of its own, so the match is null-safe.
-    cond = [summary[c].eqNullSafe(values[c]) for c in ident]
-    j = summary.join(values, cond, "left")
-    return j.select(*[summary[c] for c in ident], summary["n_linhas"],
-                    F.coalesce(values["n_valores"], F.lit(0)).cast("bigint").alias("n_valores"),
-                    summary["qt_soma"], summary["qt_ultimo"].cast("int").alias("qt_ultimo"))
+    t, q = F.col("dt_geracao"), F.col("qt_votos")
+    agg = rows.groupBy(*ident).agg(
+        F.count(F.lit(1)).alias("n_linhas"),
+        F.countDistinct(q).alias("n_valores"),
+        sum_votes().alias("qt_soma"),
+        F.max(F.struct(t.alias("t"), q.alias("v"))).alias("_hi"),
+        F.max(F.struct(t.alias("t"), (-q).alias("v"))).alias("_lo"),
+        F.max(F.struct(t.alias("t"), q.isNull().alias("v"))).alias("_null"))
+    same = (F.col("_hi.v") == -F.col("_lo.v")) & ~F.col("_null.v")
+    return agg.where(F.col("n_linhas") > 1).select(
+        *ident, "n_linhas", "n_valores", "qt_soma",
+        F.when(same, F.col("_hi.v")).cast("int").alias("qt_ultimo"))
 
 
 def municipality_name_mismatch(votes_df: DataFrame) -> DataFrame:

@@ -99,20 +99,30 @@ def stage_deputy_votes(votes_df: DataFrame, staging_dir: str,
                        states: list[str] | None = None) -> DataFrame:
     """Writes each state's federal deputy totals under ``staging_dir/SG_UF=<uf>``.
 
-    A state whose folder is already committed is skipped, so a restarted run
-    resumes where it stopped.  Returns the staging area read back as one table.
+    The vote rows are scanned and aggregated once, into ``_totals`` inside
+    the staging folder (partitioned by state); the states are then written one
+    at a time from that much smaller table, each read pruned to its own
+    partition.  A committed piece (``_SUCCESS`` present) is skipped, so a
+    restarted run resumes where it stopped.  Returns the staging area read
+    back as one table.
     """
     spark = votes_df.sparkSession
     root = staging_dir.rstrip("/")
-    for uf in states or STATES:
+    wanted = states or STATES
+    totals_path = f"{root}/_totals"
+    if not committed(spark, totals_path):
+        # Always every state, so a later run asking for more states finds them.
+        rows = inferential.deputy_votes_by_number(votes_df, STATES)
+        rows.write.mode("overwrite").partitionBy("SG_UF").parquet(totals_path)
+    totals = spark.read.schema(STAGING_SCHEMA + ", SG_UF string").parquet(totals_path)
+    for uf in wanted:
         path = f"{root}/SG_UF={uf}"
         if committed(spark, path):
             log.info("state %s already staged", uf)
             continue
-        part = inferential.deputy_votes_by_number(votes_df, [uf]).drop("SG_UF")
-        part.write.mode("overwrite").parquet(path)
+        totals.where(F.col("SG_UF") == uf).drop("SG_UF").write.mode("overwrite").parquet(path)
         log.info("state %s staged", uf)
-    return read_staging(spark, root, states)
+    return read_staging(spark, root, wanted)
 
 
 STAGING_SCHEMA = "CD_MUNICIPIO bigint, NM_MUNICIPIO string, NR_VOTAVEL int, QT_VOTOS bigint"
