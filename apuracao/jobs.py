@@ -267,3 +267,15 @@ def bootstrap_mean_difference_ci(spark: SparkSession, folder: str) -> DataFrame:
 def runoff_majority_logistic(spark: SparkSession, folder: str) -> DataFrame:
     from apuracao.operators.models import logistic_fit
     return logistic_fit(comparison_table(spark, folder), "grupo_lula", "perc_votos_mulheres")
+
+
+# ---- further cuts of the same measures
+
+def women_share_rule_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.women_share_rule_gap(section_votes(spark, folder),
+                                           candidates_in_order(spark, folder),
+                                           candidates(spark, folder))
+
+
+def weighted_women_share_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.weighted_women_share_by_group(comparison_table(spark, folder))

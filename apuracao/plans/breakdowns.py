@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apuracao.functions.expressions import (flag_equals_stripped, office, percent, sum_votes,
-                                            sum_votes_where)
+from apuracao.functions.expressions import (flag_equals_stripped, office, percent,
+                                            percent_or_zero, sum_votes, sum_votes_where)
 from apuracao.operators.lookup import keep_last
+from apuracao.plans import inferential
 from apuracao.plans.descriptive import flagged_deputy_rows
-from apuracao.plans.selection import (DEPUTY_OFFICES, FINALIST_A, FINALIST_B, MUNICIPALITY,
+from apuracao.plans.selection import (DEPUTY_OFFICES, FEDERAL_DEPUTY, FINALIST_A, FINALIST_B, MUNICIPALITY,
                                       WOMAN, drop_null_keys, first_round_deputies,
                                       municipality_cols, presidential_rows, state_rows)
 
@@ -177,3 +178,39 @@ def approx_women_share_quantiles(table: DataFrame, accuracy: int = 10_000) -> Da
         .select("grupo_lula", F.col("z.quantil").alias("quantil"), F.col("z.valor").alias("valor"))
 
 
+
+
+def women_share_rule_gap(votes_df: DataFrame, cands_in_order: DataFrame,
+                         cands: DataFrame) -> DataFrame:
+    """Per municipality, the federal women's share under each analysis' gender rule.
+
+    ``perc_regra_descritiva`` uses the last registry row per key and the
+    stripped match, counting each vote row once; ``perc_regra_inferencial``
+    uses every registry row (duplicates repeat the votes) and the exact match.
+    Both are unrounded, 0.0 without votes, and grouped by state, code and name
+    as in the inferential analysis.  ``diferenca`` is inferential minus
+    descriptive, in points.
+    """
+    rows = drop_null_keys(flagged_deputy_rows(votes_df, cands_in_order)
+                          .where(F.col("CD_CARGO") == FEDERAL_DEPUTY)
+                          .select(*municipality_cols(), "qt_votos", "_woman"), MUNICIPALITY)
+    desc = rows.groupBy(*MUNICIPALITY).agg(
+        sum_votes().alias("_t"), sum_votes_where(F.col("_woman") == 1).alias("_w"))
+    desc = desc.select(*MUNICIPALITY, percent_or_zero("_w", "_t").alias("perc_regra_descritiva"))
+    inf = inferential.women_share_federal(votes_df, cands).select(
+        *MUNICIPALITY, F.col("perc_votos_mulheres").alias("perc_regra_inferencial"))
+    out = desc.join(inf, MUNICIPALITY, "inner")
+    return out.withColumn("diferenca",
+                          F.col("perc_regra_inferencial") - F.col("perc_regra_descritiva"))
+
+
+def weighted_women_share_by_group(table: DataFrame) -> DataFrame:
+    """Per 0/1 presidential group of the inferential table: the unweighted mean of the
+    municipal women's federal shares beside the share of all the group's votes
+    (a ratio of sums, so large municipalities weigh more)."""
+    agg = table.groupBy("grupo_lula").agg(
+        F.count(F.lit(1)).alias("n_municipios"),
+        F.avg("perc_votos_mulheres").alias("media_simples"),
+        F.sum("votos_em_mulheres").alias("_w"), F.sum("total_votos_dep").alias("_t"))
+    return agg.select("grupo_lula", "n_municipios", "media_simples",
+                      percent("_w", "_t").alias("perc_ponderada"))
