@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped to every task.  A registry
 # lookup row is a few dozen bytes, so this stays far below executor memory.
-MAX_BROADCAST_ROWS = 5_000_000
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
