@@ -76,10 +76,11 @@ def inferential_table_from_files(spark: SparkSession, root: str, cands: DataFram
 
 def inferential_report_from_files(spark: SparkSession, root: str, cands: DataFrame,
                                   out_dir: str | None = None) -> DataFrame:
-    table = inferential_table_from_files(spark, root, cands)
+    votes = votes_from_files(spark, root)
+    table = inferential.comparison_table(votes, cands)
     if out_dir:
         table = table.checkpoint(eager=True)
-        reports.write_inferential_files(table, out_dir)
+        reports.write_inferential_files(table, out_dir, votes)
     return table
 
 

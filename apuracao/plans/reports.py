@@ -21,9 +21,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apuracao.functions.expressions import percent_or_zero
+from apuracao.functions.expressions import percent_or_zero, votes
+from apuracao.operators.columns import pivot_sum
 from apuracao.operators.lookup import sized_broadcast
 from apuracao.plans import descriptive, inferential
+from apuracao.plans.selection import (FINALIST_A, FINALIST_B, MUNICIPALITY, municipality_cols,
+                                      presidential_rows)
 from apuracao.sources.sinks import committed, write_csv
 from apuracao.sources.tables import STATES
 
@@ -68,8 +71,41 @@ def descriptive_report(votes_df: DataFrame, cands_in_order: DataFrame, out_dir:
     return rankings
 
 
-def write_inferential_files(table: DataFrame, out_dir: str) -> None:
-    ordered = table.orderBy("SG_UF", "CD_MUNICIPIO", "NM_MUNICIPIO")
+def comparison_file_rows(table: DataFrame, votes_df: DataFrame) -> DataFrame:
+    """The comparison table in the layout of its CSV file.
+
+    After the municipality keys, one column of runoff votes per ballot number
+    (in text order, 13 and 22 named ``votos_lula`` and ``votos_bolsonaro``),
+    then the shares, the group and the deputy measures.  The ballot numbers
+    of the presidential runoff are few, so they are found first and the
+    pivot is a single aggregate.
+    """
+    rows = presidential_rows(votes_df).select(*municipality_cols(), F.col("nr_votavel"),
+                                              votes().alias("qt"))
+    numbers = sorted((r[0] for r in rows.select("nr_votavel").distinct().collect()
+                      if r[0] is not None), key=str)
+    per_number = pivot_sum(rows, MUNICIPALITY, "nr_votavel", "qt", numbers)
+    names = {str(n): ("votos_lula" if n == FINALIST_A else "votos_bolsonaro" if n == FINALIST_B
+                      else str(n)) for n in numbers}
+    per_number = per_number.select(*MUNICIPALITY, *[F.col(f"`{c}`").cast("bigint").alias(names[c])
+                                                     for c in names if names[c] not in
+                                                     ("votos_lula", "votos_bolsonaro")])
+    ordered = [names[str(n)] for n in numbers]
+    for finalist in ("votos_lula", "votos_bolsonaro"):
+        if finalist not in ordered:
+            ordered.append(finalist)
+    joined = table.join(per_number, MUNICIPALITY, "left")
+    tail = ["votos_validos", "perc_lula", "grupo_lula", "total_votos_dep", "votos_em_mulheres",
+            "perc_votos_mulheres"]
+    return joined.select(*MUNICIPALITY, *[F.coalesce(F.col(f"`{c}`"), F.lit(0)).cast("bigint")
+                                          .alias(c) for c in ordered], *tail)
+
+
+def write_inferential_files(table: DataFrame, out_dir: str, votes_df: DataFrame | None = None) -> None:
+    """The comparison file (one column per runoff ballot number when ``votes_df`` is given),
+    the group summary and the test results, all with a byte-order mark."""
+    rows = comparison_file_rows(table, votes_df) if votes_df is not None else table
+    ordered = rows.orderBy("SG_UF", "CD_MUNICIPIO", "NM_MUNICIPIO")
     write_csv(ordered, f"{out_dir}/{COMPARISON_FILE}", bom=True)
     write_csv(inferential.comparison_summary(table), f"{out_dir}/{SUMMARY_FILE}", bom=True,
               headers=SUMMARY_HEADERS)
@@ -91,7 +127,7 @@ def inferential_report(votes_df: DataFrame, cands: DataFrame, out_dir: str,
     else:
         women = inferential.women_share_federal(votes_df, cands)
     table = inferential.comparison_table_from(runoff, women).checkpoint(eager=True)
-    write_inferential_files(table, out_dir)
+    write_inferential_files(table, out_dir, votes_df)
     return table
 
 
