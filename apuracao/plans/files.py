@@ -36,6 +36,10 @@ def dropped_files(spark: SparkSession, root: str) -> DataFrame:
 def vote_file_status(spark: SparkSession, root: str) -> DataFrame:
     """Per batch and state: 'ok', 'no data', 'error' or 'not found', with the aggregated row count."""
     rows, dropped = delivered.ingest(spark, root)
+    return _status(spark, root, rows, dropped)
+
+
+def _status(spark: SparkSession, root: str, rows: DataFrame, dropped: DataFrame) -> DataFrame:
     present = [p.rstrip("/").split("/")[-2:] for p in delivered.delivered_paths(spark, root, STATES)]
     grid_rows = [(b, uf, [b, delivered.file_name(uf)] in present)
                  for b in delivered.batches(spark, root) for uf in STATES]
@@ -59,12 +63,12 @@ def vote_file_status(spark: SparkSession, root: str) -> DataFrame:
 
 def votes_from_files(spark: SparkSession, root: str) -> DataFrame:
     """Section-vote rows from the national files and the state files whose status is 'ok'."""
-    rows, _ = delivered.ingest(spark, root)
-    status = vote_file_status(spark, root).where(F.col("status") == "ok").select(
+    rows, dropped = delivered.ingest(spark, root)
+    ok = _status(spark, root, rows, dropped).where(F.col("status") == "ok").select(
         F.concat_ws("/", "lote", F.concat(F.lit(delivered.FILE_PREFIX), "SG_UF", F.lit(".csv")))
-        .alias("source_file"))
+        .alias("source_file")).checkpoint(eager=True)
     national = rows.where(F.col("source_file").endswith("/" + delivered.file_name("BR")))
-    states = rows.join(sized_broadcast(status), "source_file", "left_semi")
+    states = rows.join(sized_broadcast(ok), "source_file", "left_semi")
     return delivered.as_section_votes(national.unionByName(states))
 
 

@@ -5,17 +5,19 @@ differ between files (standard names, names without underscores, an added
 ``CD_CARGO_PERGUNTA``, another column order), so columns are resolved by
 header name per file, never by position.
 
-Reading plan, one pass over the text:
+Reading plan: three scans of the text, whatever the number of files.
 
 1. every file is read as lines (Latin-1 decoded by the CSV reader with no
-   separator or quote, so each line is one string);
-2. each line gets its 1-based number within its file: a task holds whole
-   contiguous runs of a file split, so per-split row counts (a table with one
-   row per split) give the offsets, and no task ever holds a whole file;
-3. line 1 of each file is its header; it becomes one row per file with the
-   position of every standard column (a small table, broadcast after a size
-   check), and each data line picks its fields by those positions;
-4. a file where a required integer field does not parse is dropped whole.
+   separator or quote, so each line is one string).  One aggregate gives a
+   table with one row per file split: its line count, first row id and first
+   line.  That table is checkpointed; it numbers every line (a task holds
+   whole contiguous runs of a split, so no task ever holds a whole file) and
+   the first line of each file's first split is the file's header;
+2. the headers become one row per file with the position of every standard
+   column (broadcast after a size check); each data line picks its fields by
+   those positions, and files where a required integer field does not parse
+   are listed (a second scan, whose small result is checkpointed);
+3. the kept files' rows are read a last time, typed, into the result.
 """
 
 from __future__ import annotations
@@ -64,13 +66,19 @@ def batches(spark: SparkSession, root: str) -> list[str]:
     return list_dirs(spark, root.rstrip("/"))
 
 
-def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """``(source_file, line_no, line)`` for every line of the given Latin-1 text files.
+def read_delivery(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Lines of the given Latin-1 text files, and each file's header line.
 
-    ``source_file`` is ``<batch>/<file name>``.
+    Returns ``(lines, heads)``: ``lines`` is ``(source_file, line_no, line)``
+    for every line, ``heads`` is ``(source_file, line)`` for line 1 of every
+    file.  ``source_file`` is ``<batch>/<file name>``.  The per-split table
+    (one row per file split: its line count, first row id and first line) is
+    computed in one scan and checkpointed; it yields both the line-number
+    offsets and the headers, so the text is not scanned again for them.
     """
     if not paths:
-        return spark.createDataFrame([], "source_file string, line_no bigint, line string")
+        empty_lines = spark.createDataFrame([], "source_file string, line_no bigint, line string")
+        return empty_lines, spark.createDataFrame([], "source_file string, line string")
     raw = (spark.read.option("encoding", "ISO-8859-1").option("sep", "\u0000")
            .option("quote", "\u0000").option("escape", "\u0000").option("header", False)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
@@ -83,16 +91,24 @@ def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("_seq"))
     # Lines of one file split are contiguous within one task, in order.
     splits = rows.groupBy("_path", "_split").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+        F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"),
+        F.min_by("line", "_seq").alias("_head"))
     earlier = Window.partitionBy("_path").orderBy("_split") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select("_path", "_split", "_first",
-                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    numbered = rows.join(sized_broadcast(splits), ["_path", "_split"])
-    return numbered.select(
-        F.regexp_extract("_path", r"([^/]+/[^/]+)$", 1).alias("source_file"),
-        (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).alias("line_no"),
-        "line")
+    splits = splits.select("_path", "_split", "_first", "_head",
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")) \
+        .checkpoint(eager=True)
+    source = F.regexp_extract("_path", r"([^/]+/[^/]+)$", 1).alias("source_file")
+    heads = splits.where(F.col("_offset") == 0).select(source, F.col("_head").alias("line"))
+    numbered = rows.join(sized_broadcast(splits.drop("_head")), ["_path", "_split"])
+    lines = numbered.select(
+        source, (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).alias("line_no"), "line")
+    return lines, heads
+
+
+def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """``(source_file, line_no, line)`` for every line of the given Latin-1 text files."""
+    return read_delivery(spark, paths)[0]
 
 
 def split_fields(line: Column) -> Column:
@@ -111,11 +127,14 @@ def _canonical_names() -> Column:
     return F.create_map(*pairs)
 
 
-def header_positions(lines: DataFrame) -> DataFrame:
-    """One row per file: ``source_file`` and the 1-based position of each standard column (0 if absent)."""
+def header_positions(heads: DataFrame) -> DataFrame:
+    """One row per file: ``source_file`` and the 1-based position of each standard column (0 if absent).
+
+    ``heads`` holds ``(source_file, line)`` with each file's header line.
+    """
     names = F.transform(split_fields(F.col("line")),
                         lambda x: F.coalesce(F.try_element_at(_canonical_names(), x), x))
-    heads = lines.where(F.col("line_no") == 1).select("source_file", names.alias("_names"))
+    heads = heads.select("source_file", names.alias("_names"))
     return heads.select("source_file", *[F.array_position("_names", F.lit(c)).cast("int").alias(c)
                                          for c in STANDARD_COLUMNS])
 
@@ -124,12 +143,12 @@ def _field(fields: Column, position: Column) -> Column:
     return F.when(position > 0, F.try_element_at(fields, position))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, heads: DataFrame) -> DataFrame:
     """Data lines as text fields by standard name, ``CD_CARGO`` taken from the newer column when present.
 
     Adds ``_ok``: true when every integer field of the line parses.
     """
-    pos = header_positions(lines)
+    pos = header_positions(heads)
     pos = pos.select("source_file", *[F.col(c).alias("_p_" + c) for c in STANDARD_COLUMNS])
     data = lines.where(F.col("line_no") > 1).join(sized_broadcast(pos), "source_file")
     fields = split_fields(F.col("line"))
@@ -157,9 +176,11 @@ def bad_files(parsed: DataFrame) -> DataFrame:
 
 def ingest(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Typed rows of every kept file, and the list of files dropped whole."""
-    lines = read_lines(spark, delivered_paths(spark, root))
-    parsed = parse_lines(lines)
-    dropped = bad_files(parsed)
+    lines, heads = read_delivery(spark, delivered_paths(spark, root))
+    parsed = parse_lines(lines, heads)
+    # The list of dropped files is small; checkpointing it keeps the final
+    # read of the text to one more scan.
+    dropped = bad_files(parsed).checkpoint(eager=True)
     kept = parsed.join(sized_broadcast(dropped), "source_file", "left_anti")
     return typed(kept), dropped
 
@@ -207,9 +228,8 @@ def strict_read(spark: SparkSession, root: str) -> DataFrame:
     pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/*/{FILE_PREFIX}*.csv")
     found = pattern.getFileSystem(conf).globStatus(pattern) or []
     paths = sorted(str(s.getPath().toString()) for s in found)
-    lines = read_lines(spark, paths)
-    heads = lines.where(F.col("line_no") == 1).select(
-        "source_file", split_fields(F.col("line")).alias("_names"))
+    lines, head_lines = read_delivery(spark, paths)
+    heads = head_lines.select("source_file", split_fields(F.col("line")).alias("_names"))
     positions = heads.select("source_file", *[
         F.array_position("_names", F.lit(c)).cast("int").alias("_p_" + c) for c in STRICT_COLUMNS])
     missing = positions.where(F.least(*[F.col("_p_" + c) for c in STRICT_COLUMNS]) == 0)
