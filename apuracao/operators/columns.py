@@ -77,3 +77,20 @@ def distinct_values(df: DataFrame, column: str, order: str | None = None) -> Dat
     if order is None:
         return df.select(column).distinct().orderBy(column)
     return df.groupBy(column).agg(F.min(order).alias("_first")).orderBy("_first").select(column)
+
+
+def where_equal(df: DataFrame, required: dict, optional: dict | None = None) -> DataFrame:
+    """Keeps rows equal to every ``required`` value, and to each ``optional`` value
+    whose column exists (a registry without a round column keeps all rounds)."""
+    cond = F.lit(True)
+    for name, value in required.items():
+        cond = cond & (F.col(name) == F.lit(value))
+    for name, value in (optional or {}).items():
+        if name in df.columns:
+            cond = cond & (F.col(name) == F.lit(value))
+    return df.where(cond)
+
+
+def cast_if_present(df: DataFrame, column: str, kind: str = "string") -> DataFrame:
+    """Casts ``column`` when the table has it; otherwise returns the table unchanged."""
+    return df.withColumn(column, F.col(column).cast(kind)) if column in df.columns else df

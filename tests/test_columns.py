@@ -49,3 +49,13 @@ def test_scan_csv_by_name(spark, scratch_dir):
     assert rows == [("Beta", None), ("Água", 5)]
     with pytest.raises(KeyError):
         scan_csv(spark, os.path.join(folder, "votacao_secao_2022_AC.csv"), columns=["NR_TURNO"])
+
+
+def test_optional_filter_and_cast(spark):
+    from apuracao.operators.columns import cast_if_present, where_equal
+    with_round = spark.createDataFrame([(6, 1), (6, 2), (7, 1)], "cd_cargo int, nr_turno int")
+    without = spark.createDataFrame([(6,), (7,)], "cd_cargo int")
+    assert where_equal(with_round, {"cd_cargo": 6}, {"nr_turno": 1}).count() == 1
+    assert where_equal(without, {"cd_cargo": 6}, {"nr_turno": 1}).count() == 1
+    assert dict(cast_if_present(without, "cd_cargo").dtypes)["cd_cargo"] == "string"
+    assert cast_if_present(without, "nr_turno").columns == ["cd_cargo"]
