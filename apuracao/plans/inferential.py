@@ -17,8 +17,10 @@ Rules of this analysis (they differ from the descriptive one on purpose):
 
 Plan shape: the registry is reduced to one row per (state, number) with its
 row count and women count, so the fan-out becomes a multiplication instead
-of a row explosion; that reduced table is broadcast behind a size check into
-the single scan of the state rows.
+of a row explosion; that reduced table is broadcast behind a size check.
+The comparison table reads the national and the state rows in one scan and
+one aggregation keyed by (state, code, name); a municipality is matched when
+both kinds of rows reached its key, so the inner match needs no join.
 """
 
 from __future__ import annotations
@@ -32,8 +34,10 @@ from apuracao.operators.lookup import sized_broadcast
 from apuracao.operators.summary import exact_medians
 from apuracao.operators.twosample import comparison, comparison_rows, moments
 from apuracao.plans.selection import (FEDERAL_DEPUTY, FINALIST_A, FINALIST_B, MUNICIPALITY,
-                                      WOMAN, drop_null_keys, first_round_deputies,
-                                      municipality_cols, presidential_rows, state_rows)
+                                      STATE_DEPUTY, WOMAN, drop_null_keys, first_round_deputies,
+                                      municipality_cols, presidential_rows,
+                                      presidential_rows_condition, state_rows)
+from apuracao.sources.tables import NATIONAL_FILE
 
 GROUP_LABELS = {1: "Municípios Lula >50%", 0: "Municípios Lula <=50%"}
 
@@ -89,9 +93,57 @@ def comparison_table_from(runoff: DataFrame, women: DataFrame) -> DataFrame:
     return runoff.join(women, MUNICIPALITY, "inner").select(*COMPARISON_COLUMNS)
 
 
-def comparison_table(votes_df: DataFrame, cands: DataFrame) -> DataFrame:
-    """Presidential result beside women's federal share, for matched municipalities."""
-    return comparison_table_from(runoff_share(votes_df), women_share_federal(votes_df, cands))
+def municipal_totals(votes_df: DataFrame, cands: DataFrame,
+                     office_code: int = FEDERAL_DEPUTY) -> DataFrame:
+    """Per (state, code, name): runoff totals and deputy totals of one office, from one scan.
+
+    National second-round presidential rows and first-round state-file rows
+    of ``office_code`` are read together; the registry fan-out table (sized
+    broadcast) is attached to the deputy rows only, and a single aggregation
+    gives both sides with their row counts (``n_pres``, ``n_dep``), so the
+    inner match needs no join.  Works on a batch or a streaming DataFrame.
+    """
+    pres = presidential_rows_condition()
+    dep = (F.col("source_file") != F.lit(NATIONAL_FILE)) & (F.col("nr_turno") == 1) \
+        & (office() == office_code)
+    rows = drop_null_keys(votes_df.where(pres | dep).select(
+        *municipality_cols(), "nr_votavel", "qt_votos", pres.alias("_pres")), MUNICIPALITY)
+    fan = sized_broadcast(registry_fanout(cands, office_code))
+    j = rows.join(fan, (rows.SG_UF == fan._uf) & (rows.nr_votavel == fan._number) & ~rows._pres,
+                  "left")
+    weight = F.coalesce(F.col("_rows"), F.lit(1)).cast("bigint")
+    women = F.coalesce(F.col("_women"), F.lit(0)).cast("bigint")
+    is_pres, is_dep = F.col("_pres"), ~F.col("_pres")
+    return j.groupBy(*MUNICIPALITY).agg(
+        F.count(F.when(is_pres, F.lit(1))).alias("n_pres"),
+        sum_votes_where(is_pres & (F.col("nr_votavel") == FINALIST_A)).alias("votos_lula"),
+        sum_votes_where(is_pres & (F.col("nr_votavel") == FINALIST_B)).alias("votos_bolsonaro"),
+        F.count(F.when(is_dep, F.lit(1))).alias("n_dep"),
+        sum_votes(F.when(is_dep, votes() * weight)).alias("total_votos_dep"),
+        sum_votes(F.when(is_dep, votes() * women)).alias("votos_em_mulheres"))
+
+
+def comparison_from_totals(totals: DataFrame) -> DataFrame:
+    """The comparison table from :func:`municipal_totals`: municipalities present on both sides."""
+    both = totals.where((F.col("n_pres") > 0) & (F.col("n_dep") > 0))
+    valid = F.col("votos_lula") + F.col("votos_bolsonaro")
+    out = both.select(*MUNICIPALITY, "votos_lula", "votos_bolsonaro", valid.alias("votos_validos"),
+                      "total_votos_dep", "votos_em_mulheres")
+    out = out.withColumn("perc_lula", percent_or_zero("votos_lula", "votos_validos")) \
+        .withColumn("grupo_lula", threshold_flag("perc_lula", 50.0)) \
+        .withColumn("perc_votos_mulheres", percent_or_zero("votos_em_mulheres", "total_votos_dep"))
+    return out.select(*COMPARISON_COLUMNS)
+
+
+def comparison_table(votes_df: DataFrame, cands: DataFrame,
+                     office_code: int = FEDERAL_DEPUTY) -> DataFrame:
+    """Presidential result beside women's deputy share (federal by default), matched municipalities.
+
+    Equal to the inner match of :func:`runoff_share` and
+    :func:`women_share_for_office` on state, code and name, computed in one
+    scan and one shuffle.
+    """
+    return comparison_from_totals(municipal_totals(votes_df, cands, office_code))
 
 
 def _labels(spark: SparkSession) -> DataFrame:
@@ -124,10 +176,7 @@ def comparison_tests_by_state(table: DataFrame) -> DataFrame:
 
 def comparison_tests_state_deputies(votes_df: DataFrame, cands: DataFrame) -> DataFrame:
     """The comparison for the women's share of state deputy votes (office 7)."""
-    from apuracao.plans.selection import STATE_DEPUTY
-    table = comparison_table_from(runoff_share(votes_df),
-                                  women_share_for_office(votes_df, cands, STATE_DEPUTY))
-    return comparison_tests(table)
+    return comparison_tests(comparison_table(votes_df, cands, STATE_DEPUTY))
 
 
 def group_mean_difference(table: DataFrame) -> DataFrame:

@@ -24,11 +24,15 @@ WOMAN = "FEMININO"
 MUNICIPALITY = ["SG_UF", "CD_MUNICIPIO", "NM_MUNICIPIO"]
 
 
+def presidential_rows_condition(rounds: tuple[int, ...] = (2,)) -> Column:
+    """True for national-file rows of the presidential race in the given rounds."""
+    return ((F.col("source_file") == F.lit(NATIONAL_FILE)) & F.col("nr_turno").isin(*rounds)
+            & (office() == PRESIDENT))
+
+
 def presidential_rows(votes: DataFrame, rounds: tuple[int, ...] = (2,)) -> DataFrame:
     """National-file rows of the presidential race in the given rounds."""
-    return votes.where((F.col("source_file") == F.lit(NATIONAL_FILE))
-                       & F.col("nr_turno").isin(*rounds)
-                       & (office() == PRESIDENT))
+    return votes.where(presidential_rows_condition(rounds))
 
 
 def state_rows(votes: DataFrame, offices: tuple[int, ...], round_: int = 1) -> DataFrame:

@@ -22,11 +22,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from apuracao.functions.expressions import (office, percent_or_zero, round_half_even, sum_votes,
-                                            sum_votes_where, threshold_flag, votes)
-from apuracao.operators.lookup import sized_broadcast
+                                            sum_votes_where, threshold_flag)
 from apuracao.plans import descriptive, inferential
-from apuracao.plans.selection import (FEDERAL_DEPUTY, FINALIST_A, FINALIST_B, MUNICIPALITY,
-                                      PRESIDENT, municipality_cols)
+from apuracao.plans.selection import (FINALIST_A, FINALIST_B, MUNICIPALITY, PRESIDENT,
+                                      municipality_cols)
 from apuracao.session import ensure_checkpoint_dir
 from apuracao.sources.tables import NATIONAL_FILE
 
@@ -165,37 +164,6 @@ COMPARISON_SCHEMA = ("SG_UF string, CD_MUNICIPIO bigint, NM_MUNICIPIO string, n_
                      "total_votos_dep bigint, votos_em_mulheres bigint")
 
 
-def comparison_totals(stream: DataFrame, cands: DataFrame) -> DataFrame:
-    """Per municipality: runoff totals and federal deputy totals (registry fan-out), one state."""
-    pres = (F.col("source_file") == NATIONAL_FILE) & (F.col("nr_turno") == 2) & (office() == PRESIDENT)
-    dep = (F.col("source_file") != NATIONAL_FILE) & (F.col("nr_turno") == 1) \
-        & (office() == FEDERAL_DEPUTY)
-    rows = stream.where(pres | dep).select(*municipality_cols(), "nr_votavel", "qt_votos",
-                                           pres.alias("_pres")).dropna(subset=MUNICIPALITY)
-    fan = sized_broadcast(inferential.registry_fanout(cands))
-    j = rows.join(fan, (rows.SG_UF == fan._uf) & (rows.nr_votavel == fan._number) & ~rows._pres,
-                  "left")
-    weight = F.coalesce(F.col("_rows"), F.lit(1)).cast("bigint")
-    women = F.coalesce(F.col("_women"), F.lit(0)).cast("bigint")
-    is_pres, is_dep = F.col("_pres"), ~F.col("_pres")
-    return j.groupBy(*MUNICIPALITY).agg(
-        F.count(F.when(is_pres, F.lit(1))).alias("n_pres"),
-        sum_votes_where(is_pres & (F.col("nr_votavel") == FINALIST_A)).alias("votos_lula"),
-        sum_votes_where(is_pres & (F.col("nr_votavel") == FINALIST_B)).alias("votos_bolsonaro"),
-        F.count(F.when(is_dep, F.lit(1))).alias("n_dep"),
-        sum_votes(F.when(is_dep, votes() * weight)).alias("total_votos_dep"),
-        sum_votes(F.when(is_dep, votes() * women)).alias("votos_em_mulheres"))
-
-
-def comparison_from_totals(totals: DataFrame) -> DataFrame:
-    """The inferential comparison table from running totals: municipalities on both sides only."""
-    both = totals.where((F.col("n_pres") > 0) & (F.col("n_dep") > 0))
-    runoff = runoff_share_result(both.select(*MUNICIPALITY, "votos_lula", "votos_bolsonaro"))
-    women = both.select(*MUNICIPALITY, "total_votos_dep", "votos_em_mulheres").withColumn(
-        "perc_votos_mulheres", percent_or_zero("votos_em_mulheres", "total_votos_dep"))
-    return inferential.comparison_table_from(runoff, women)
-
-
 def streaming_comparison_tests(spark: SparkSession, votes_path: str, schema: StructType,
                                cands: DataFrame, checkpoint: str, result_dir: str) -> DataFrame:
     """Keeps the t, U and d rows current: after every batch they are recomputed and written."""
@@ -203,11 +171,11 @@ def streaming_comparison_tests(spark: SparkSession, votes_path: str, schema: Str
 
     def refresh(session: SparkSession, batch_id: int) -> None:
         cur = current_rows(session, result_dir, MUNICIPALITY, COMPARISON_SCHEMA)
-        tests = inferential.comparison_tests(comparison_from_totals(cur))
+        tests = inferential.comparison_tests(inferential.comparison_from_totals(cur))
         tests.write.mode("overwrite").parquet(f"{tests_dir}/batch={batch_id}")
 
-    agg = comparison_totals(stream_files(spark, votes_path, schema), cands)
+    agg = inferential.municipal_totals(stream_files(spark, votes_path, schema), cands)
     run_update_query(agg, checkpoint, result_dir, after=refresh)
     cur = current_rows(spark, result_dir, MUNICIPALITY, COMPARISON_SCHEMA)
-    return inferential.comparison_tests(comparison_from_totals(cur))
+    return inferential.comparison_tests(inferential.comparison_from_totals(cur))
 
