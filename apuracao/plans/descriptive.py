@@ -27,7 +27,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apuracao.functions.expressions import (flag_equals, flag_equals_stripped, office,
@@ -39,7 +39,8 @@ from apuracao.operators.summary import exact_medians, modes
 from apuracao.plans.selection import (DEPUTY_OFFICES, FEDERAL_DEPUTY, FINALIST_A, FINALIST_B,
                                       MUNICIPALITY, STATE_DEPUTY, WOMAN, drop_null_keys,
                                       first_round_deputies, municipality_cols,
-                                      presidential_rows, state_rows)
+                                      presidential_rows, presidential_rows_condition,
+                                      state_rows_condition)
 
 log = logging.getLogger(__name__)
 
@@ -128,11 +129,20 @@ def _women_lookup(cands_in_order: DataFrame) -> DataFrame:
     return sized_broadcast(women)
 
 
-def flagged_deputy_rows(votes_df: DataFrame, cands_in_order: DataFrame) -> DataFrame:
-    """First-round state-file deputy rows with ``CD_CARGO`` and a 0/1 ``_woman`` flag."""
-    rows = state_rows(votes_df, DEPUTY_OFFICES).select(
-        "sg_uf", "cd_municipio", "nm_municipio", "nr_zona", "nr_secao",
-        office().alias("CD_CARGO"), "nr_votavel", "qt_votos")
+def flagged_deputy_rows(votes_df: DataFrame, cands_in_order: DataFrame,
+                        extra=None) -> DataFrame:
+    """First-round state-file deputy rows with ``CD_CARGO`` and a 0/1 ``_woman`` flag.
+
+    ``extra`` is a condition for more rows read in the same scan (they carry
+    ``_pres`` true and never match the deputy lookup).
+    """
+    wanted = state_rows_condition(DEPUTY_OFFICES)
+    cols = ["sg_uf", "cd_municipio", "nm_municipio", "nr_zona", "nr_secao",
+            office().alias("CD_CARGO"), "nr_votavel", "qt_votos"]
+    if extra is not None:
+        rows = votes_df.where(wanted | extra).select(*cols, extra.alias("_pres"))
+    else:
+        rows = votes_df.where(wanted).select(*cols)
     lookup = _women_lookup(cands_in_order)
     joined = rows.join(lookup, (rows.sg_uf == lookup._uf) & (rows.CD_CARGO == lookup._office)
                        & (rows.nr_votavel == lookup._number), "left")
@@ -167,12 +177,48 @@ def deputy_totals_by_municipality(votes_df: DataFrame, cands_in_order: DataFrame
         sum_votes_where(est).alias("total_est"), sum_votes_where(est & woman).alias("mulheres_est"))
 
 
+def municipal_totals(votes_df: DataFrame, cands_in_order: DataFrame) -> DataFrame:
+    """Per (state, code, name): runoff totals and both offices' deputy totals, from one scan.
+
+    National runoff rows and first-round state-file deputy rows are read
+    together; the women lookup (sized broadcast) can only match deputy rows,
+    whose offices are 6 and 7.  ``n_pres`` counts the national rows of a key.
+    """
+    pres = presidential_rows_condition()
+    rows = drop_null_keys(flagged_deputy_rows(votes_df, cands_in_order, extra=pres).select(
+        *municipality_cols(), "CD_CARGO", "nr_votavel", "qt_votos", "_woman", "_pres"),
+        MUNICIPALITY)
+    is_pres = F.col("_pres")
+    fed = ~is_pres & (F.col("CD_CARGO") == FEDERAL_DEPUTY)
+    est = ~is_pres & (F.col("CD_CARGO") == STATE_DEPUTY)
+    woman = F.col("_woman") == 1
+    return rows.groupBy(*MUNICIPALITY).agg(
+        F.count(F.when(is_pres, F.lit(1))).alias("n_pres"),
+        sum_votes_where(is_pres & (F.col("nr_votavel") == FINALIST_A)).alias("votos_lula"),
+        sum_votes_where(is_pres & (F.col("nr_votavel") == FINALIST_B)).alias("votos_bolsonaro"),
+        sum_votes_where(fed).alias("total_fed"), sum_votes_where(fed & woman).alias("mulheres_fed"),
+        sum_votes_where(est).alias("total_est"), sum_votes_where(est & woman).alias("mulheres_est"))
+
+
 def municipality_table(votes_df: DataFrame, cands_in_order: DataFrame) -> DataFrame:
-    """Presidential share beside federal, state and combined women's shares, zero-filled."""
-    pres = runoff_share_rounded(votes_df)
-    dep = deputy_totals_by_municipality(votes_df, cands_in_order)
-    j = pres.join(dep, ["SG_UF", "CD_MUNICIPIO"], "left").fillna(
-        0, subset=["total_fed", "mulheres_fed", "total_est", "mulheres_est"])
+    """Presidential share beside federal, state and combined women's shares, zero-filled.
+
+    One scan and one aggregation by (state, code, name) give both sides; the
+    deputy side is then summed over the names of each (state, code), since the
+    match ignores spelling, with a window over the small municipal table.
+    """
+    totals = municipal_totals(votes_df, cands_in_order)
+    # Deputy totals of every spelling of a (state, code), beside each spelling:
+    # a window over the small municipal table keeps it to one branch, so the
+    # vote table is scanned once.
+    same_code = Window.partitionBy("SG_UF", "CD_MUNICIPIO")
+    measures = ("total_fed", "mulheres_fed", "total_est", "mulheres_est")
+    j = totals.select(*MUNICIPALITY, "n_pres", "votos_lula", "votos_bolsonaro",
+                      *[F.sum(c).over(same_code).alias(c) for c in measures]) \
+        .where(F.col("n_pres") > 0)
+    total = F.col("votos_lula") + F.col("votos_bolsonaro")
+    j = j.withColumn("perc_lula", round_half_even(percent("votos_lula", total)))
+    j = j.withColumn("grupo_lula", threshold_label("perc_lula", 50.0, LOW_GROUP, HIGH_GROUP))
     voters = F.col("total_fed") + F.col("total_est")
     women = F.col("mulheres_fed") + F.col("mulheres_est")
     return j.select(

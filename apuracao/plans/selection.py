@@ -35,11 +35,15 @@ def presidential_rows(votes: DataFrame, rounds: tuple[int, ...] = (2,)) -> DataF
     return votes.where(presidential_rows_condition(rounds))
 
 
+def state_rows_condition(offices: tuple[int, ...], round_: int = 1) -> Column:
+    """True for state-file rows (every file but the national one) of the given offices."""
+    return ((F.col("source_file") != F.lit(NATIONAL_FILE)) & (F.col("nr_turno") == round_)
+            & office().isin(*offices))
+
+
 def state_rows(votes: DataFrame, offices: tuple[int, ...], round_: int = 1) -> DataFrame:
     """State-file rows (every file but the national one) of the given offices."""
-    return votes.where((F.col("source_file") != F.lit(NATIONAL_FILE))
-                       & (F.col("nr_turno") == round_)
-                       & office().isin(*offices))
+    return votes.where(state_rows_condition(offices, round_))
 
 
 def first_round_deputies(cands: DataFrame, offices: tuple[int, ...] = DEPUTY_OFFICES) -> DataFrame:

@@ -27,11 +27,13 @@ def test_registry_lookup_is_broadcast(spark, sf0001):
     assert "BroadcastHashJoin" in text or "BroadcastExchange" in text
 
 
-def test_state_rows_scanned_once_for_both_offices(spark, sf0001):
-    text = jobs.municipality_table(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
-    scans = re.findall(r"Relation \[source_file", text)
-    # one scan for the presidential rows, one for the deputy rows of both offices
-    assert len(scans) == 2
+@pytest.mark.parametrize("name", ["municipality_table", "comparison_table"])
+def test_vote_table_scanned_once(spark, sf0001, name):
+    df = getattr(jobs, name)(spark, sf0001)
+    df.collect()
+    text = plan_text(df)
+    # national and state rows come from one scan feeding one aggregation
+    assert len(re.findall(r"Location: .*section_votes\.parquet", text)) == 1
 
 
 def test_filters_and_columns_reach_the_scan(spark, sf0001):
