@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from apuracao.operators.reuse import reused
+
 
 def _log1p_exp(z: Column) -> Column:
     """``log(1 + exp(z))`` without overflow."""
@@ -24,8 +26,9 @@ def logistic_fit(df: DataFrame, label: str, feature: str, max_iter: int = 100,
                  tol: float = 1e-10) -> DataFrame:
     """One row ``n, intercepto, coeficiente, log_verossimilhanca`` (fit values NULL when no MLE exists)."""
     spark = df.sparkSession
-    rows = df.where(F.col(label).isNotNull() & F.col(feature).isNotNull()).select(
-        F.col(label).cast("double").alias("_y"), F.col(feature).cast("double").alias("_x"))
+    # Every Newton step reads the rows again, so they are materialised once.
+    rows = reused(df.where(F.col(label).isNotNull() & F.col(feature).isNotNull()).select(
+        F.col(label).cast("double").alias("_y"), F.col(feature).cast("double").alias("_x")))
     y, x = F.col("_y"), F.col("_x")
     ranges = rows.agg(
         F.count(F.lit(1)).alias("n"),

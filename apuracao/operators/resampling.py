@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from apuracao.operators.reuse import reused
+
 # Rows per block: large enough that per-block work dominates task overhead,
 # small enough that a block's values fit easily in one task's memory.
 ROWS_PER_BLOCK = 50_000
@@ -91,8 +93,9 @@ def _block_sums(values: DataFrame, plan: DataFrame, seed: int, replace: bool) ->
 
 
 def _prepared(table: DataFrame, keys: list[str], group: str, value: str):
-    rows = table.where(F.col(value).isNotNull() & F.col(group).isin(0, 1)) \
-        .select(*keys, F.col(group).cast("int").alias("_g"), F.col(value).cast("double").alias("_x"))
+    rows = reused(table.where(F.col(value).isNotNull() & F.col(group).isin(0, 1))
+                  .select(*keys, F.col(group).cast("int").alias("_g"),
+                          F.col(value).cast("double").alias("_x")))
     stats = rows.agg(
         F.count(F.when(F.col("_g") == 1, 1)).alias("n1"), F.count(F.when(F.col("_g") == 0, 1)).alias("n0"),
         F.sum(F.when(F.col("_g") == 1, F.col("_x"))).alias("s1"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from apuracao.functions import pvalues
 from apuracao.operators.ordering import running_totals
+from apuracao.operators.reuse import reused
 
 
 def moments(df: DataFrame, strata: list[str], group: str, value: str) -> DataFrame:
@@ -106,6 +107,7 @@ def mann_whitney(df: DataFrame, strata: list[str], group: str, value: str) -> Da
 def comparison(df: DataFrame, strata: list[str], group: str, value: str,
                zero_needs_both: bool = True) -> DataFrame:
     """Per stratum: ``n1, n0, t, p_t, u, p_u, d``."""
+    df = reused(df.select(*strata, group, value))
     mom = moments(df, strata, group, value)
     mom = mom.withColumn("t", t_statistic()).withColumn("d", cohens_d(zero_needs_both))
     mom = mom.withColumn("p_t", t_p_value(F.col("t")))

@@ -35,6 +35,7 @@ from apuracao.functions.expressions import (flag_equals, flag_equals_stripped, o
                                             sum_votes, sum_votes_where, threshold_label)
 from apuracao.operators.lookup import keep_last, sized_broadcast
 from apuracao.operators.ordering import running_totals
+from apuracao.operators.reuse import reused
 from apuracao.operators.summary import exact_medians, modes
 from apuracao.plans.selection import (DEPUTY_OFFICES, FEDERAL_DEPUTY, FINALIST_A, FINALIST_B,
                                       MUNICIPALITY, STATE_DEPUTY, WOMAN, drop_null_keys,
@@ -275,6 +276,7 @@ def _group_statistics(table: DataFrame, group_cols: list[str]) -> DataFrame:
     keeps a mean that falls on a half hundredth on the half-to-even side.
     Means and medians come out in hundredths; the mode and deviation in points.
     """
+    table = reused(table)
     base = table.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n_municipios"),
         *[F.avg(_hundredths(s)).alias("media_perc_mulheres_" + _suffix(s)) for s in SHARES],

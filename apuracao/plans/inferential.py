@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from apuracao.functions.expressions import (flag_equals, office, percent_or_zero, sum_votes,
                                             sum_votes_where, threshold_flag, votes)
 from apuracao.operators.lookup import sized_broadcast
+from apuracao.operators.reuse import reused
 from apuracao.operators.summary import exact_medians
 from apuracao.operators.twosample import comparison, comparison_rows, moments
 from apuracao.plans.selection import (FEDERAL_DEPUTY, FINALIST_A, FINALIST_B, MUNICIPALITY,
@@ -153,6 +154,7 @@ def _labels(spark: SparkSession) -> DataFrame:
 def comparison_summary(table: DataFrame) -> DataFrame:
     """Two rows: count, mean, median, deviation, minimum and maximum per 0/1 group."""
     x = "perc_votos_mulheres"
+    table = reused(table)
     base = table.groupBy("grupo_lula").agg(
         F.count(x).alias("N"), F.avg(x).alias("Media"), F.stddev_samp(x).alias("Desvio_Padrao"),
         F.min(x).alias("Minimo"), F.max(x).alias("Maximo"))
