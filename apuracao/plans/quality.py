@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from apuracao.functions.expressions import file_name_token, office, sum_votes
 from apuracao.operators.lookup import keep_last, sized_broadcast
+from apuracao.operators.reuse import reused
 from apuracao.plans.selection import (DEPUTY_OFFICES, PRESIDENT, first_round_deputies,
                                       state_rows)
 from apuracao.sources.tables import is_national
@@ -54,8 +55,7 @@ def section_votes_validation(votes_df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_linhas"),
         *[F.count(F.when(c, F.lit(1))).alias(name) for name, c in flags.items()],
         F.count(F.when(any_fail, F.lit(1))).alias("n_invalidas"))
-    copies = votes_df.groupBy(*votes_df.columns).agg(F.count(F.lit(1)).alias("_n")) \
-        .groupBy("source_file").agg(F.sum(F.col("_n") - 1).alias("n_repetidas"))
+    copies = exact_copies(votes_df)
     out = counts.join(copies, "source_file", "left")
     return out.select("source_file", "n_linhas", "n_sem_votos", "n_sem_cargo",
                       "n_cargo_divergente", "n_cargo_fora",
@@ -63,6 +63,24 @@ def section_votes_validation(votes_df: DataFrame) -> DataFrame:
                       "n_invalidas")
 
 
+def exact_copies(votes_df: DataFrame) -> DataFrame:
+    """Per source file, rows that repeat an earlier row exactly (rows minus distinct rows).
+
+    Only two row hashes (96 bits) cross the first shuffle; the few groups
+    whose hashes repeat are then checked on every column, so a hash
+    collision can never count a row as a copy.
+    """
+    cols = votes_df.columns
+    hashed = votes_df.withColumns({"_h1": F.xxhash64(*cols), "_h2": F.hash(*cols)})
+    keys = ["source_file", "_h1", "_h2"]
+    # Materialised once: its size check and the semi-join then read the copy.
+    repeated = reused(hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+                      .where(F.col("_n") > 1).select(*keys))
+    candidates = hashed.join(sized_broadcast(repeated), keys, "left_semi").select(*cols)
+    return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")) \
+        .groupBy("source_file").agg(F.sum(F.col("_n") - 1).alias("n_repetidas"))
+
+
 def write_quarantine(votes_df: DataFrame, path: str) -> int:
     """Writes the rows failing any row check to ``path`` (Parquet) and returns how many.
 
