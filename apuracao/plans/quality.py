@@ -178,8 +178,9 @@ def approx_section_count(votes_df: DataFrame, rsd: float = 0.01,
     recounted exactly, which keeps small counts exact at a bounded cost.
     """
     section = F.struct("cd_municipio", "nr_zona", "nr_secao")
-    est = votes_df.groupBy(F.col("sg_uf").alias("SG_UF")).agg(
-        F.approx_count_distinct(section, rsd).alias("_est"))
+    # One row per state, materialised so the size check below reads the copy.
+    est = reused(votes_df.groupBy(F.col("sg_uf").alias("SG_UF")).agg(
+        F.approx_count_distinct(section, rsd).alias("_est")))
     small = est.where(F.col("_est") <= exact_below).select("SG_UF")
     rows = votes_df.select(F.col("sg_uf").alias("SG_UF"), "cd_municipio", "nr_zona", "nr_secao")
     exact = rows.join(sized_broadcast(small), "SG_UF", "left_semi").distinct() \
