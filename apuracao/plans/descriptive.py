@@ -35,8 +35,6 @@ from apuracao.functions.expressions import (flag_equals, flag_equals_stripped, o
                                             sum_votes, sum_votes_where, threshold_label)
 from apuracao.operators.lookup import keep_last, sized_broadcast
 from apuracao.operators.ordering import running_totals
-from apuracao.operators.reuse import reused
-from apuracao.operators.summary import exact_medians, modes
 from apuracao.plans.selection import (DEPUTY_OFFICES, FEDERAL_DEPUTY, FINALIST_A, FINALIST_B,
                                       MUNICIPALITY, STATE_DEPUTY, WOMAN, drop_null_keys,
                                       first_round_deputies, municipality_cols,
@@ -256,14 +254,6 @@ def _hundredths(c: str):
     return F.rint(F.col(c) * 100.0)
 
 
-def _long_shares(table: DataFrame, group_cols: list[str]) -> DataFrame:
-    """One row per municipality and share measure: ``(group..., _measure, _value)`` in hundredths."""
-    pairs = F.array(*[F.struct(F.lit(s).alias("_measure"), _hundredths(s).alias("_value"))
-                      for s in SHARES])
-    return table.select(*group_cols, F.explode(pairs).alias("_p")) \
-        .select(*group_cols, "_p._measure", "_p._value")
-
-
 def _suffix(share: str) -> str:
     return share.rsplit("_", 1)[1]
 
@@ -275,19 +265,22 @@ def _group_statistics(table: DataFrame, group_cols: list[str]) -> DataFrame:
     hundredths: the sums are exact and only the final division rounds, which
     keeps a mean that falls on a half hundredth on the half-to-even side.
     Means and medians come out in hundredths; the mode and deviation in points.
+
+    Everything is one aggregation.  A rounded share takes at most 10 001
+    values (0.00 to 100.00), and Spark's exact ``percentile`` and ``mode``
+    keep one count per distinct value, merged from per-task partial buffers.
+    So no task holds more than that many counts per group, however many
+    municipalities a group has.  The median interpolates halfway between the
+    two middle values for an even count; the mode takes the lowest value on a
+    tie.
     """
-    table = reused(table)
-    base = table.groupBy(*group_cols).agg(
+    return table.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n_municipios"),
         *[F.avg(_hundredths(s)).alias("media_perc_mulheres_" + _suffix(s)) for s in SHARES],
+        *[F.percentile(_hundredths(s), 0.5).alias("mediana_perc_mulheres_" + _suffix(s))
+          for s in SHARES],
+        F.mode("perc_votos_mulheres_total", deterministic=True).alias("moda_perc_mulheres_total"),
         F.stddev_samp("perc_votos_mulheres_total").alias("desvio_padrao_total"))
-    medians = exact_medians(_long_shares(table, group_cols), group_cols + ["_measure"],
-                            "_value", "_median")
-    medians = medians.groupBy(*group_cols).pivot("_measure", SHARES).agg(F.first("_median"))
-    medians = medians.select(*group_cols, *[F.col(s).alias("mediana_perc_mulheres_" + _suffix(s))
-                                            for s in SHARES])
-    mode = modes(table, group_cols, "perc_votos_mulheres_total", "moda_perc_mulheres_total")
-    return base.join(medians, group_cols, "left").join(mode, group_cols, "left")
 
 
 STATS_COLUMNS = ["n_municipios", "media_perc_mulheres_fed", "mediana_perc_mulheres_fed",
@@ -321,7 +314,9 @@ def descriptive_stats(table: DataFrame) -> DataFrame:
 def descriptive_stats_by_state(table: DataFrame) -> DataFrame:
     """The group statistics within each state; a group absent in a state gets 0 and nulls."""
     stats = _group_statistics(table, ["SG_UF", "grupo_lula"])
-    grid = table.select("SG_UF").distinct().select(
+    # Every state with a municipality has a statistics row, so the grid comes
+    # from the small statistics table rather than a second read of ``table``.
+    grid = stats.select("SG_UF").distinct().select(
         "SG_UF", F.explode(F.array(*[F.lit(g) for g in GROUP_NAMES])).alias("grupo_lula"))
     out = grid.join(stats, ["SG_UF", "grupo_lula"], "left")
     return out.select(

@@ -150,3 +150,57 @@ def test_logistic_against_newton_in_numpy(spark):
     assert r["coeficiente"] == pytest.approx(beta[1], rel=1e-6)
     separated = logistic_fit(make(spark, [1.0, 2.0, 3.0, 4.0], [0, 0, 1, 1]), "g", "x").first()
     assert separated["coeficiente"] is None and separated["n"] == 4
+
+
+def test_group_statistics_against_brute_force(spark):
+    """Rounded shares with many ties, even group sizes and nulls, over several tasks."""
+    import random
+    import statistics
+    from fractions import Fraction
+
+    from apuracao.plans import descriptive
+
+    rng = random.Random(7)
+    shares = descriptive.SHARES
+    rows = []
+    for i in range(401):
+        group = descriptive.LOW_GROUP if i % 3 else descriptive.HIGH_GROUP
+        values = [rng.choice([None, 0.0, 12.5, 12.51, 33.33, 50.0, 99.99, 100.0])
+                  if k < 2 else round(rng.randrange(0, 60) / 4, 2) for k in range(3)]
+        rows.append((f"S{i % 4}", group, *values))
+    table = spark.createDataFrame(
+        rows, "SG_UF string, grupo_lula string, " + ", ".join(f"{s} double" for s in shares)
+    ).repartition(5)
+
+    def expected(subset):
+        out = {"n_municipios": len(subset)}
+        for k, s in enumerate(shares):
+            h = [round(r[2 + k] * 100) for r in subset if r[2 + k] is not None]
+            suffix = s.rsplit("_", 1)[1]
+            out["media_perc_mulheres_" + suffix] = round(Fraction(sum(h), len(h))) / 100 if h else None
+            out["mediana_perc_mulheres_" + suffix] = round(statistics.median(h)) / 100 if h else None
+        totals = [r[4] for r in subset if r[4] is not None]
+        counts = {v: totals.count(v) for v in totals}
+        top = max(counts.values())
+        out["moda_perc_mulheres_total"] = min(v for v, c in counts.items() if c == top)
+        out["desvio_padrao_total"] = statistics.stdev(totals)
+        return out
+
+    got = {r["grupo"]: r.asDict() for r in descriptive.descriptive_stats(table).collect()}
+    for group, label in descriptive.GROUP_NAMES.items():
+        want = expected([r for r in rows if r[1] == group])
+        have = got[label]
+        for key, value in want.items():
+            if key == "desvio_padrao_total":
+                assert have[key] == pytest.approx(value, abs=0.0051)
+            else:
+                assert have[key] == value, (label, key)
+
+    by_state = descriptive.descriptive_stats_by_state(table).collect()
+    assert len(by_state) == 4 * 2
+    for r in by_state:
+        subset = [x for x in rows if x[0] == r["SG_UF"] and x[1] == r["grupo_lula"]]
+        want = expected(subset)
+        assert r["n_municipios"] == want["n_municipios"]
+        assert r["mediana_perc_mulheres_total"] == want["mediana_perc_mulheres_total"]
+        assert r["moda_perc_mulheres_total"] == want["moda_perc_mulheres_total"]
