@@ -110,6 +110,10 @@ def repeated_section_rows(spark: SparkSession, folder: str) -> DataFrame:
     return quality.repeated_section_rows(section_votes(spark, folder))
 
 
+def section_repeat_effect(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.section_repeat_effect(section_votes(spark, folder))
+
+
 def municipality_name_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return quality.municipality_name_mismatch(section_votes(spark, folder))
 

@@ -12,11 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apuracao.functions.expressions import file_name_token, office, sum_votes
+from apuracao.functions.expressions import (file_name_token, office, percent_or_zero, sum_votes,
+                                            threshold_flag)
 from apuracao.operators.lookup import keep_last, sized_broadcast
 from apuracao.operators.reuse import reused
-from apuracao.plans.selection import (DEPUTY_OFFICES, PRESIDENT, first_round_deputies,
-                                      state_rows)
+from apuracao.plans.inferential import runoff_share
+from apuracao.plans.selection import (DEPUTY_OFFICES, FINALIST_A, FINALIST_B, MUNICIPALITY,
+                                      PRESIDENT, drop_null_keys, first_round_deputies,
+                                      municipality_cols, presidential_rows, state_rows)
 from apuracao.sources.tables import is_national
 
 # ---------------------------------------------------------------- vote rows
@@ -63,8 +66,8 @@ def section_votes_validation(votes_df: DataFrame) -> DataFrame:
                       "n_invalidas")
 
 
-def exact_copies(votes_df: DataFrame) -> DataFrame:
-    """Per source file, rows that repeat an earlier row exactly (rows minus distinct rows).
+def repeated_row_groups(votes_df: DataFrame) -> DataFrame:
+    """Every row content held by more than one row, with how many rows hold it (``_n``).
 
     Only two row hashes (96 bits) cross the first shuffle; the few groups
     whose hashes repeat are then checked on every column, so a hash
@@ -77,10 +80,46 @@ def exact_copies(votes_df: DataFrame) -> DataFrame:
     repeated = reused(hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
                       .where(F.col("_n") > 1).select(*keys))
     candidates = hashed.join(sized_broadcast(repeated), keys, "left_semi").select(*cols)
-    return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")) \
+    return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+
+
+def exact_copies(votes_df: DataFrame) -> DataFrame:
+    """Per source file, rows that repeat an earlier row exactly (rows minus distinct rows)."""
+    return repeated_row_groups(votes_df) \
         .groupBy("source_file").agg(F.sum(F.col("_n") - 1).alias("n_repetidas"))
 
 
+def section_repeat_effect(votes_df: DataFrame) -> DataFrame:
+    """Per municipality, the runoff share as delivered beside the share with exact copies removed.
+
+    The delivered figures count every row, as the analyses do.  The second
+    set counts each exact copy of a row once: the votes of the extra copies
+    are found through :func:`repeated_row_groups` (usually a tiny table) and
+    subtracted, so the vote rows are never made distinct as a whole.
+    ``muda_grupo`` marks municipalities whose above/below 50% group the
+    copies decide.
+    """
+    delivered = runoff_share(votes_df)
+    copies = drop_null_keys(repeated_row_groups(presidential_rows(votes_df)).select(
+        *municipality_cols(), "nr_votavel", "qt_votos", "_n"), MUNICIPALITY)
+    extra = F.coalesce(F.col("qt_votos"), F.lit(0)).cast("bigint") * (F.col("_n") - 1)
+    excess = copies.groupBy(*MUNICIPALITY).agg(
+        F.sum(F.col("_n") - 1).alias("linhas_repetidas"),
+        F.sum(F.when(F.col("nr_votavel") == FINALIST_A, extra)).alias("_extra_a"),
+        F.sum(F.when(F.col("nr_votavel") == FINALIST_B, extra)).alias("_extra_b"))
+    j = delivered.join(excess, MUNICIPALITY, "left")
+    zero = F.lit(0).cast("bigint")
+    out = j.select(
+        *MUNICIPALITY, "votos_lula", "votos_bolsonaro", "perc_lula", "grupo_lula",
+        F.coalesce("linhas_repetidas", zero).cast("bigint").alias("linhas_repetidas"),
+        (F.col("votos_lula") - F.coalesce("_extra_a", zero)).alias("votos_lula_unicos"),
+        (F.col("votos_bolsonaro") - F.coalesce("_extra_b", zero)).alias("votos_bolsonaro_unicos"))
+    out = out.withColumn("perc_lula_unicos", percent_or_zero(
+        "votos_lula_unicos", F.col("votos_lula_unicos") + F.col("votos_bolsonaro_unicos")))
+    out = out.withColumn("grupo_lula_unicos", threshold_flag("perc_lula_unicos", 50.0))
+    return out.withColumn("muda_grupo", F.col("grupo_lula") != F.col("grupo_lula_unicos"))
+
+
 def write_quarantine(votes_df: DataFrame, path: str) -> int:
     """Writes the rows failing any row check to ``path`` (Parquet) and returns how many.
 

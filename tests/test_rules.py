@@ -145,3 +145,30 @@ def test_validation_counts(tables):
     checks = by_key(quality.section_votes_validation(v), ["source_file"])
     br = checks[(BR,)]
     assert br["n_sem_votos"] == 1 and br["n_repetidas"] == 1 and br["n_sem_cargo"] == 0
+
+
+def test_repeat_effect_counts_each_exact_copy_once(spark):
+    """Exact copies are removed; rows differing in any column, even only the time, are kept."""
+    later = T0 + dt.timedelta(minutes=5)
+    votes = [
+        # municipality 1: 13 leads only because one row was delivered three times
+        vote(BR, 2, 1, "SP", 1, "Alfa", 13, 40), vote(BR, 2, 1, "SP", 1, "Alfa", 13, 40),
+        vote(BR, 2, 1, "SP", 1, "Alfa", 13, 40), vote(BR, 2, 1, "SP", 1, "Alfa", 22, 90),
+        # municipality 2: same values re-sent later (not an exact copy) and a copied null count
+        vote(BR, 2, 1, "SP", 2, "Beta", 13, 30), vote(BR, 2, 1, "SP", 2, "Beta", 13, 30, when=later),
+        vote(BR, 2, 1, "SP", 2, "Beta", 22, None), vote(BR, 2, 1, "SP", 2, "Beta", 22, None),
+        vote(BR, 2, 1, "SP", 2, "Beta", 22, 10, secao=2),
+        # first-round and state-file copies are outside the runoff rows
+        vote(BR, 1, 1, "SP", 1, "Alfa", 22, 5), vote(BR, 1, 1, "SP", 1, "Alfa", 22, 5),
+        vote("votacao_secao_2022_SP.csv", 1, 6, "SP", 1, "Alfa", 1111, 3),
+        vote("votacao_secao_2022_SP.csv", 1, 6, "SP", 1, "Alfa", 1111, 3),
+    ]
+    v = spark.createDataFrame(votes, VOTE_SCHEMA).repartition(3)
+    got = by_key(quality.section_repeat_effect(v), ["CD_MUNICIPIO"])
+    alfa, beta = got[(1,)], got[(2,)]
+    assert (alfa["votos_lula"], alfa["votos_lula_unicos"], alfa["linhas_repetidas"]) == (120, 40, 2)
+    assert alfa["grupo_lula"] == 1 and alfa["grupo_lula_unicos"] == 0 and alfa["muda_grupo"]
+    assert (beta["votos_lula"], beta["votos_lula_unicos"]) == (60, 60)
+    assert (beta["votos_bolsonaro"], beta["votos_bolsonaro_unicos"], beta["linhas_repetidas"]) == (10, 10, 1)
+    assert beta["perc_lula_unicos"] == pytest.approx(100 * 60 / 70) and not beta["muda_grupo"]
+    assert quality.exact_copies(v).count() == 2
