@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from apuracao.functions.expressions import percent_or_zero, votes
 from apuracao.operators.columns import pivot_sum
 from apuracao.operators.lookup import sized_broadcast
+from apuracao.operators.reuse import reused
 from apuracao.plans import descriptive, inferential
 from apuracao.plans.selection import (FINALIST_A, FINALIST_B, MUNICIPALITY, municipality_cols,
                                       presidential_rows)
@@ -76,15 +77,17 @@ def comparison_file_rows(table: DataFrame, votes_df: DataFrame) -> DataFrame:
 
     After the municipality keys, one column of runoff votes per ballot number
     (in text order, 13 and 22 named ``votos_lula`` and ``votos_bolsonaro``),
-    then the shares, the group and the deputy measures.  The ballot numbers
-    of the presidential runoff are few, so they are found first and the
-    pivot is a single aggregate.
+    then the shares, the group and the deputy measures.  The runoff rows are
+    read once, into totals per municipality and ballot number (materialised,
+    a few rows per municipality); the few ballot numbers and the pivot both
+    come from that reduced table.
     """
     rows = presidential_rows(votes_df).select(*municipality_cols(), F.col("nr_votavel"),
                                               votes().alias("qt"))
-    numbers = sorted((r[0] for r in rows.select("nr_votavel").distinct().collect()
+    per_pair = reused(rows.groupBy(*MUNICIPALITY, "nr_votavel").agg(F.sum("qt").alias("qt")))
+    numbers = sorted((r[0] for r in per_pair.select("nr_votavel").distinct().collect()
                       if r[0] is not None), key=str)
-    per_number = pivot_sum(rows, MUNICIPALITY, "nr_votavel", "qt", numbers)
+    per_number = pivot_sum(per_pair, MUNICIPALITY, "nr_votavel", "qt", numbers)
     names = {str(n): ("votos_lula" if n == FINALIST_A else "votos_bolsonaro" if n == FINALIST_B
                       else str(n)) for n in numbers}
     per_number = per_number.select(*MUNICIPALITY, *[F.col(f"`{c}`").cast("bigint").alias(names[c])
