@@ -160,6 +160,10 @@ def section_mean_votes_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.section_mean_votes_pivot(section_votes(spark, folder))
 
 
+def runoff_share_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.runoff_share_by_zone(section_votes(spark, folder))
+
+
 def runoff_round_swing(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.runoff_round_swing(section_votes(spark, folder))
 

@@ -7,11 +7,12 @@ analyses' own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apuracao.functions.expressions import (flag_equals_stripped, office, percent,
-                                            percent_or_zero, sum_votes, sum_votes_where)
+                                            percent_or_zero, sum_votes, sum_votes_where,
+                                            threshold_flag)
 from apuracao.operators.lookup import keep_last
 from apuracao.plans import inferential
 from apuracao.plans.descriptive import flagged_deputy_rows
@@ -61,6 +62,39 @@ def section_mean_votes_pivot(votes_df: DataFrame) -> DataFrame:
                                            mean(FINALIST_B).alias("media_22"))
 
 
+def runoff_share_by_zone(votes_df: DataFrame) -> DataFrame:
+    """Per electoral zone: runoff votes for 13 and 22, the share of 13 and its group,
+    beside the whole municipality's share and group (inferential rule: unrounded,
+    0/1 flag strictly above 50).
+
+    One scan and one aggregation per (municipality, zone).  Rows without a
+    zone are kept in that aggregation under a null zone, so the municipal
+    totals, summed over a municipality's zones with a window keyed by the
+    municipality (a few dozen zones at most), equal :func:`inferential.runoff_share`;
+    only the zone rows with a zone are returned.  ``diverge`` marks zones on
+    the other side of 50% from their municipality.
+    """
+    rows = drop_null_keys(presidential_rows(votes_df).select(
+        *municipality_cols(), F.col("nr_zona").alias("NR_ZONA"), "nr_votavel", "qt_votos"),
+        MUNICIPALITY)
+    zones = rows.groupBy(*MUNICIPALITY, "NR_ZONA").agg(
+        sum_votes_where(F.col("nr_votavel") == FINALIST_A).alias("votos_lula"),
+        sum_votes_where(F.col("nr_votavel") == FINALIST_B).alias("votos_bolsonaro"))
+    town = Window.partitionBy(*MUNICIPALITY)
+    town_a = F.sum("votos_lula").over(town)
+    town_b = F.sum("votos_bolsonaro").over(town)
+    out = zones.select(
+        *MUNICIPALITY, "NR_ZONA", "votos_lula", "votos_bolsonaro",
+        (F.col("votos_lula") + F.col("votos_bolsonaro")).alias("votos_validos"),
+        percent_or_zero("votos_lula", F.col("votos_lula") + F.col("votos_bolsonaro"))
+        .alias("perc_lula"),
+        percent_or_zero(town_a, town_a + town_b).alias("perc_lula_municipio"))
+    out = out.where(F.col("NR_ZONA").isNotNull())
+    out = out.withColumn("grupo_lula", threshold_flag("perc_lula", 50.0)) \
+        .withColumn("grupo_lula_municipio", threshold_flag("perc_lula_municipio", 50.0))
+    return out.withColumn("diverge", F.col("grupo_lula") != F.col("grupo_lula_municipio"))
+
+
 def runoff_round_swing(votes_df: DataFrame) -> DataFrame:
     """Per municipality: share of 13 among 13 and 22 in each presidential round, and the change."""
     rows = drop_null_keys(presidential_rows(votes_df, (1, 2)).select(

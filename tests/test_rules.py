@@ -172,3 +172,26 @@ def test_repeat_effect_counts_each_exact_copy_once(spark):
     assert (beta["votos_bolsonaro"], beta["votos_bolsonaro_unicos"], beta["linhas_repetidas"]) == (10, 10, 1)
     assert beta["perc_lula_unicos"] == pytest.approx(100 * 60 / 70) and not beta["muda_grupo"]
     assert quality.exact_copies(v).count() == 2
+
+
+def test_zone_shares_and_rows_without_zone(spark):
+    """A row without a zone counts for its municipality but yields no zone row."""
+    from apuracao.plans import breakdowns
+
+    def zoned(zone, number, qt):
+        row = list(vote(BR, 2, 1, "SP", 1, "Alfa", number, qt))
+        row[9] = zone
+        return tuple(row)
+
+    votes = [zoned(1, 13, 60), zoned(1, 22, 40), zoned(2, 13, 10), zoned(2, 22, 30),
+             zoned(None, 22, 50), zoned(3, 95, 4)]
+    v = spark.createDataFrame(votes, VOTE_SCHEMA).repartition(3)
+    got = by_key(breakdowns.runoff_share_by_zone(v), ["NR_ZONA"])
+    assert set(got) == {(1,), (2,), (3,)}
+    # municipality: 70 for 13 out of 190 valid votes, the zone-less row included
+    for r in got.values():
+        assert r["perc_lula_municipio"] == pytest.approx(100 * 70 / 190)
+        assert r["grupo_lula_municipio"] == 0
+    assert got[(1,)]["grupo_lula"] == 1 and got[(1,)]["diverge"]
+    assert got[(2,)]["perc_lula"] == pytest.approx(25.0) and not got[(2,)]["diverge"]
+    assert got[(3,)]["votos_validos"] == 0 and got[(3,)]["perc_lula"] == 0.0
