@@ -41,3 +41,15 @@ def test_registry_order_survives_splitting(spark, sf0001):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert many == rows_of(descriptive.candidate_gender_lookup(candidates_in_order(spark, sf0001)))
+
+
+@pytest.mark.parametrize("parts", [1, 9])
+def test_copy_effect_and_zones_ignore_partitioning(spark, odd, parts):
+    from apuracao.plans import breakdowns
+
+    votes = section_votes(spark, odd)
+    split = votes.repartition(parts)
+    assert rows_of(quality.section_repeat_effect(split)) == \
+        rows_of(quality.section_repeat_effect(votes))
+    assert rows_of(breakdowns.runoff_share_by_zone(split)) == \
+        rows_of(breakdowns.runoff_share_by_zone(votes))
