@@ -6,6 +6,11 @@ reduced to one row per distinct value and group (a map-side combined
 aggregate); the median is then read off running counts that are computed
 across tasks (:func:`apuracao.operators.ordering.running_totals`), so no task
 ever holds a whole group.
+
+These are for values without a small fixed set of possible values.  Where
+the set is small (shares rounded to hundredths, say), Spark's own exact
+``percentile`` and ``mode`` aggregates are cheaper: their buffers hold one
+count per distinct value, so they stay bounded there.
 """
 
 from __future__ import annotations
