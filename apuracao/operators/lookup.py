@@ -2,22 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-# Largest dimension, in rows, that is shipped to every task.  A registry
-# lookup row is a few dozen bytes, so this stays far below executor memory.
+# Largest dimension shipped to every task, in rows and in bytes.  A registry
+# lookup row is a few dozen bytes, so the row bound alone keeps those far
+# below executor memory; the byte bound catches wide rows (long names, paths).
 MAX_BROADCAST_ROWS = 2_000_000
-
-
-def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Marks ``dim`` for broadcast only after counting it.
-
-    The count runs over the (already reduced) dimension, not over the facts.
-    Beyond ``max_rows`` the dimension is returned unmarked and the join falls
-    back to a shuffle join, which adaptive execution may still convert.
+MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+
+
+def _row_bytes(dim: DataFrame) -> Column:
+    """Approximate bytes of one row: text lengths, 8 bytes per fixed-width value."""
+    sizes = []
+    for field in dim.schema.fields:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            sizes.append(F.coalesce(F.octet_length(c), F.lit(0)))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            sizes.append(F.coalesce(F.octet_length(F.to_json(c)), F.lit(0)))
+        else:
+            sizes.append(F.lit(8))
+    total = F.lit(0)
+    for size in sizes:
+        total = total + size.cast("bigint")
+    return total
+
+
+def sized_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                    max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Marks ``dim`` for broadcast only after measuring it.
+
+    One aggregate over the (already reduced) dimension, not over the facts,
+    gives its rows and approximate bytes.  Beyond either bound the dimension
+    is returned unmarked and the join falls back to a shuffle join, which
+    adaptive execution may still convert.
     """
-    if dim.count() <= max_rows:
+    size = dim.agg(F.count(F.lit(1)).alias("rows"), F.sum(_row_bytes(dim)).alias("bytes")).first()
+    if size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes:
         return F.broadcast(dim)
     return dim
 

@@ -42,3 +42,15 @@ def test_filters_and_columns_reach_the_scan(spark, sf0001):
     assert "EqualTo(nr_turno,2)" in scan
     # columns the job does not use are never read
     assert "nm_votavel" not in scan and "dt_geracao" not in scan
+
+
+def test_broadcast_guard_measures_rows_and_bytes(spark):
+    from apuracao.operators.lookup import sized_broadcast
+
+    # three rows of a 50-byte name and an integer: 3 * (50 + 8) = 174 bytes
+    dim = spark.createDataFrame([(i, "x" * 50) for i in range(3)], "k int, name string")
+    assert sized_broadcast(dim, max_bytes=174) is not dim
+    assert sized_broadcast(dim, max_bytes=173) is dim
+    assert sized_broadcast(dim, max_rows=2) is dim
+    empty = spark.createDataFrame([], "k int, name string")
+    assert sized_broadcast(empty) is not empty
