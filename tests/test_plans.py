@@ -16,7 +16,8 @@ def plan_text(df) -> str:
 
 
 @pytest.mark.parametrize("name", ["municipality_table", "women_share_by_office", "comparison_table",
-                                  "section_women_share", "repeated_section_rows"])
+                                  "section_women_share", "repeated_section_rows",
+                                  "section_repeat_effect", "runoff_share_by_zone"])
 def test_no_python_in_plan(spark, sf0001, name):
     text = plan_text(getattr(jobs, name)(spark, sf0001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
@@ -36,6 +37,15 @@ def test_vote_table_scanned_once(spark, sf0001, name):
     assert len(re.findall(r"Location: .*section_votes\.parquet", text)) == 1
 
 
+def test_zone_and_municipal_totals_from_one_scan(spark, sf0001):
+    df = jobs.runoff_share_by_zone(spark, sf0001)
+    df.collect()
+    text = plan_text(df)
+    # municipal totals are summed from the zone totals, not read again
+    assert len(re.findall(r"Location: .*section_votes\.parquet", text)) == 1
+    assert "EqualTo(nr_turno,2)" in text
+
+
 def test_filters_and_columns_reach_the_scan(spark, sf0001):
     scan = plan_text(jobs.runoff_share(spark, sf0001))
     assert "EqualTo(source_file,votacao_secao_2022_BR.csv)" in scan
