@@ -164,6 +164,10 @@ def runoff_share_by_zone(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.runoff_share_by_zone(section_votes(spark, folder))
 
 
+def women_share_by_zone(spark: SparkSession, folder: str) -> DataFrame:
+    return breakdowns.women_share_by_zone(section_votes(spark, folder), candidates(spark, folder))
+
+
 def runoff_round_swing(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.runoff_round_swing(section_votes(spark, folder))
 

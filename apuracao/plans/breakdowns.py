@@ -95,6 +95,23 @@ def runoff_share_by_zone(votes_df: DataFrame) -> DataFrame:
     return out.withColumn("diverge", F.col("grupo_lula") != F.col("grupo_lula_municipio"))
 
 
+def women_share_by_zone(votes_df: DataFrame, cands: DataFrame) -> DataFrame:
+    """Per electoral zone: the zone's runoff share and group beside the women's share of its
+    first-round federal deputy votes (inferential rules: every registry row holding a
+    number counts, exact gender match).
+
+    Zones are matched on state, municipality code, name and zone number, as the
+    municipal comparison matches municipalities, so the relation between the
+    runoff group and the women's share can be looked at inside large
+    municipalities.
+    """
+    keys = MUNICIPALITY + ["NR_ZONA"]
+    women = inferential.women_share_for_office(votes_df, cands, FEDERAL_DEPUTY, by_zone=True)
+    runoff = runoff_share_by_zone(votes_df).select(*keys, "votos_validos", "perc_lula",
+                                                   "grupo_lula")
+    return runoff.join(women, keys, "inner")
+
+
 def runoff_round_swing(votes_df: DataFrame) -> DataFrame:
     """Per municipality: share of 13 among 13 and 22 in each presidential round, and the change."""
     rows = drop_null_keys(presidential_rows(votes_df, (1, 2)).select(

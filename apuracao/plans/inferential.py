@@ -64,15 +64,19 @@ def registry_fanout(cands: DataFrame, office_code: int = FEDERAL_DEPUTY) -> Data
         F.sum(flag_equals("ds_genero", WOMAN)).cast("bigint").alias("_women"))
 
 
-def women_share_for_office(votes_df: DataFrame, cands: DataFrame, office_code: int) -> DataFrame:
-    """Per municipality: deputy votes of one office and votes for women, with registry fan-out."""
+def women_share_for_office(votes_df: DataFrame, cands: DataFrame, office_code: int,
+                           by_zone: bool = False) -> DataFrame:
+    """Per municipality (and electoral zone with ``by_zone``): deputy votes of one office
+    and votes for women, with registry fan-out."""
+    keys = MUNICIPALITY + (["NR_ZONA"] if by_zone else [])
+    zone = [F.col("nr_zona").alias("NR_ZONA")] if by_zone else []
     rows = drop_null_keys(state_rows(votes_df, (office_code,)).select(
-        *municipality_cols(), "nr_votavel", "qt_votos"), MUNICIPALITY)
+        *municipality_cols(), *zone, "nr_votavel", "qt_votos"), keys)
     fan = sized_broadcast(registry_fanout(cands, office_code))
     j = rows.join(fan, (rows.SG_UF == fan._uf) & (rows.nr_votavel == fan._number), "left")
     weight = F.coalesce(F.col("_rows"), F.lit(1)).cast("bigint")
     women = F.coalesce(F.col("_women"), F.lit(0)).cast("bigint")
-    agg = j.groupBy(*MUNICIPALITY).agg(
+    agg = j.groupBy(*keys).agg(
         sum_votes(votes() * weight).alias("total_votos_dep"),
         sum_votes(votes() * women).alias("votos_em_mulheres"))
     return agg.withColumn("perc_votos_mulheres",

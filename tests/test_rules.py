@@ -195,3 +195,31 @@ def test_zone_shares_and_rows_without_zone(spark):
     assert got[(1,)]["grupo_lula"] == 1 and got[(1,)]["diverge"]
     assert got[(2,)]["perc_lula"] == pytest.approx(25.0) and not got[(2,)]["diverge"]
     assert got[(3,)]["votos_validos"] == 0 and got[(3,)]["perc_lula"] == 0.0
+
+
+def test_women_share_by_zone_uses_fanout_and_matches_zones(spark):
+    """Deputy votes per zone with the registry fan-out, matched to the zone's runoff row."""
+    from apuracao.plans import breakdowns
+
+    sp = "votacao_secao_2022_SP.csv"
+
+    def zoned(file, turno, cargo, zone, number, qt):
+        row = list(vote(file, turno, cargo, "SP", 1, "Alfa", number, qt))
+        row[9] = zone
+        return tuple(row)
+
+    votes = [zoned(BR, 2, 1, 1, 13, 70), zoned(BR, 2, 1, 1, 22, 30),
+             zoned(BR, 2, 1, 2, 22, 10),
+             zoned(sp, 1, 6, 1, 1111, 10), zoned(sp, 1, 6, 1, 2222, 5),
+             zoned(sp, 1, 6, 3, 1111, 4),   # zone 3 has no runoff row: not matched
+             zoned(sp, 1, 6, None, 1111, 9)]
+    cands = [cand(1, "SP", 6, 1111, "FEMININO"),
+             cand(2, "SP", 6, 2222, "MASCULINO"), cand(3, "SP", 6, 2222, "FEMININO")]
+    v = spark.createDataFrame(votes, VOTE_SCHEMA)
+    c = spark.createDataFrame(cands, CAND_SCHEMA)
+    got = by_key(breakdowns.women_share_by_zone(v, c), ["NR_ZONA"])
+    assert set(got) == {(1,)}
+    z = got[(1,)]
+    # 2222 is held by two registry rows, one a woman: its 5 votes count twice in the total
+    assert (z["total_votos_dep"], z["votos_em_mulheres"]) == (20, 15)
+    assert z["grupo_lula"] == 1 and z["perc_lula"] == pytest.approx(70.0)
