@@ -17,7 +17,8 @@ def plan_text(df) -> str:
 
 @pytest.mark.parametrize("name", ["municipality_table", "women_share_by_office", "comparison_table",
                                   "section_women_share", "repeated_section_rows",
-                                  "section_repeat_effect", "runoff_share_by_zone"])
+                                  "section_repeat_effect", "runoff_share_by_zone",
+                                  "women_share_by_zone"])
 def test_no_python_in_plan(spark, sf0001, name):
     text = plan_text(getattr(jobs, name)(spark, sf0001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
