@@ -53,3 +53,11 @@ def test_copy_effect_and_zones_ignore_partitioning(spark, odd, parts):
         rows_of(quality.section_repeat_effect(votes))
     assert rows_of(breakdowns.runoff_share_by_zone(split)) == \
         rows_of(breakdowns.runoff_share_by_zone(votes))
+
+
+def test_zone_women_share_ignores_partitioning(spark, odd):
+    from apuracao.plans import breakdowns
+
+    votes, cands = section_votes(spark, odd), candidates(spark, odd)
+    assert rows_of(breakdowns.women_share_by_zone(votes.repartition(9), cands)) == \
+        rows_of(breakdowns.women_share_by_zone(votes, cands))
