@@ -11,7 +11,8 @@ shares a signature, and no pair is lost.
 Spark groups equal signatures.  In each group every class of equal sets is
 paired with one hub, so a group of ``n`` near copies costs ``n`` comparisons.
 Only classes which are still in different components after that are compared
-one by one.
+one by one.  A 512-bit sketch of each set, whose differing bits never exceed
+the differing features, rules out most pairs before their sets are read.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ from apuracao.operators.reuse import reused
 
 # Sizes in a band lie within this factor of each other.
 BAND_GROWTH = 1.5
+# Columns of 64 bits with the parity of a set's feature counts in 512 cells.
+# Each feature that two sets don't share flips one bit at most.
+PARITY = [f"parity{k}" for k in range(8)]
 
 
 class Band(NamedTuple):
@@ -95,6 +99,17 @@ def _set_class(features: np.ndarray) -> np.uint64:
     return mix(np.array([mix(features).sum(dtype=np.uint64) + np.uint64(len(features))], np.uint64))[0]
 
 
+def _parity(features: np.ndarray) -> np.ndarray:
+    counts = np.bincount((features >> np.uint64(55)).astype(np.int64), minlength=64 * len(PARITY))
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
+
+
+def _may_be_similar(percent: int) -> str:
+    """SQL condition that every pair of similar enough sets ``p`` and ``q`` meets."""
+    flipped = " + ".join(f"bit_count(p.{c} ^ q.{c})" for c in PARITY)
+    return f"({flipped}) * {100 + percent} <= (p.n_shingles + q.n_shingles) * {100 - percent}"
+
+
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     for batch in batches:
         for rows in slices(batch):
@@ -104,10 +119,11 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Rec
 def _classes(size: int):
     def run(batches):
         for rows, sets in _sets(batches, size):
+            parity = np.stack([_parity(s) for s in sets], axis=1)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(np.array([_set_class(s) for s in sets], np.uint64).view(np.int64))],
-                names=["doc_id", "n_shingles", "class"])
+                 pa.array(np.array([_set_class(s) for s in sets], np.uint64).view(np.int64)),
+                 *map(pa.array, parity)], names=["doc_id", "n_shingles", "class", *PARITY])
     return run
 
 
@@ -194,28 +210,32 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     doc_id with another text are judged one by one.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = reused(documents.mapInArrow(_classes(shingle_words), "doc_id long, n_shingles long, class long"))
-    classes = rows.where("n_shingles > 0 and doc_id is not null") \
-        .groupBy("class").agg(F.min("doc_id").alias("leader"))
+    parity = ", ".join(f"{c} long" for c in PARITY)
+    rows = reused(documents.mapInArrow(_classes(shingle_words),
+                                       f"doc_id long, n_shingles long, class long, {parity}"))
+    sketches = reused(rows.where("n_shingles > 0 and doc_id is not null").groupBy("class").agg(
+        F.min("doc_id").alias("leader"), *[F.max(c).alias(c) for c in ("n_shingles", *PARITY)]))
+    classes = sketches.select("class", "leader")
     named = documents.where("doc_id is not null")
     shared = reused(named.mapInArrow(_signed(shingle_words, percent), "signature long, class long")
                     .repartition("signature").sortWithinPartitions("signature")
                     .mapInArrow(_shared, "signature long, class long, hub long"))
-    ordered = (F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    tried = reused(shared.where("class <> hub").select(F.col("class").alias("a"), F.col("hub").alias("b"))
-                   .select(*ordered).distinct())
-    links = reused(_linked(tried, named, classes, shingle_words, percent))
+    pairs = shared.where("class <> hub").select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))
+    tried = reused(pairs.distinct())
+    close = tried.join(sketches.alias("p"), F.expr("a = p.class")).join(sketches.alias("q"), F.expr("b = q.class")) \
+        .where(_may_be_similar(percent)).select("a", "b")
+    links = reused(_linked(reused(close), named, classes, shingle_words, percent))
     components = connected_components(links)
 
     # Signatures whose classes are still apart: compare these with each other.
-    member = F.coalesce("component", "class").alias("component")
     apart = shared.select("signature", "class").distinct() \
-        .join(components.withColumnRenamed("node", "class"), "class", "left").select("signature", "class", member)
+        .join(components.withColumnRenamed("node", "class"), "class", "left") \
+        .select("signature", "class", F.coalesce("component", "class").alias("component"))
     open_ones = apart.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low <> high").select("signature")
-    apart = reused(apart.join(open_ones, "signature"))
+    apart = reused(apart.join(open_ones, "signature").join(sketches.drop("leader"), "class"))
     rest = apart.alias("p").join(apart.alias("q"), F.expr(
-        "p.signature = q.signature and p.class < q.class and p.component <> q.component")) \
+        f"p.signature = q.signature and p.class < q.class and p.component <> q.component and {_may_be_similar(percent)}")) \
         .selectExpr("p.class as a", "q.class as b").distinct().join(tried, ["a", "b"], "left_anti")
     more = reused(_linked(reused(rest), named, classes, shingle_words, percent))
     if not more.isEmpty():

@@ -10,8 +10,9 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from apuracao.llm import jaccard_join, line_dedup, mixing, token_files
+from apuracao.llm import benchmark_leaks, jaccard_join, labelled, line_dedup, mixing, quality, token_files
 from apuracao.session import ensure_checkpoint_dir
 
 
@@ -47,3 +48,17 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The order in which training passes through all documents, no source more than twice as often as another."""
     mixed = mixing.mix_sources(_table(spark, folder, "documents"), repetition_limit=2.0)
     return mixed.select("doc_id", "source", "copy", "n_tokens", "position")
+
+
+def benchmark_leaks_found(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that quote or paraphrase an item of the benchmark, with the item."""
+    return benchmark_leaks.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from three quarters of the labelled ones."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = labelled.doc_remainder(4) == 2
+    model = quality.fit_quality(documents, labels.where(~held_out))
+    return quality.score_quality(documents.select("doc_id", held_out.alias("held_out"), "text"), model) \
+        .select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
