@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apuracao.llm import benchmark_leaks, jaccard_join, labelled, line_dedup, mixing, quality, token_files
+from apuracao.llm import benchmark_leaks, jaccard_join, labelled, line_dedup, mixing, quality, token_files, toxicity
 from apuracao.session import ensure_checkpoint_dir
 
 
@@ -62,3 +62,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.fit_quality(documents, labels.where(~held_out))
     return quality.score_quality(documents.select("doc_id", held_out.alias("held_out"), "text"), model) \
         .select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones."""
+    documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    held_out = labelled.doc_remainder(5) == 0
+    model = toxicity.fit_toxicity(documents, labels.where(~held_out))
+    return toxicity.score_toxicity(documents.select("doc_id", held_out.alias("held_out"), "text"), model) \
+        .select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
