@@ -248,3 +248,22 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     return rows.join(found, "class", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(),
                                        F.coalesce("component_id", "doc_id")).alias("component_id"))
+
+
+def one_of_each_group(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """``documents`` with only the first document of each group of near duplicates.
+
+    A ``doc_id`` stays if one of its rows leads its group; of equal rows that
+    share it, one stays.  Texts without words and rows without a ``doc_id``
+    all stay.
+    """
+    groups = reused(near_duplicates(documents, shingle_words, percent).where("doc_id is not null")
+                    .groupBy(F.col("doc_id").alias("_id"))
+                    .agg(F.bool_or(F.col("component_id") == F.col("doc_id")).alias("leads"), F.count(F.lit(1)).alias("rows")))
+    ids = F.col("doc_id") == F.col("_id")
+    left = documents.join(sized_broadcast(reused(groups.where("not leads"))), ids, "left_anti")
+    repeated = reused(groups.where("leads and rows > 1"))
+    if repeated.isEmpty():
+        return left
+    again = left.join(sized_broadcast(repeated), ids, "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(sized_broadcast(repeated), ids, "left_anti").union(again)
