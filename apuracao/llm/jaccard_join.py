@@ -47,7 +47,7 @@ class Band(NamedTuple):
     most: int
     parts: int
     subsets: np.ndarray  # one row of part numbers per signature
-    spare: int  # parts beyond those that the bound needs
+    single: bool  # whether each subset is one part
 
 
 @cache
@@ -63,14 +63,13 @@ def band_of(low: int, most: int, percent: int) -> Band:
     if differences <= 5:
         parts = differences + 2
         subsets = list(combinations(range(parts), 2))
-        return Band(least, most, parts, np.array(subsets), 0)
+        return Band(least, most, parts, np.array(subsets), False)
     if differences <= 15:
         groups = ceil((differences + 1) / 2)
         subsets = [(3 * g + a, 3 * g + b) for g in range(groups) for a, b in ((0, 1), (0, 2), (1, 2))]
-        return Band(least, most, 3 * groups, np.array(subsets), 0)
-    spare = 2 + differences // 25
-    parts = differences + 1 + spare
-    return Band(least, most, parts, np.arange(parts)[:, None], spare)
+        return Band(least, most, 3 * groups, np.array(subsets), False)
+    parts = differences + 3 + differences // 25  # some more than needed, as a few will be empty
+    return Band(least, most, parts, np.arange(parts)[:, None], True)
 
 
 def signatures(features: np.ndarray, percent: int) -> np.ndarray:
@@ -87,9 +86,10 @@ def signatures(features: np.ndarray, percent: int) -> np.ndarray:
             keys = np.arange(len(band.subsets), dtype=np.uint64) + np.uint64(low << 32)
             signed = mix(parts[band.subsets].sum(axis=1, dtype=np.uint64) + mix(keys))
             empty = cuts[1:] == cuts[:-1]
-            # Similar sets agree on more parts than are spare: with at most that
-            # many empty parts, they also agree on one that isn't.
-            found.append(signed[~empty] if band.spare and empty.sum() <= band.spare else signed)
+            # Each difference spoils one part at most.  If more parts hold features
+            # than there can be differences, a similar set agrees on one of those.
+            differences = (size + min(most, size * 100 // percent)) * (100 - percent) // (100 + percent)
+            found.append(signed[~empty] if band.single and (~empty).sum() > differences else signed)
         low = most + 1
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
@@ -163,38 +163,45 @@ def _shared(batches):
              pa.array(np.concatenate((each[other], hubs[own])))], names=["signature", "class", "hub"])
 
 
-def _features(size: int):
+def _similar(size: int, percent: int):
     def run(batches):
-        for _, sets in _sets(batches, size):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.array([_set_class(s) for s in sets], np.uint64).view(np.int64)),
-                 pa.array([s.tobytes() for s in sets], pa.binary())], names=["class", "features"])
+        for batch in batches:
+            for rows in slices(batch, "x"):
+                keep = []
+                sets = (shingle_sets(hash_words(rows.column(c)), size) for c in ("x", "y"))
+                for a, b, x, y in zip(rows.column("a").to_pylist(), rows.column("b").to_pylist(), *sets, strict=True):
+                    both = len(np.intersect1d(x, y, assume_unique=True))
+                    keep.append(100 * both >= percent * (len(x) + len(y) - both)
+                                and [_set_class(x).view(np.int64), _set_class(y).view(np.int64)] == [a, b])
+                yield rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
-def _similar(percent: int):
-    def run(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                small, large = sorted((x, y), key=len)
-                at = np.searchsorted(large, small)
-                both = int((large[np.minimum(at, len(large) - 1)] == small).sum())
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return run
+def _linked(pairs: DataFrame, documents: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the class pairs ``(a, b)`` whose sets are similar enough.
+
+    Sketches rule most of the others out; the texts of the rest are compared.
+    """
+    close = reused(pairs.join(sketches.alias("p"), F.expr("a = p.class")).join(sketches.alias("q"), F.expr("b = q.class"))
+                   .where(_may_be_similar(percent)).selectExpr("a", "b", "p.leader as a_id", "q.leader as b_id"))
+    needed = reused(close.select(F.explode(F.array("a_id", "b_id")).alias("doc_id")).distinct())
+    texts = reused(documents.join(sized_broadcast(needed), "doc_id", "left_semi"))
+    return reused(close.join(texts.select(F.col("doc_id").alias("a_id"), F.col("text").alias("x")), "a_id")
+                  .join(texts.select(F.col("doc_id").alias("b_id"), F.col("text").alias("y")), "b_id")
+                  .select("a", "b", "x", "y").mapInArrow(_similar(size, percent), "a long, b long"))
+
+
+def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members of those signatures whose classes are still in several components."""
+    found = members.select("signature", "class").join(components.withColumnRenamed("node", "class"), "class", "left") \
+        .select("signature", "class", F.coalesce("component", "class").alias("component"))
+    mixed = found.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
+        .where("low <> high").select("signature")
+    return reused(found.join(mixed, "signature"))
 
 
-def _linked(pairs: DataFrame, documents: DataFrame, classes: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the class pairs ``(a, b)`` whose sets are similar enough, checked on the sets themselves."""
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct() \
-        .join(classes, "class").select(F.col("leader").alias("doc_id"))
-    sets = reused(documents.join(sized_broadcast(reused(needed)), "doc_id", "left_semi")
-                  .mapInArrow(_features(size), "class long, features binary").dropDuplicates(["class"]))
-    return pairs.join(sets.select(F.col("class").alias("a"), F.col("features").alias("x")), "a") \
-        .join(sets.select(F.col("class").alias("b"), F.col("features").alias("y")), "b") \
-        .select("a", "b", "x", "y").mapInArrow(_similar(percent), "a long, b long")
+def _pairs(rows: DataFrame, left: str, right: str) -> DataFrame:
+    return rows.select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -215,32 +222,33 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
                                        f"doc_id long, n_shingles long, class long, {parity}"))
     sketches = reused(rows.where("n_shingles > 0 and doc_id is not null").groupBy("class").agg(
         F.min("doc_id").alias("leader"), *[F.max(c).alias(c) for c in ("n_shingles", *PARITY)]))
-    classes = sketches.select("class", "leader")
     named = documents.where("doc_id is not null")
     shared = reused(named.mapInArrow(_signed(shingle_words, percent), "signature long, class long")
                     .repartition("signature").sortWithinPartitions("signature")
-                    .mapInArrow(_shared, "signature long, class long, hub long"))
-    pairs = shared.where("class <> hub").select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))
-    tried = reused(pairs.distinct())
-    close = tried.join(sketches.alias("p"), F.expr("a = p.class")).join(sketches.alias("q"), F.expr("b = q.class")) \
-        .where(_may_be_similar(percent)).select("a", "b")
-    links = reused(_linked(reused(close), named, classes, shingle_words, percent))
+                    .mapInArrow(_shared, "signature long, class long, hub long").distinct())
+    tried = reused(_pairs(shared.where("class <> hub"), "class", "hub"))
+    links = _linked(tried, named, sketches, shingle_words, percent)
     components = connected_components(links)
 
-    # Signatures whose classes are still apart: compare these with each other.
-    apart = shared.select("signature", "class").distinct() \
-        .join(components.withColumnRenamed("node", "class"), "class", "left") \
-        .select("signature", "class", F.coalesce("component", "class").alias("component"))
-    open_ones = apart.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low <> high").select("signature")
-    apart = reused(apart.join(open_ones, "signature").join(sketches.drop("leader"), "class"))
+    # Where classes are still apart, try the one with the most signatures in common with others.
+    apart = _apart(shared, components)
+    spread = apart.join(apart.groupBy("class").agg(F.count(F.lit(1)).alias("uses")), "class")
+    hubs = spread.groupBy("signature").agg(F.max(F.struct("uses", "class", "component")).alias("hub"))
+    again = reused(_pairs(apart.join(hubs, "signature").where("component <> hub.component"), "class", "hub.class")
+                   .join(tried, ["a", "b"], "left_anti"))
+    links = links.union(_linked(again, named, sketches, shingle_words, percent))
+    components = connected_components(links)
+
+    # What is left is compared pair by pair.
+    apart = _apart(apart, components).join(sketches, "class")
     rest = apart.alias("p").join(apart.alias("q"), F.expr(
-        f"p.signature = q.signature and p.class < q.class and p.component <> q.component and {_may_be_similar(percent)}")) \
-        .selectExpr("p.class as a", "q.class as b").distinct().join(tried, ["a", "b"], "left_anti")
-    more = reused(_linked(reused(rest), named, classes, shingle_words, percent))
+        f"p.signature = q.signature and p.class < q.class and p.component <> q.component and {_may_be_similar(percent)}"))
+    rest = reused(_pairs(rest, "p.class", "q.class").join(tried.union(again), ["a", "b"], "left_anti"))
+    more = _linked(rest, named, sketches, shingle_words, percent)
     if not more.isEmpty():
         components = connected_components(links.union(more))
 
+    classes = sketches.select("class", "leader")
     grouped = components.withColumnRenamed("node", "class").join(classes, "class")
     lowest = grouped.groupBy("component").agg(F.min("leader").alias("component_id"))
     found = classes.join(grouped.join(lowest, "component").select("class", "component_id"), "class", "left") \
