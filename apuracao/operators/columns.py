@@ -1,4 +1,4 @@
-"""Column-level operators for tables whose headers vary: aliases, defaults and pivots.
+"""Column-level operators for tables whose columns vary: defaults and pivots.
 
 Names are resolved against ``df.columns`` in Python (exactly, case included),
 so the choice is made once per table layout and the plan itself stays a
@@ -7,39 +7,10 @@ plain projection.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def pick(df: DataFrame, *names: str) -> str:
-    """The first of ``names`` that is a column of ``df``; ``KeyError`` when none is."""
-    for name in names:
-        if name in df.columns:
-            return name
-    raise KeyError(f"none of the columns {names} is present")
-
-
-def normalize_columns(df: DataFrame, rules: Iterable[Sequence[str]]) -> DataFrame:
-    """Renames, per rule ``(*aliases, standard)``, the first alias present to ``standard``.
-
-    A rule is skipped when ``standard`` already exists or no alias is present.
-    """
-    renames: dict[str, str] = {}
-    present = set(df.columns)
-    for rule in rules:
-        *aliases, standard = rule
-        if standard in present:
-            continue
-        for alias in aliases:
-            if alias in present and alias not in renames:
-                renames[alias] = standard
-                present.add(standard)
-                break
-    return df.withColumnsRenamed(renames) if renames else df
-
-
 def add_missing_columns(df: DataFrame, defaults: dict) -> DataFrame:
     """Adds each absent column of ``defaults`` as its constant value."""
     missing = {c: F.lit(v) for c, v in defaults.items() if c not in df.columns}

@@ -8,6 +8,8 @@ descriptive analysis could not read.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,15 +18,21 @@ from apuracao.plans import inferential, reports
 from apuracao.sources import delivered
 from apuracao.sources.tables import STATES
 
+log = logging.getLogger(__name__)
+
 
 def vote_files_ingest(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Typed rows of every kept delivered file; with ``out_path`` also written as Parquet by state."""
-    rows, _ = delivered.ingest(spark, root)
+    """Typed rows of every kept delivered file; with ``out_path`` also written as Parquet by state.
+
+    The files dropped whole are logged and listed in ``<out_path>-dropped``.
+    """
+    rows, dropped = delivered.ingest(spark, root)
+    for row in dropped.orderBy("source_file").toLocalIterator():
+        log.warning("%s dropped: a number in it does not parse", row["source_file"])
     if out_path:
         delivered.write_typed(rows, out_path)
-        return spark.read.parquet(out_path).select(
-            "source_file", "line_no", "NR_TURNO", "CD_CARGO", "SG_UF", "CD_MUNICIPIO",
-            "NM_MUNICIPIO", "NR_ZONA", "NR_SECAO", "NR_VOTAVEL", "QT_VOTOS")
+        dropped.write.mode("overwrite").parquet(out_path.rstrip("/") + "-dropped")
+        return spark.read.schema(rows.schema).parquet(out_path).select(rows.columns)
     return rows
 
 
@@ -40,8 +48,8 @@ def vote_file_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _status(spark: SparkSession, root: str, rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    present = [p.rstrip("/").split("/")[-2:] for p in delivered.delivered_paths(spark, root, STATES)]
-    grid_rows = [(b, uf, [b, delivered.file_name(uf)] in present)
+    present = {tuple(p.rstrip("/").split("/")[-2:]) for p in delivered.delivered_paths(spark, root, STATES)}
+    grid_rows = [(b, uf, (b, delivered.file_name(uf)) in present)
                  for b in delivered.batches(spark, root) for uf in STATES]
     grid = spark.createDataFrame(grid_rows, "lote string, SG_UF string, _found boolean") \
         .withColumn("source_file", F.concat_ws("/", "lote", F.concat(

@@ -1,8 +1,8 @@
 """Generic reading of ``;``-separated, Latin-1 delimited files with a header.
 
 Every column is read as text under its header name and then cast by name, so
-a file whose columns come in another order is never read by position.  Bad
-integers are found with ``try_cast`` rather than by failing the scan.
+a file whose columns come in another order is never read by position.  A value
+that doesn't fit its column's type fails the read.
 """
 
 from __future__ import annotations
@@ -10,35 +10,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apuracao.operators.columns import normalize_columns
+from apuracao.sources.delivered import HEADER_NAMES
 
 
 def scan_csv(spark: SparkSession, paths: list[str] | str, sep: str = ";",
              encoding: str = "ISO-8859-1", columns: list[str] | None = None,
-             types: dict[str, str] | None = None,
-             aliases: list[tuple[str, ...]] | None = None) -> DataFrame:
+             types: dict[str, str] | None = None) -> DataFrame:
     """Reads delimited files with a header, all as text, then selects and casts by name.
 
     Files passed together must share one header layout (read layouts apart,
-    then ``unionByName``).  ``aliases`` renames header spellings first;
+    then ``unionByName``).  Known header spellings become the standard names;
     ``columns`` keeps those columns (a missing one raises ``KeyError``);
-    ``types`` casts by name with ``try_cast`` (a value that does not parse
-    becomes NULL).  ``source_file`` carries each row's file path.
+    ``types`` casts by name, and a value that does not parse stops the job with
+    an error naming it.  ``source_file`` carries each row's file path.
     """
     df = (spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
           .option("quote", '"').option("escape", '"').option("inferSchema", False)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .option("enforceSchema", False).csv(paths))
     df = df.withColumn("source_file", F.col("_metadata.file_path"))
-    if aliases:
-        df = normalize_columns(df, aliases)
+    known = {c: HEADER_NAMES[c] for c in df.columns if HEADER_NAMES.get(c, c) not in df.columns}
+    df = df.withColumnsRenamed(known)
     if columns is not None:
         missing = [c for c in columns if c not in df.columns]
         if missing:
             raise KeyError(f"columns missing from the files: {missing}")
         df = df.select(*columns, "source_file")
     for name, kind in (types or {}).items():
-        df = df.withColumn(name, F.expr(f"try_cast(`{name}` AS {kind})"))
+        value = F.expr(f"try_cast(`{name}` AS {kind})")
+        wrong = F.raise_error(F.concat(F.lit(f"{name} is not of type {kind}: "), F.col(name)))
+        df = df.withColumn(name, F.when(value.isNull() & F.col(name).isNotNull(), wrong).otherwise(value))
     return df
 
 

@@ -5,19 +5,20 @@ differ between files (standard names, names without underscores, an added
 ``CD_CARGO_PERGUNTA``, another column order), so columns are resolved by
 header name per file, never by position.
 
-Reading plan: three scans of the text, whatever the number of files.
+Reading plan: one scan of the text, whatever the number of files.
 
 1. every file is read as lines (Latin-1 decoded by the CSV reader with no
-   separator or quote, so each line is one string).  One aggregate gives a
-   table with one row per file split: its line count, first row id and first
-   line.  That table is checkpointed; it numbers every line (a task holds
-   whole contiguous runs of a split, so no task ever holds a whole file) and
-   the first line of each file's first split is the file's header;
+   separator or quote, so each line is one string) and written to Parquet with
+   its file, split and order.  Spark chooses splits anew whenever it reads the
+   text, by the cores it has at that time, so everything else comes from this
+   one copy.  An aggregate gives one row per file split: its line count, first
+   row id and first line.  It numbers every line, and the first line of each
+   file's first split is the file's header;
 2. the headers become one row per file with the position of every standard
    column (broadcast after a size check); each data line picks its fields by
    those positions, and files where a required integer field does not parse
    are listed (a second scan, whose small result is checkpointed);
-3. the kept files' rows are read a last time, typed, into the result.
+3. the kept files' rows are read a last time from the copy, typed, into the result.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apuracao.operators.lookup import sized_broadcast
-from apuracao.sources.sinks import list_dirs, path_exists
+from apuracao.sources.sinks import list_dirs, new_output_dir, path_exists
 from apuracao.sources.tables import STATES
 
 FILE_PREFIX = "votacao_secao_2022_"
@@ -71,10 +72,10 @@ def read_delivery(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, Dat
 
     Returns ``(lines, heads)``: ``lines`` is ``(source_file, line_no, line)``
     for every line, ``heads`` is ``(source_file, line)`` for line 1 of every
-    file.  ``source_file`` is ``<batch>/<file name>``.  The per-split table
-    (one row per file split: its line count, first row id and first line) is
-    computed in one scan and checkpointed; it yields both the line-number
-    offsets and the headers, so the text is not scanned again for them.
+    file.  ``source_file`` is ``<batch>/<file name>``.  The text is read
+    once, into a Parquet copy in the checkpoint folder; line numbers and headers
+    come from that copy, so they agree with the lines whatever happens to the
+    cluster in between.
     """
     if not paths:
         empty_lines = spark.createDataFrame([], "source_file string, line_no bigint, line string")
@@ -89,6 +90,9 @@ def read_delivery(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, Dat
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_seq"))
+    copy = new_output_dir(spark, "delivered-lines")
+    rows.write.parquet(copy)
+    rows = spark.read.parquet(copy)
     # Lines of one file split are contiguous within one task, in order.
     splits = rows.groupBy("_path", "_split").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"),
@@ -117,14 +121,12 @@ def split_fields(line: Column) -> Column:
     return F.split(inner, '";"', -1)
 
 
+# Every accepted spelling of a header: the standard name, with or without underscores.
+HEADER_NAMES = {spelling: c for c in STANDARD_COLUMNS for spelling in (c, c.replace("_", ""))}
+
+
 def _canonical_names() -> Column:
-    """Map from every accepted header spelling to the standard name."""
-    pairs = []
-    for c in STANDARD_COLUMNS:
-        pairs += [F.lit(c), F.lit(c)]
-        if "_" in c:
-            pairs += [F.lit(c.replace("_", "")), F.lit(c)]
-    return F.create_map(*pairs)
+    return F.create_map(*[F.lit(text) for pair in HEADER_NAMES.items() for text in pair])
 
 
 def header_positions(heads: DataFrame) -> DataFrame:

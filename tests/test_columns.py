@@ -6,20 +6,13 @@ import os
 
 import pytest
 
-from apuracao.operators.columns import (add_missing_columns, distinct_values, normalize_columns,
-                                        pick, pivot_mean, pivot_sum)
+from apuracao.operators.columns import add_missing_columns, distinct_values, pivot_mean, pivot_sum
 from apuracao.sources.csv_files import scan_csv, scan_csv_glob
 
 
-def test_pick_and_normalize(spark):
-    df = spark.createDataFrame([(1, 2, 3)], "NRTURNO int, NR_VOTAVEL int, QTVOTOS int")
-    assert pick(df, "NR_TURNO", "NRTURNO") == "NRTURNO"
-    with pytest.raises(KeyError):
-        pick(df, "SG_UF", "SGUF")
-    out = normalize_columns(df, [("NRTURNO", "NR_TURNO"), ("NRVOTAVEL", "NR_VOTAVEL"),
-                                 ("QTVOTOS", "QT_VOTOS")])
-    assert out.columns == ["NR_TURNO", "NR_VOTAVEL", "QT_VOTOS"]
-    assert add_missing_columns(out, {"votos_lula": 0}).first()["votos_lula"] == 0
+def test_missing_columns_get_their_default(spark):
+    df = spark.createDataFrame([(1,)], "NR_TURNO int")
+    assert add_missing_columns(df, {"votos_lula": 0}).first()["votos_lula"] == 0
 
 
 def test_pivots_and_distinct(spark):
@@ -42,11 +35,13 @@ def test_scan_csv_by_name(spark, scratch_dir):
     with open(os.path.join(folder, "votacao_secao_2022_BR.csv"), "w", encoding="latin-1") as f:
         f.write('"QT_VOTOS";"SG_UF";"NM_MUNICIPIO"\n"1";"SP";"Gama"\n')
     df = scan_csv_glob(spark, folder, "votacao_secao_2022_*.csv", exclude_suffix="BR.csv",
-                       aliases=[("QTVOTOS", "QT_VOTOS"), ("SGUF", "SG_UF"),
-                                ("NMMUNICIPIO", "NM_MUNICIPIO")],
-                       columns=["SG_UF", "NM_MUNICIPIO", "QT_VOTOS"], types={"QT_VOTOS": "int"})
+                       columns=["SG_UF", "NM_MUNICIPIO", "QT_VOTOS"])
     rows = sorted((r["NM_MUNICIPIO"], r["QT_VOTOS"]) for r in df.collect())
-    assert rows == [("Beta", None), ("Água", 5)]
+    assert rows == [("Beta", "x"), ("Água", "5")]
+    typed = {"types": {"QT_VOTOS": "int"}}
+    assert scan_csv(spark, os.path.join(folder, "votacao_secao_2022_BR.csv"), **typed).first()["QT_VOTOS"] == 1
+    with pytest.raises(Exception, match="QT_VOTOS is not of type int: x"):
+        scan_csv(spark, os.path.join(folder, "votacao_secao_2022_AC.csv"), **typed).collect()
     with pytest.raises(KeyError):
         scan_csv(spark, os.path.join(folder, "votacao_secao_2022_AC.csv"), columns=["NR_TURNO"])
 

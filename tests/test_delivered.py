@@ -84,6 +84,26 @@ def test_line_numbers_survive_many_splits(spark, scratch_dir):
     assert got[2].split(";")[5] == '"0"' and got[20001].split(";")[5] == '"19999"'
 
 
+def test_no_line_is_lost_when_the_number_of_cores_changes(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "grown")
+    write(root, "b1", "SP", STD, [[1, "SP", 9000, "Delta", 1, i, 6, 1000 + i, i] for i in range(50000)])
+    spark.conf.set("spark.sql.files.minPartitionNum", "4")
+    try:
+        rows = files.vote_files_ingest(spark, root)
+        spark.conf.set("spark.sql.files.minPartitionNum", "7")
+        got = sorted((r["line_no"], r["QT_VOTOS"]) for r in rows.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert got == [(i + 2, i) for i in range(50000)]
+
+
+def test_typed_rows_are_written_by_state_with_a_list_of_dropped_files(spark, delivery, scratch_dir):
+    out = os.path.join(scratch_dir, "typed")
+    rows = files.vote_files_ingest(spark, delivery, out)
+    assert rows.count() == 5 and os.path.isdir(os.path.join(out, "SG_UF=AL"))
+    assert [r[0] for r in spark.read.parquet(out + "-dropped").collect()] == ["b1/votacao_secao_2022_AM.csv"]
+
+
 def test_strict_reading_fails_without_writing(spark, delivery, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     cands = spark.createDataFrame([], "sq_candidato bigint, nr_turno tinyint, sg_uf string, "
