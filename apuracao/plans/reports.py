@@ -5,10 +5,10 @@
 * :func:`inferential_report` writes the comparison table, the group summary
   and the test results (with byte-order marks) and returns the table.
 * :func:`stage_deputy_votes` writes first-round federal deputy totals one
-  state at a time into a run folder; a run restarted with the same folder
+  state at a time into a run folder; a run restarted with the same run id
   skips the states already committed and rewrites any half-written one, so no
-  state is lost or counted twice.  A new run uses a new folder, so nothing an
-  earlier run left is read.
+  state is lost or counted twice.  A fresh run has its own folder, so nothing
+  an earlier run left is read.
 
 Shared intermediate tables are checkpointed to the session's checkpoint
 folder, which cuts their lineage and lets several outputs reuse them.
@@ -17,6 +17,7 @@ folder, which cuts their lineage and lets several outputs reuse them.
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from apuracao.operators.reuse import reused
 from apuracao.plans import descriptive, inferential
 from apuracao.plans.selection import (FINALIST_A, FINALIST_B, MUNICIPALITY, municipality_cols,
                                       presidential_rows)
-from apuracao.sources.sinks import committed, write_csv
+from apuracao.sources.sinks import committed, list_dirs, write_csv
 from apuracao.sources.tables import STATES
 
 log = logging.getLogger(__name__)
@@ -134,43 +135,46 @@ def inferential_report(votes_df: DataFrame, cands: DataFrame, out_dir: str,
     return table
 
 
-def stage_deputy_votes(votes_df: DataFrame, staging_dir: str,
+def stage_deputy_votes(votes_df: DataFrame, staging_dir: str, run_id: str | None = None,
                        states: list[str] | None = None) -> DataFrame:
-    """Writes each state's federal deputy totals under ``staging_dir/SG_UF=<uf>``.
+    """Writes each state's federal deputy totals under ``staging_dir/<run_id>/SG_UF=<uf>``.
 
     The vote rows are scanned and aggregated once, into ``_totals`` inside
-    the staging folder (partitioned by state); the states are then written one
-    at a time from that much smaller table, each read pruned to its own
-    partition.  A committed piece (``_SUCCESS`` present) is skipped, so a
-    restarted run resumes where it stopped.  Returns the staging area read
-    back as one table.
+    the run's folder (partitioned by state); the states found there are then
+    written one at a time from that much smaller table, each read pruned to its
+    own partition.  Called again with the ``run_id`` of a stopped run, it skips
+    the committed pieces (``_SUCCESS`` present) and writes the others.  Without
+    a ``run_id`` a fresh run starts, which reads nothing that earlier ones left.
+    ``states`` limits a call to some states.  Returns the staging area read back
+    as one table.
     """
     spark = votes_df.sparkSession
-    root = staging_dir.rstrip("/")
-    wanted = states or STATES
+    root = f"{staging_dir.rstrip('/')}/{run_id or uuid.uuid4().hex}"
     totals_path = f"{root}/_totals"
     if not committed(spark, totals_path):
-        # Always every state, so a later run asking for more states finds them.
-        rows = inferential.deputy_votes_by_number(votes_df, STATES)
-        rows.write.mode("overwrite").partitionBy("SG_UF").parquet(totals_path)
+        rows = inferential.deputy_votes_by_number(votes_df)
+        rows.repartition("SG_UF", F.pmod(F.hash("CD_MUNICIPIO"), F.lit(8))) \
+            .write.mode("overwrite").partitionBy("SG_UF").parquet(totals_path)
     totals = spark.read.schema(STAGING_SCHEMA + ", SG_UF string").parquet(totals_path)
-    for uf in wanted:
+    counts = dict(map(tuple, totals.groupBy("SG_UF").count().collect()))
+    for uf in sorted(counts.keys() & set(states or counts)):
         path = f"{root}/SG_UF={uf}"
-        if committed(spark, path):
-            log.info("state %s already staged", uf)
-            continue
-        totals.where(F.col("SG_UF") == uf).drop("SG_UF").write.mode("overwrite").parquet(path)
-        log.info("state %s staged", uf)
-    return read_staging(spark, root, wanted)
+        if not committed(spark, path):
+            totals.where(F.col("SG_UF") == uf).drop("SG_UF").write.mode("overwrite").parquet(path)
+        log.info("state %s: ok (%s rows)", uf, counts[uf])
+    for uf in sorted(set(states or STATES) - counts.keys()):
+        log.info("state %s: no data", uf)
+    return read_staging(spark, root)
 
 
 STAGING_SCHEMA = "CD_MUNICIPIO bigint, NM_MUNICIPIO string, NR_VOTAVEL int, QT_VOTOS bigint"
 
 
-def read_staging(spark: SparkSession, staging_dir: str, states: list[str] | None = None) -> DataFrame:
-    """The committed state folders of a staging area as one table with ``SG_UF``."""
-    root = staging_dir.rstrip("/")
-    paths = [f"{root}/SG_UF={uf}" for uf in states or STATES if committed(spark, f"{root}/SG_UF={uf}")]
+def read_staging(spark: SparkSession, run_dir: str) -> DataFrame:
+    """The committed state folders of one staging run as one table with ``SG_UF``."""
+    root = run_dir.rstrip("/")
+    paths = [f"{root}/{name}" for name in list_dirs(spark, root)
+             if name.startswith("SG_UF=") and committed(spark, f"{root}/{name}")]
     if not paths:
         return spark.createDataFrame([], "SG_UF string, " + STAGING_SCHEMA)
     df = spark.read.schema(STAGING_SCHEMA + ", SG_UF string").option("basePath", root).parquet(*paths)

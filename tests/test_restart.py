@@ -40,7 +40,18 @@ def test_stream_resumes_from_checkpoint(spark, sf0001, scratch_dir):
 def test_staging_restart_skips_committed_states(spark, sf0001, scratch_dir):
     votes = section_votes(spark, sf0001)
     staging = os.path.join(scratch_dir, "staging")
-    reports.stage_deputy_votes(votes, staging, states=["AC", "SP"])
-    full = reports.stage_deputy_votes(votes, staging)
-    assert os.path.exists(os.path.join(staging, "SG_UF=SP", "_SUCCESS"))
+    reports.stage_deputy_votes(votes, staging, "monday", states=["AC", "SP"])
+    done = os.path.getmtime(os.path.join(staging, "monday", "SG_UF=SP", "_SUCCESS"))
+    full = reports.stage_deputy_votes(votes, staging, "monday")
+    assert os.path.getmtime(os.path.join(staging, "monday", "SG_UF=SP", "_SUCCESS")) == done
     assert rows_of(full) == rows_of(inferential.deputy_votes_by_number(votes))
+
+
+def test_fresh_staging_reads_the_votes_anew_and_keeps_every_state(spark, sf0001, scratch_dir):
+    votes = section_votes(spark, sf0001)
+    reports.stage_deputy_votes(votes, scratch_dir)
+    abroad = F.when(F.col("sg_uf") == "AC", "ZZ").otherwise(F.col("sg_uf"))
+    changed = votes.withColumns({"qt_votos": F.col("qt_votos") + 1, "sg_uf": abroad})
+    again = reports.stage_deputy_votes(changed, scratch_dir)
+    assert again.where("SG_UF = 'ZZ'").count() > 0
+    assert rows_of(again) == rows_of(inferential.deputy_votes_by_number(changed))
