@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apuracao.plans import breakdowns, descriptive, inferential, quality
+from apuracao.operators.reuse import reused
+from apuracao.plans import breakdowns, descriptive, inferential, quality, reports
+from apuracao.sources.sinks import new_output_dir, write_csv
 from apuracao.sources.tables import candidates, candidates_in_order, section_votes
 
 
@@ -46,11 +48,17 @@ def municipality_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def municipality_rankings(spark: SparkSession, folder: str) -> DataFrame:
-    return descriptive.municipality_rankings(municipality_table(spark, folder))
+    """Ranked municipalities, also written as one file per group."""
+    rankings = reused(descriptive.municipality_rankings(municipality_table(spark, folder)))
+    reports.write_rankings(rankings, new_output_dir(spark, "rankings"))
+    return rankings
 
 
 def descriptive_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return descriptive.descriptive_stats(municipality_table(spark, folder))
+    """Statistics per presidential group, also written as a file."""
+    stats = reused(descriptive.descriptive_stats(municipality_table(spark, folder)))
+    write_csv(stats, f"{new_output_dir(spark, 'statistics')}/{reports.STATS_FILE}")
+    return stats
 
 
 def descriptive_stats_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,11 +80,24 @@ def comparison_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def comparison_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return inferential.comparison_summary(comparison_table(spark, folder))
+    """Summary per runoff group, also written as a file."""
+    summary = reused(inferential.comparison_summary(comparison_table(spark, folder)))
+    write_csv(summary, f"{new_output_dir(spark, 'summary')}/{reports.SUMMARY_FILE}", bom=True,
+              headers=reports.SUMMARY_HEADERS)
+    return summary
 
 
 def comparison_tests(spark: SparkSession, folder: str) -> DataFrame:
-    return inferential.comparison_tests(comparison_table(spark, folder))
+    """Tests between the runoff groups, also written as a file."""
+    tests = reused(inferential.comparison_tests(comparison_table(spark, folder)))
+    write_csv(tests, f"{new_output_dir(spark, 'tests')}/{reports.TESTS_FILE}", bom=True,
+              headers=reports.TESTS_HEADERS)
+    return tests
+
+
+def zone_comparison_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """The same tests over electoral zones, each with its own runoff group."""
+    return inferential.comparison_tests(women_share_by_zone(spark, folder))
 
 
 def comparison_tests_by_state(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +116,10 @@ def group_mean_difference(spark: SparkSession, folder: str) -> DataFrame:
 # ---- checks of the delivered rows and the registry
 
 def section_votes_validation(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.section_votes_validation(section_votes(spark, folder))
+    """Failed checks per file; the rows that fail one are also written to a quarantine table."""
+    votes = section_votes(spark, folder)
+    quality.write_quarantine(votes, new_output_dir(spark, "quarantine"))
+    return quality.section_votes_validation(votes)
 
 
 def vote_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -203,23 +227,17 @@ def approx_women_share_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 # ---- whole jobs writing their files (into a fresh folder of the checkpoint area)
 
 def descriptive_report(spark: SparkSession, folder: str) -> DataFrame:
-    from apuracao.plans import reports
-    from apuracao.sources.sinks import new_output_dir
     return reports.descriptive_report(*_votes_and_registry(spark, folder),
                                       new_output_dir(spark, "descriptive"))
 
 
 def inferential_report(spark: SparkSession, folder: str) -> DataFrame:
-    from apuracao.plans import reports
-    from apuracao.sources.sinks import new_output_dir
     out = new_output_dir(spark, "inferential")
     return reports.inferential_report(section_votes(spark, folder), candidates(spark, folder),
                                       out, staging_dir=f"{out}/staging")
 
 
 def deputy_votes_staging(spark: SparkSession, folder: str) -> DataFrame:
-    from apuracao.plans import reports
-    from apuracao.sources.sinks import new_output_dir
     return reports.stage_deputy_votes(section_votes(spark, folder),
                                       new_output_dir(spark, "staging"))
 
