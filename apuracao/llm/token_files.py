@@ -16,6 +16,7 @@ new names, and only files named in the returned list count.
 from __future__ import annotations
 
 import json
+import os
 import posixpath
 import uuid
 import zlib
@@ -36,7 +37,9 @@ FILES = "part int, ids_file string, docs_file string, width int, n_docs long, n_
 # Stands for a null doc_id in a .docs file.
 NO_ID = np.iinfo(np.int64).min
 # Distinct words whose ids a Python worker keeps: some 170 bytes each.
-_KNOWN_WORDS = 1_000_000
+_KNOWN_WORDS = 500_000
+# First bytes of combining marks, which may only compose with one case of a letter.
+_MARKS = (b"\xcc", b"\xcd")
 
 
 class Encoder:
@@ -47,11 +50,20 @@ class Encoder:
     """
 
     def __init__(self, spec: str, end_id: int, whole_texts: bool):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process for each core
         self.tokenizer = Tokenizer.from_str(spec)
         self.width = 2 if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         self.end = np.array([end_id], f"<u{self.width}").tobytes()
         self.whole_texts = whole_texts
         self.known: dict[bytes, bytes] = {}
+        self.lowers = '"type": "Lowercase"' in spec
+        self.cased = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+
+    def _words(self, text: bytes) -> list[bytes]:
+        """Words of a text, in lower case (ASCII) where the tokenizer makes no difference."""
+        lower = text.lower()
+        same = self.lowers and not any(part in lower for part in (*_MARKS, *self.cased))
+        return (lower if same else text).split()
 
     def _ids(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
@@ -64,9 +76,9 @@ class Encoder:
         texts = [data[a:b] for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
         if self.whole_texts:
             return [ids + self.end for ids in self._ids(texts)]
-        split = [t.split() for t in texts]
+        split = [self._words(t) for t in texts]
         known = self.known
-        new = list(set().union(*split) - known.keys())
+        new = [word for word in set().union(*split) if word not in known]
         fresh = dict(zip(new, self._ids(new), strict=True))
         if len(known) + len(fresh) <= _KNOWN_WORDS:
             known.update(fresh)

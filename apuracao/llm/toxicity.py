@@ -4,7 +4,8 @@ One dictionary is trained on what toxic documents say and ordinary ones don't,
 the other on ordinary text.  A window of text that compresses much better with
 the first is likely toxic.  Abuse is often a single word in a long harmless
 text, so a window is one word with the blanks around it, and a document is
-judged by its most telling window.
+judged by its most telling window.  Words of three letters or fewer save too
+few bytes to be told from chance.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 # Ordinary words that train the second dictionary, and its size in bytes.
 _ORDINARY_WORDS, _ORDINARY_BYTES, _TOXIC_BYTES = 20_000, 1 << 15, 1 << 14
 # Windows whose lengths a Python worker remembers: some 100 bytes each.
-_KNOWN_WINDOWS = 1_000_000
+_KNOWN_WINDOWS = 500_000
 # Range of length differences, in bytes, that are told apart.
 _LEAST, _MOST = -8, 24
 

@@ -77,10 +77,14 @@ def host_reputation(outcomes: DataFrame, suffixes: tuple[str, ...] = ()) -> Data
                    .agg(F.count(F.lit(1)).alias("pages"), F.sum(F.col("bad").cast("long")).alias("bad")))
     suffix, domain = _domain(F.col("host"), suffixes)
     hosts = hosts.withColumns({"suffix": suffix, "domain": domain})
-    sums = [F.sum("pages").alias("pages"), F.sum("bad").alias("bad")]
-    overall = hosts.agg(F.sum("bad") / F.sum("pages")).first()[0] or 0.0
-    parents = _shrunk(hosts.groupBy("suffix").agg(*sums).withColumn("prior", F.lit(overall)), "prior")
-    domains = hosts.groupBy("suffix", "domain").agg(*sums) \
+    # A host counts once for its domain, and a domain once for its suffix, so
+    # that one large host doesn't speak for all its neighbours.
+    once = [F.count(F.lit(1)).alias("pages"), F.sum(F.col("bad") / F.col("pages")).alias("bad")]
+    domains = hosts.groupBy("suffix", "domain").agg(*once)
+    suffixes = domains.groupBy("suffix").agg(*once)
+    overall = suffixes.agg(F.avg(F.col("bad") / F.col("pages"))).first()[0] or 0.0
+    parents = _shrunk(suffixes.withColumn("prior", F.lit(overall)), "prior")
+    domains = domains \
         .join(parents.select("suffix", F.col("share").alias("prior")), "suffix")
     domains = _shrunk(domains, "prior").select("domain", F.col("share").alias("prior"))
     return _shrunk(hosts.join(domains, "domain"), "prior").select("host", "pages", "bad", "share", "spread")

@@ -22,7 +22,7 @@ _BYTE_CODES = np.random.default_rng(20220610).integers(1, 1 << 63, 256, dtype=np
 # Bytes hashed at a time, and bytes of text that one slice of a batch holds
 # unless a single text is longer.
 _WINDOW = 1 << 18
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:
