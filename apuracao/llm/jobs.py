@@ -47,10 +47,12 @@ def new_shared_folder(spark: SparkSession, name: str) -> str:
     return f"{root if '://' in root or root.startswith('file:') else 'file://' + root}/{name}-{uuid.uuid4().hex}"
 
 
-def write_and_read_tokens(spark: SparkSession, documents: DataFrame) -> DataFrame:
+def write_and_read_tokens(spark: SparkSession, documents: DataFrame,
+                          known_words: int = token_files.KNOWN_WORDS) -> DataFrame:
     """Writes ``documents`` as token files in a new shared folder and returns what they hold for each."""
     files = token_files.write_token_files(documents, new_shared_folder(spark, "token-files"),
-                                          os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_OF_TEXT)
+                                          os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_OF_TEXT,
+                                          known_words=known_words)
     return token_files.read_token_files(files)
 
 

@@ -37,7 +37,7 @@ FILES = "part int, ids_file string, docs_file string, width int, n_docs long, n_
 # Stands for a null doc_id in a .docs file.
 NO_ID = np.iinfo(np.int64).min
 # Distinct words whose ids a Python worker keeps: some 170 bytes each.
-_KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 # First bytes of combining marks, which may only compose with one case of a letter.
 _MARKS = (b"\xcc", b"\xcd")
 
@@ -49,12 +49,12 @@ class Encoder:
     separates; ``whole_texts`` encodes each text in one piece instead.
     """
 
-    def __init__(self, spec: str, end_id: int, whole_texts: bool):
+    def __init__(self, spec: str, end_id: int, whole_texts: bool, known_words: int = KNOWN_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a process for each core
         self.tokenizer = Tokenizer.from_str(spec)
         self.width = 2 if max(self.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         self.end = np.array([end_id], f"<u{self.width}").tobytes()
-        self.whole_texts = whole_texts
+        self.whole_texts, self.known_words = whole_texts, known_words
         self.known: dict[bytes, bytes] = {}
         self.lowers = '"type": "Lowercase"' in spec
         self.cased = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -80,7 +80,7 @@ class Encoder:
         known = self.known
         new = [word for word in set().union(*split) if word not in known]
         fresh = dict(zip(new, self._ids(new), strict=True))
-        if len(known) + len(fresh) <= _KNOWN_WORDS:
+        if len(known) + len(fresh) <= self.known_words:
             known.update(fresh)
             look = known.__getitem__
         else:
@@ -90,13 +90,13 @@ class Encoder:
 
 
 @cache
-def _encoder(spec: str, end_id: int, whole_texts: bool) -> Encoder:
-    return Encoder(spec, end_id, whole_texts)
+def _encoder(spec: str, end_id: int, whole_texts: bool, known_words: int) -> Encoder:
+    return Encoder(spec, end_id, whole_texts, known_words)
 
 
-def _writer(folder: str, spec: str, end_id: int, whole_texts: bool):
+def _writer(folder: str, spec: str, end_id: int, whole_texts: bool, known_words: int):
     def run(batches):
-        encoder = _encoder(spec, end_id, whole_texts)
+        encoder = _encoder(spec, end_id, whole_texts, known_words)
         part = TaskContext.get().partitionId()
         name = f"{part:06d}-{uuid.uuid4().hex}"
         store, path = fs.FileSystem.from_uri(folder)
@@ -125,13 +125,16 @@ def _writer(folder: str, spec: str, end_id: int, whole_texts: bool):
 
 
 def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, end_id: int,
-                      whole_texts: bool = False) -> DataFrame:
+                      whole_texts: bool = False, known_words: int = KNOWN_WORDS) -> DataFrame:
     """Writes ``documents`` (``doc_id``, ``text``) to ``folder`` and lists the files in order.
 
     ``folder`` is a URI, such as ``hdfs://...``, ``s3://...`` or ``file:///...``,
     that every executor can write to.  The returned list has one row per file
     pair, with ``base``, the number of tokens in all earlier files.
 
+    ``known_words`` bounds the words that a worker remembers between tasks:
+    fewer take less memory and more time.
+
     Null and empty texts hold the end id alone.  Rows with a null ``doc_id``
     come first.  Rows that share a ``doc_id`` are all written, ordered by their
     text.  An empty table writes nothing.
@@ -142,7 +145,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     store.create_dir(path, recursive=True)
     files = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text") \
         .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text") \
-        .mapInArrow(_writer(folder, spec, end_id, whole_texts), FILES)
+        .mapInArrow(_writer(folder, spec, end_id, whole_texts, known_words), FILES)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     return reused(files).withColumn("base", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 

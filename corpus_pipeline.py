@@ -14,6 +14,8 @@ from apuracao.llm import benchmark_leaks, jaccard_join, jobs, mixing, quality
 MIN_QUALITY = 0.7
 # How many times as often the smallest source is passed through as the largest.
 REPETITION_LIMIT = 1.25
+# Words that token workers remember: few, as the workers also served earlier stages.
+KNOWN_WORDS = 100_000
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Writes the token files and returns each document's place in them."""
-    return jobs.write_and_read_tokens(spark, docs)
+    return jobs.write_and_read_tokens(spark, docs, KNOWN_WORDS)
 
 
 STAGES = [
