@@ -18,9 +18,11 @@ from __future__ import annotations
 import json
 import os
 import posixpath
+import string
 import uuid
 import zlib
 from functools import cache
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +42,7 @@ NO_ID = np.iinfo(np.int64).min
 KNOWN_WORDS = 1_000_000
 # First bytes of combining marks, which may only compose with one case of a letter.
 _MARKS = (b"\xcc", b"\xcd")
+_PUNCTUATION = string.punctuation.encode()
 
 
 class Encoder:
@@ -58,6 +61,14 @@ class Encoder:
         self.known: dict[bytes, bytes] = {}
         self.lowers = '"type": "Lowercase"' in spec
         self.cased = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.cuts = self._cuts_punctuation()
+
+    def _cuts_punctuation(self) -> bool:
+        """Whether the tokenizer encodes any punctuation behind a letter as if it stood alone."""
+        split = self.tokenizer.pre_tokenizer
+        return split is not None and all(
+            [piece for piece, _ in split.pre_tokenize_str(f"a{a}{b}")][0] == "a"
+            for a in string.punctuation for b in ("", *string.punctuation))
 
     def _words(self, text: bytes) -> list[bytes]:
         """Words of a text, in lower case (ASCII) where the tokenizer makes no difference."""
@@ -67,7 +78,23 @@ class Encoder:
 
     def _ids(self, texts: list[bytes]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
-        return [np.array(e.ids, f"<u{self.width}").tobytes() for e in found]
+        found = [e.ids for e in found]
+        ids = np.fromiter(chain.from_iterable(found), f"<u{self.width}").tobytes()
+        return [ids[a:b] for a, b in pairwise(accumulate((len(f) * self.width for f in found), initial=0))]
+
+    def _new_ids(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Ids of words not known yet; those that differ only in their last punctuation share the work."""
+        known, stems = self.known, {}
+        for word in words if self.cuts else ():
+            stem = word.rstrip(_PUNCTUATION)
+            if len(stem) < len(word) and stem[-1:].isalpha() and not any(t in word.lower() for t in self.cased):
+                stems[word] = stem
+        parts = {*words}.difference(stems).union(stems.values(), (w[len(s):] for w, s in stems.items()))
+        parts = [part for part in parts if part not in known]
+        fresh = dict(zip(parts, self._ids(parts), strict=True))
+        for word, stem in stems.items():
+            fresh[word] = b"".join(known[p] if p in known else fresh[p] for p in (stem, word[len(stem):]))
+        return fresh
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of every text, each with the end id behind it."""
@@ -79,7 +106,7 @@ class Encoder:
         split = [self._words(t) for t in texts]
         known = self.known
         new = [word for word in set().union(*split) if word not in known]
-        fresh = dict(zip(new, self._ids(new), strict=True))
+        fresh = self._new_ids(new)
         if len(known) + len(fresh) <= self.known_words:
             known.update(fresh)
             look = known.__getitem__

@@ -7,6 +7,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -29,6 +30,13 @@ def test_token_files_hold_every_text(spark, odd_documents, scratch_dir, name):
     assert token_files.read_token_files(empty).count() == 0
 
 
+def test_punctuation_is_encoded_as_in_the_whole_text():
+    spec = open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8").read()
+    texts = pa.array(["Hi!!! hi hi! x<|endoftext|>, <|endoftext|>.", "don't dogs'. a' s it's.' y'll' ...", "é, É. Σας. a≠ b= ́ 12, a_b_ ﬁ."])
+    whole, words = (token_files.Encoder(spec, 1, whole_texts) for whole_texts in (True, False))
+    assert words.encode(texts) == words.encode(texts) == whole.encode(texts)
+
+
 def test_search_equals_brute_force(spark):
     chance = np.random.default_rng(2)
     rows = [(k, chance.normal(0, 0.3, 12).round(1).tolist()) for k in range(300)]
