@@ -9,6 +9,11 @@ result is the same distribution as resampling the whole table at once, but
 no task ever holds more than one block, and the data crossing the shuffle
 is one partial sum per replicate and block.
 
+The replicates of a block are split over tasks too, so a table of one block
+is resampled in parallel.  Every replicate has a random generator of its own
+and draws from sorted values: one seed gives one answer, however the rows
+and replicates are partitioned.
+
 The driver only sees the block sizes (one number per block) and a handful of
 scalars; values never leave the executors.
 """
@@ -27,12 +32,13 @@ from apuracao.operators.reuse import reused
 # Rows per block: large enough that per-block work dominates task overhead,
 # small enough that a block's values fit easily in one task's memory.
 ROWS_PER_BLOCK = 50_000
-MAX_BLOCKS = 4096
+# Replicates that one task draws from a block.
+REPLICATES_PER_TASK = 250
 
 
-def _blocks(df: DataFrame, keys: list[str], n_rows: int) -> tuple[DataFrame, int]:
-    k = int(min(MAX_BLOCKS, max(1, math.ceil(n_rows / ROWS_PER_BLOCK))))
-    return df.withColumn("_block", F.pmod(F.xxhash64(*keys), F.lit(k)).cast("int")), k
+def _blocks(df: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
+    k = max(1, math.ceil(n_rows / ROWS_PER_BLOCK))
+    return df.withColumn("_block", F.pmod(F.xxhash64(*keys), F.lit(k)).cast("int"))
 
 
 def _draw_plan(spark, n_reps: int, seed: int, sizes: dict, scheme: str, totals: dict) -> DataFrame:
@@ -67,27 +73,26 @@ def _draw_plan(spark, n_reps: int, seed: int, sizes: dict, scheme: str, totals:
     return reps.mapInPandas(plan, "_rep long, _stratum int, _block int, _k long")
 
 
-def _block_sums(values: DataFrame, plan: DataFrame, seed: int, replace: bool) -> DataFrame:
+def _block_sums(values: DataFrame, plan: DataFrame, n_reps: int, seed: int, replace: bool) -> DataFrame:
     """Per replicate and stratum, the sum of the values drawn from every block."""
 
     def draw(key, vals: pd.DataFrame, wants: pd.DataFrame) -> pd.DataFrame:
-        if wants.empty:
-            return pd.DataFrame({"_rep": [], "_stratum": [], "_sum": []})
-        x = vals["_x"].to_numpy(dtype=np.float64)
+        x = np.sort(vals["_x"].to_numpy(dtype=np.float64))
         stratum, block = int(key[0]), int(key[1])
-        rng = np.random.default_rng([seed, 7919, stratum, block])
-        reps = wants["_rep"].to_numpy()
-        ks = wants["_k"].to_numpy()
-        sums = np.empty(len(reps))
-        for i, k in enumerate(ks):
-            if replace:
-                idx = rng.integers(0, len(x), int(k))
-            else:
-                idx = rng.choice(len(x), int(k), replace=False)
-            sums[i] = x[idx].sum()
-        return pd.DataFrame({"_rep": reps, "_stratum": stratum, "_sum": sums})
-
-    grouped = values.groupBy("_stratum", "_block").cogroup(plan.groupBy("_stratum", "_block"))
+        sums = np.empty(len(wants))
+        for i, (rep, k) in enumerate(zip(wants["_rep"], wants["_k"])):
+            rng = np.random.default_rng([seed, 7919, stratum, block, int(rep)])
+            picked = rng.integers(0, len(x), int(k)) if replace else rng.choice(len(x), int(k), replace=False)
+            sums[i] = x[picked].sum()
+        return pd.DataFrame({"_rep": wants["_rep"], "_stratum": stratum, "_sum": sums})
+
+    keys = ["_stratum", "_block", "_range"]
+    ranges = math.ceil(n_reps / REPLICATES_PER_TASK)
+    # A stated number of partitions, as adaptive execution would merge small ones into one task.
+    tasks = max(ranges, int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    values = values.withColumn("_range", F.explode(F.sequence(F.lit(0), F.lit(ranges - 1))))
+    plan = plan.withColumn("_range", F.floor(F.col("_rep") / REPLICATES_PER_TASK).cast("int"))
+    grouped = values.repartition(tasks, *keys).groupBy(*keys).cogroup(plan.repartition(tasks, *keys).groupBy(*keys))
     parts = grouped.applyInPandas(draw, "_rep long, _stratum int, _sum double")
     return parts.groupBy("_rep", "_stratum").agg(F.sum("_sum").alias("_sum"))
 
@@ -118,11 +123,11 @@ def permutation_test(table: DataFrame, keys: list[str], group: str, value: str,
         return spark.createDataFrame([(None, n_permutations, None)], schema)
     total = float(st["s1"]) + float(st["s0"])
     observed = float(st["s1"]) / n1 - float(st["s0"]) / n0
-    pooled, k = _blocks(rows.withColumn("_stratum", F.lit(1)), keys, n1 + n0)
+    pooled = _blocks(rows.withColumn("_stratum", F.lit(1)), keys, n1 + n0)
     sizes = {(1, int(r["_block"])): int(r["count"])
              for r in pooled.groupBy("_block").count().collect()}
     plan = _draw_plan(spark, n_permutations, seed, sizes, "permutation", {1: n1})
-    sums = _block_sums(pooled.select("_stratum", "_block", "_x"), plan, seed, replace=False)
+    sums = _block_sums(pooled.select("_stratum", "_block", "_x"), plan, n_permutations, seed, replace=False)
     diff = F.col("_sum") / n1 - (F.lit(total) - F.col("_sum")) / n0
     # A relative tolerance keeps relabellings equal to the observed split from
     # being lost to rounding in the sums.
@@ -149,11 +154,11 @@ def bootstrap_difference(table: DataFrame, keys: list[str], group: str, value: s
     if n1 == 0 or n0 == 0:
         return spark.createDataFrame([(None, n_resamples, level, None, None, None)], schema)
     observed = float(st["s1"]) / n1 - float(st["s0"]) / n0
-    strat, k = _blocks(rows.withColumn("_stratum", F.col("_g")), keys, n1 + n0)
+    strat = _blocks(rows.withColumn("_stratum", F.col("_g")), keys, n1 + n0)
     sizes = {(int(r["_stratum"]), int(r["_block"])): int(r["count"])
              for r in strat.groupBy("_stratum", "_block").count().collect()}
     plan = _draw_plan(spark, n_resamples, seed, sizes, "bootstrap", {1: n1, 0: n0})
-    sums = _block_sums(strat.select("_stratum", "_block", "_x"), plan, seed, replace=True)
+    sums = _block_sums(strat.select("_stratum", "_block", "_x"), plan, n_resamples, seed, replace=True)
     per_rep = sums.groupBy("_rep").agg(
         (F.sum(F.when(F.col("_stratum") == 1, F.col("_sum"))) / n1
          - F.sum(F.when(F.col("_stratum") == 0, F.col("_sum"))) / n0).alias("_d"))

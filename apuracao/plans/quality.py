@@ -155,9 +155,11 @@ def file_state_consistency(votes_df: DataFrame) -> DataFrame:
 def repeated_section_rows(votes_df: DataFrame) -> DataFrame:
     """Identities (file, round, office, section, number) held by more than one row.
 
-    One aggregation: the latest generation time's values are read from
-    maxima of (time, value) structs, so no second pass or join is needed.
-    A null office is a group of its own, as in any grouping.
+    Counting a hash of the identity finds the few rows that may repeat; only
+    those are grouped by the identity itself, so a hash collision changes
+    nothing.  The latest generation time's values are read from maxima of
+    (time, value) structs.  A null office is a group of its own, as in any
+    grouping.
     """
     ident = ["source_file", "NR_TURNO", "CD_CARGO", "SG_UF", "CD_MUNICIPIO", "NR_ZONA",
              "NR_SECAO", "NR_VOTAVEL"]
@@ -166,8 +168,10 @@ def repeated_section_rows(votes_df: DataFrame) -> DataFrame:
         F.col("sg_uf").alias("SG_UF"), F.col("cd_municipio").alias("CD_MUNICIPIO"),
         F.col("nr_zona").alias("NR_ZONA"), F.col("nr_secao").alias("NR_SECAO"),
         F.col("nr_votavel").alias("NR_VOTAVEL"), "dt_geracao", "qt_votos")
+    hashed = rows.withColumn("_h", F.xxhash64(*ident))
+    held_twice = reused(hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_h"))
     t, q = F.col("dt_geracao"), F.col("qt_votos")
-    agg = rows.groupBy(*ident).agg(
+    agg = hashed.join(sized_broadcast(held_twice), "_h", "left_semi").groupBy(*ident).agg(
         F.count(F.lit(1)).alias("n_linhas"),
         F.countDistinct(q).alias("n_valores"),
         sum_votes().alias("qt_soma"),
@@ -208,24 +212,17 @@ def unmatched_ballot_numbers(votes_df: DataFrame, cands: DataFrame) -> DataFrame
     return agg.join(sized_broadcast(keys), ["SG_UF", "CD_CARGO", "NR_VOTAVEL"], "left_anti")
 
 
-def approx_section_count(votes_df: DataFrame, rsd: float = 0.01,
-                         exact_below: int = 1000) -> DataFrame:
-    """Distinct polling sections per state: HyperLogLog, recounted exactly where small.
+def approx_section_count(votes_df: DataFrame, log_entries: int = 14) -> DataFrame:
+    """Distinct polling sections per state, from one theta sketch each.
 
-    The sketch (relative standard deviation ``rsd``) is one mergeable
-    aggregate.  States whose estimate is at most ``exact_below`` are
-    recounted exactly, which keeps small counts exact at a bounded cost.
+    A sketch keeps up to ``2 ** log_entries`` hashes and is exact until it is
+    full.  Beyond that its relative standard error is ``2 ** (-log_entries / 2)``:
+    0.8 % by default.
     """
-    section = F.struct("cd_municipio", "nr_zona", "nr_secao")
-    # One row per state, materialised so the size check below reads the copy.
-    est = reused(votes_df.groupBy(F.col("sg_uf").alias("SG_UF")).agg(
-        F.approx_count_distinct(section, rsd).alias("_est")))
-    small = est.where(F.col("_est") <= exact_below).select("SG_UF")
-    rows = votes_df.select(F.col("sg_uf").alias("SG_UF"), "cd_municipio", "nr_zona", "nr_secao")
-    exact = rows.join(sized_broadcast(small), "SG_UF", "left_semi").distinct() \
-        .groupBy("SG_UF").agg(F.count(F.lit(1)).alias("_exact"))
-    return est.join(exact, "SG_UF", "left").select(
-        "SG_UF", F.coalesce("_exact", "_est").cast("bigint").alias("n_secoes"))
+    section = F.array(*[F.coalesce(F.col(c).cast("bigint"), F.lit(-1))
+                        for c in ("cd_municipio", "nr_zona", "nr_secao")])
+    return votes_df.groupBy(F.col("sg_uf").alias("SG_UF")).agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg(section, log_entries)).cast("bigint").alias("n_secoes"))
 
 
 # ----------------------------------------------------------------- registry

@@ -8,7 +8,9 @@ makes a stopped query resume without losing or counting any row twice.
 Every micro-batch's changed keys are written by ``foreachBatch`` into the
 result folder under ``batch=<id>``, overwriting that batch's folder when a
 batch is replayed after a failure; the current result is the latest row per
-key across batches (:func:`current_rows`).  A job run with
+key across batches (:func:`current_rows`).  Every few batches that result is
+written as ``snapshot=<id>``, and batches up to it are not read again.  A job
+run with
 ``trigger(availableNow=True)`` consumes everything present and stops, and its
 result then equals the batch job on the same rows.
 """
@@ -30,10 +32,19 @@ from apuracao.session import ensure_checkpoint_dir
 from apuracao.sources.tables import NATIONAL_FILE
 
 
+# Batches between two snapshots of the current rows.
+BATCHES_PER_SNAPSHOT = 10
+
+
 def stream_files(spark: SparkSession, path: str, schema: StructType,
-                 files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files under ``path`` (a folder, or one file)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+                 files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files under ``path`` (a folder, or one file).
+
+    A micro-batch takes all new files, or at most ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if path.rstrip("/").endswith(".parquet") and not _is_dir(spark, path):
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
@@ -53,19 +64,24 @@ def new_run(spark: SparkSession, label: str) -> tuple[str, str]:
     return f"{base}/checkpoint", f"{base}/result"
 
 
-def _batch_writer(result_dir: str, after=None):
+def _batch_writer(result_dir: str, keys: list[str], after=None):
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(f"{result_dir}/batch={batch_id}")
+        if batch_id % BATCHES_PER_SNAPSHOT == BATCHES_PER_SNAPSHOT - 1:
+            # Built on earlier snapshots only, so a replayed batch can write its own anew.
+            current_rows(spark, result_dir, keys, batch.schema, upto=batch_id) \
+                .write.mode("overwrite").parquet(f"{result_dir}/snapshot={batch_id}")
         if after is not None:
-            after(batch.sparkSession, batch_id)
+            after(spark, batch_id)
     return write
 
 
-def run_update_query(agg: DataFrame, checkpoint: str, result_dir: str, after=None,
+def run_update_query(agg: DataFrame, checkpoint: str, result_dir: str, keys: list[str], after=None,
                      available_now: bool = True):
     """Starts ``agg`` in update mode into ``result_dir``; waits for it when ``available_now``."""
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_batch_writer(result_dir, after)))
+              .foreachBatch(_batch_writer(result_dir, keys, after)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -74,12 +90,29 @@ def run_update_query(agg: DataFrame, checkpoint: str, result_dir: str, after=Non
     return query
 
 
-def current_rows(spark: SparkSession, result_dir: str, keys: list[str], schema: str) -> DataFrame:
-    """Latest row per key over all written batches (empty when nothing arrived yet)."""
-    try:
-        written = spark.read.parquet(result_dir)
-    except Exception:
+def _complete(spark: SparkSession, result_dir: str, kind: str) -> list[int]:
+    """Numbers of the batches or snapshots that were written to the end."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{result_dir}/{kind}=*/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return [int(f.getPath().getParent().getName().split("=")[1]) for f in found or ()]
+
+
+def current_rows(spark: SparkSession, result_dir: str, keys: list[str], schema: str | StructType,
+                 upto: int | None = None) -> DataFrame:
+    """Latest row per key over all written batches (empty when nothing arrived yet).
+
+    Reads the last snapshot and the batches after it.  With ``upto``, the
+    state after that batch, from snapshots older than it.
+    """
+    base = max((n for n in _complete(spark, result_dir, "snapshot") if upto is None or n < upto), default=-1)
+    later = [n for n in _complete(spark, result_dir, "batch") if n > base and (upto is None or n <= upto)]
+    parts = [spark.read.parquet(f"{result_dir}/snapshot={base}").withColumn("batch", F.lit(base))] if base >= 0 else []
+    if later:
+        parts.append(spark.read.option("basePath", result_dir)
+                     .parquet(*[f"{result_dir}/batch={n}" for n in later]))
+    if not parts:
         return spark.createDataFrame([], schema)
+    written = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     cols = [c for c in written.columns if c not in keys and c != "batch"]
     latest = F.max_by(F.struct(*cols), F.col("batch"))
     return written.groupBy(*keys).agg(latest.alias("_r")).select(*keys, "_r.*")
@@ -108,8 +141,10 @@ def runoff_share_result(totals: DataFrame) -> DataFrame:
 
 
 def streaming_runoff_share(spark: SparkSession, votes_path: str, schema: StructType,
-                           checkpoint: str, result_dir: str) -> DataFrame:
-    run_update_query(runoff_totals(stream_files(spark, votes_path, schema)), checkpoint, result_dir)
+                           checkpoint: str, result_dir: str,
+    files_per_batch: int | None = None) -> DataFrame:
+    totals = runoff_totals(stream_files(spark, votes_path, schema, files_per_batch))
+    run_update_query(totals, checkpoint, result_dir, MUNICIPALITY)
     return runoff_share_result(current_rows(spark, result_dir, MUNICIPALITY, RUNOFF_SCHEMA))
 
 
@@ -131,9 +166,10 @@ def women_by_office_totals(stream: DataFrame, cands_in_order: DataFrame) -> Data
 
 def streaming_women_share_by_office(spark: SparkSession, votes_path: str, schema: StructType,
                                     cands_in_order: DataFrame, checkpoint: str,
-                                    result_dir: str) -> DataFrame:
-    agg = women_by_office_totals(stream_files(spark, votes_path, schema), cands_in_order)
-    run_update_query(agg, checkpoint, result_dir)
+                                    result_dir: str,
+    files_per_batch: int | None = None) -> DataFrame:
+    agg = women_by_office_totals(stream_files(spark, votes_path, schema, files_per_batch), cands_in_order)
+    run_update_query(agg, checkpoint, result_dir, OFFICE_KEYS)
     cur = current_rows(spark, result_dir, OFFICE_KEYS, OFFICE_SCHEMA)
     return cur.withColumn("perc_votos_mulheres",
                           round_half_even(percent_or_zero("votos_mulheres", "total_votos")))
@@ -141,6 +177,9 @@ def streaming_women_share_by_office(spark: SparkSession, votes_path: str, schema
 
 # ------------------------------------------------------------ file progress
 
+PROGRESS_KEYS = ["source_file", "inicio_janela"]
+
+
 def file_progress_totals(stream: DataFrame) -> DataFrame:
     hour = F.window("dt_geracao", "1 hour")
     return stream.groupBy("source_file", hour.alias("_w")).agg(
@@ -149,10 +188,11 @@ def file_progress_totals(stream: DataFrame) -> DataFrame:
 
 
 def streaming_file_progress(spark: SparkSession, votes_path: str, schema: StructType,
-                            checkpoint: str, result_dir: str) -> DataFrame:
-    run_update_query(file_progress_totals(stream_files(spark, votes_path, schema)),
-                     checkpoint, result_dir)
-    return current_rows(spark, result_dir, ["source_file", "inicio_janela"],
+                            checkpoint: str, result_dir: str,
+    files_per_batch: int | None = None) -> DataFrame:
+    totals = file_progress_totals(stream_files(spark, votes_path, schema, files_per_batch))
+    run_update_query(totals, checkpoint, result_dir, PROGRESS_KEYS)
+    return current_rows(spark, result_dir, PROGRESS_KEYS,
                         "source_file string, inicio_janela timestamp, n_linhas bigint, "
                         "qt_votos bigint")
 
@@ -165,7 +205,8 @@ COMPARISON_SCHEMA = ("SG_UF string, CD_MUNICIPIO bigint, NM_MUNICIPIO string, n_
 
 
 def streaming_comparison_tests(spark: SparkSession, votes_path: str, schema: StructType,
-                               cands: DataFrame, checkpoint: str, result_dir: str) -> DataFrame:
+                               cands: DataFrame, checkpoint: str, result_dir: str,
+    files_per_batch: int | None = None) -> DataFrame:
     """Keeps the t, U and d rows current: after every batch they are recomputed and written."""
     tests_dir = result_dir.rstrip("/") + "-tests"
 
@@ -174,8 +215,8 @@ def streaming_comparison_tests(spark: SparkSession, votes_path: str, schema: Str
         tests = inferential.comparison_tests(inferential.comparison_from_totals(cur))
         tests.write.mode("overwrite").parquet(f"{tests_dir}/batch={batch_id}")
 
-    agg = inferential.municipal_totals(stream_files(spark, votes_path, schema), cands)
-    run_update_query(agg, checkpoint, result_dir, after=refresh)
+    agg = inferential.municipal_totals(stream_files(spark, votes_path, schema, files_per_batch), cands)
+    run_update_query(agg, checkpoint, result_dir, MUNICIPALITY, after=refresh)
     cur = current_rows(spark, result_dir, MUNICIPALITY, COMPARISON_SCHEMA)
     return inferential.comparison_tests(inferential.comparison_from_totals(cur))
 

@@ -7,8 +7,8 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from apuracao.plans import inferential, reports
-from apuracao.sources.tables import section_votes
+from apuracao.plans import descriptive, inferential, reports
+from apuracao.sources.tables import candidates, candidates_in_order, section_votes
 from apuracao.streaming import jobs as streams
 from helpers import rows_of
 
@@ -37,6 +37,37 @@ def test_stream_resumes_from_checkpoint(spark, sf0001, scratch_dir):
     assert rows_of(resumed) == rows_of(inferential.runoff_share(votes))
 
 
+def test_every_stream_resumes_and_reads_merged_batches_once(spark, sf0001, scratch_dir):
+    votes, cands = section_votes(spark, sf0001), candidates(spark, sf0001)
+    ordered = candidates_in_order(spark, sf0001)
+    jobs = {
+        "women": (streams.streaming_women_share_by_office, [ordered], descriptive.women_share_by_office(votes, ordered)),
+        "files": (streams.streaming_file_progress, [], streams.file_progress_totals(votes)),
+        "tests": (streams.streaming_comparison_tests, [cands],
+                  inferential.comparison_tests(inferential.comparison_table(votes, cands))),
+    }
+    incoming = os.path.join(scratch_dir, "incoming")
+    half = F.pmod(F.xxhash64(*votes.columns), F.lit(2)) == 0
+    for label, part in (("a", votes.where(half)), ("b", votes.where(~half))):
+        _copy_parquet_files(spark, part, incoming, label)
+        found = {name: run(spark, incoming, votes.schema, *lookup, f"{scratch_dir}/{name}-ckpt", f"{scratch_dir}/{name}", 1)
+                 for name, (run, lookup, _) in jobs.items()}
+    for name, (_, _, expected) in jobs.items():
+        assert rows_of(found[name].select(*expected.columns)) == rows_of(expected), name
+
+
+def test_batches_before_a_snapshot_are_not_read_again(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(streams, "BATCHES_PER_SNAPSHOT", 3)
+    result = os.path.join(scratch_dir, "result")
+    write = streams._batch_writer(result, ["k"])
+    assert streams.current_rows(spark, result, ["k"], "k long, n long").count() == 0
+    for batch in (0, 1, 2, 2, 3, 4, 5, 6):  # the third one is replayed
+        write(spark.createDataFrame([(batch % 4, batch), (9, batch)], "k long, n long"), batch)
+    rows = streams.current_rows(spark, result, ["k"], "k long, n long")
+    assert sorted(map(tuple, rows.collect())) == [(0, 4), (1, 5), (2, 6), (3, 3), (9, 6)]
+    assert {f.split("/")[-2] for f in rows.inputFiles()} == {"snapshot=5", "batch=6"}
+
+
 def test_staging_restart_skips_committed_states(spark, sf0001, scratch_dir):
     votes = section_votes(spark, sf0001)
     staging = os.path.join(scratch_dir, "staging")
