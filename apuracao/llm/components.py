@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apuracao.operators.reuse import reused
+from apuracao.llm.shared import written
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     minima are gathered per node, so a hub's links are never in one group; the
     links of every pass are written to the shared checkpoint folder.
     """
-    edges = reused(links.where("a <> b").select(F.greatest("a", "b").alias("node"),
+    edges = written(links.where("a <> b").select(F.greatest("a", "b").alias("node"),
                                                 F.least("a", "b").alias("parent")).distinct())
     state = None
     while True:
@@ -30,7 +30,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         low = large.groupBy("node").agg(F.min("parent").alias("low"))
         ends = F.explode(F.array(F.struct("node", F.col("low").alias("parent")),
                                  F.struct(F.col("parent").alias("node"), F.col("low").alias("parent"))))
-        edges = reused(large.join(low, "node").select(ends.alias("edge")).select("edge.*")
+        edges = written(large.join(low, "node").select(ends.alias("edge")).select("edge.*")
                        .where("node <> parent").distinct())
         now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("node", "parent").cast("decimal(38,0)"))).first()
         if now == state:

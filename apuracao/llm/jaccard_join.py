@@ -29,9 +29,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from apuracao.llm.components import connected_components
+from apuracao.llm.shared import written
 from apuracao.llm.words import hash_words, mix, shingle_sets, slices
 from apuracao.operators.lookup import sized_broadcast
-from apuracao.operators.reuse import reused
 
 # Sizes in a band lie within this factor of each other.
 BAND_GROWTH = 1.5
@@ -182,11 +182,11 @@ def _linked(pairs: DataFrame, documents: DataFrame, sketches: DataFrame, size: i
 
     Sketches rule most of the others out; the texts of the rest are compared.
     """
-    close = reused(pairs.join(sketches.alias("p"), F.expr("a = p.class")).join(sketches.alias("q"), F.expr("b = q.class"))
+    close = written(pairs.join(sketches.alias("p"), F.expr("a = p.class")).join(sketches.alias("q"), F.expr("b = q.class"))
                    .where(_may_be_similar(percent)).selectExpr("a", "b", "p.leader as a_id", "q.leader as b_id"))
-    needed = reused(close.select(F.explode(F.array("a_id", "b_id")).alias("doc_id")).distinct())
-    texts = reused(documents.join(sized_broadcast(needed), "doc_id", "left_semi"))
-    return reused(close.join(texts.select(F.col("doc_id").alias("a_id"), F.col("text").alias("x")), "a_id")
+    needed = written(close.select(F.explode(F.array("a_id", "b_id")).alias("doc_id")).distinct())
+    texts = written(documents.join(sized_broadcast(needed), "doc_id", "left_semi"))
+    return written(close.join(texts.select(F.col("doc_id").alias("a_id"), F.col("text").alias("x")), "a_id")
                   .join(texts.select(F.col("doc_id").alias("b_id"), F.col("text").alias("y")), "b_id")
                   .select("a", "b", "x", "y").mapInArrow(_similar(size, percent), "a long, b long"))
 
@@ -197,7 +197,7 @@ def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
         .select("signature", "class", F.coalesce("component", "class").alias("component"))
     mixed = found.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
         .where("low <> high").select("signature")
-    return reused(found.join(mixed, "signature"))
+    return written(found.join(mixed, "signature"))
 
 
 def _pairs(rows: DataFrame, left: str, right: str) -> DataFrame:
@@ -218,15 +218,15 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     parity = ", ".join(f"{c} long" for c in PARITY)
-    rows = reused(documents.mapInArrow(_classes(shingle_words),
+    rows = written(documents.mapInArrow(_classes(shingle_words),
                                        f"doc_id long, n_shingles long, class long, {parity}"))
-    sketches = reused(rows.where("n_shingles > 0 and doc_id is not null").groupBy("class").agg(
+    sketches = written(rows.where("n_shingles > 0 and doc_id is not null").groupBy("class").agg(
         F.min("doc_id").alias("leader"), *[F.max(c).alias(c) for c in ("n_shingles", *PARITY)]))
     named = documents.where("doc_id is not null")
-    shared = reused(named.mapInArrow(_signed(shingle_words, percent), "signature long, class long")
+    shared = written(named.mapInArrow(_signed(shingle_words, percent), "signature long, class long")
                     .repartition("signature").sortWithinPartitions("signature")
                     .mapInArrow(_shared, "signature long, class long, hub long").distinct())
-    tried = reused(_pairs(shared.where("class <> hub"), "class", "hub"))
+    tried = written(_pairs(shared.where("class <> hub"), "class", "hub"))
     links = _linked(tried, named, sketches, shingle_words, percent)
     components = connected_components(links)
 
@@ -234,7 +234,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     apart = _apart(shared, components)
     spread = apart.join(apart.groupBy("class").agg(F.count(F.lit(1)).alias("uses")), "class")
     hubs = spread.groupBy("signature").agg(F.max(F.struct("uses", "class", "component")).alias("hub"))
-    again = reused(_pairs(apart.join(hubs, "signature").where("component <> hub.component"), "class", "hub.class")
+    again = written(_pairs(apart.join(hubs, "signature").where("component <> hub.component"), "class", "hub.class")
                    .join(tried, ["a", "b"], "left_anti"))
     links = links.union(_linked(again, named, sketches, shingle_words, percent))
     components = connected_components(links)
@@ -243,7 +243,7 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     apart = _apart(apart, components).join(sketches, "class")
     rest = apart.alias("p").join(apart.alias("q"), F.expr(
         f"p.signature = q.signature and p.class < q.class and p.component <> q.component and {_may_be_similar(percent)}"))
-    rest = reused(_pairs(rest, "p.class", "q.class").join(tried.union(again), ["a", "b"], "left_anti"))
+    rest = written(_pairs(rest, "p.class", "q.class").join(tried.union(again), ["a", "b"], "left_anti"))
     more = _linked(rest, named, sketches, shingle_words, percent)
     if not more.isEmpty():
         components = connected_components(links.union(more))
@@ -265,12 +265,12 @@ def one_of_each_group(documents: DataFrame, shingle_words: int = 5, percent: int
     share it, one stays.  Texts without words and rows without a ``doc_id``
     all stay.
     """
-    groups = reused(near_duplicates(documents, shingle_words, percent).where("doc_id is not null")
+    groups = written(near_duplicates(documents, shingle_words, percent).where("doc_id is not null")
                     .groupBy(F.col("doc_id").alias("_id"))
                     .agg(F.bool_or(F.col("component_id") == F.col("doc_id")).alias("leads"), F.count(F.lit(1)).alias("rows")))
     ids = F.col("doc_id") == F.col("_id")
-    left = documents.join(sized_broadcast(reused(groups.where("not leads"))), ids, "left_anti")
-    repeated = reused(groups.where("leads and rows > 1"))
+    left = documents.join(sized_broadcast(written(groups.where("not leads"))), ids, "left_anti")
+    repeated = written(groups.where("leads and rows > 1"))
     if repeated.isEmpty():
         return left
     again = left.join(sized_broadcast(repeated), ids, "left_semi").dropDuplicates(["doc_id", "text"])

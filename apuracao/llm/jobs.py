@@ -7,7 +7,6 @@ and ``embeddings`` as Parquet, one file or folder each.
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +24,7 @@ from apuracao.llm import (
     toxicity,
     urls,
 )
-from apuracao.session import ensure_checkpoint_dir
-
+from apuracao.llm.shared import new_shared_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_TEXT = 1
@@ -41,12 +39,6 @@ def shingle_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, percent=85)
 
 
-def new_shared_folder(spark: SparkSession, name: str) -> str:
-    """URI of a folder of its own below the shared checkpoint folder."""
-    root = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{root if '://' in root or root.startswith('file:') else 'file://' + root}/{name}-{uuid.uuid4().hex}"
-
-
 def write_and_read_tokens(spark: SparkSession, documents: DataFrame,
                           known_words: int = token_files.KNOWN_WORDS) -> DataFrame:
     """Writes ``documents`` as token files in a new shared folder and returns what they hold for each."""

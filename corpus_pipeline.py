@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from apuracao.llm import benchmark_leaks, jaccard_join, jobs, mixing, quality
+from apuracao.llm.shared import new_shared_folder
 
 # Documents that score lower are rejected.
 MIN_QUALITY = 0.7
@@ -57,7 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to the table ``documents``; each result is written before the next stage reads it."""
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        folder = jobs.new_shared_folder(spark, name.replace(" ", "-"))
+        folder = new_shared_folder(spark, name.replace(" ", "-"))
         stage(spark, docs, sf_dir).write.parquet(folder)
         docs = spark.read.parquet(folder)
     return docs
