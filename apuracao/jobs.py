@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from apuracao.operators.reuse import reused
-from apuracao.plans import breakdowns, descriptive, inferential, quality, reports
+from apuracao.plans import breakdowns, deliveries, descriptive, electorate, inferential, quality, reports
 from apuracao.sources.sinks import new_output_dir, write_csv
-from apuracao.sources.tables import candidates, candidates_in_order, section_votes
+from apuracao.sources.tables import candidates, candidates_in_order, read_table, section_votes, vote_file_lines
 
 
 def _votes_and_registry(spark: SparkSession, folder: str):
@@ -309,3 +309,32 @@ def women_share_rule_gap(spark: SparkSession, folder: str) -> DataFrame:
 
 def weighted_women_share_by_group(spark: SparkSession, folder: str) -> DataFrame:
     return breakdowns.weighted_women_share_by_group(comparison_table(spark, folder))
+
+
+def candidate_electorate_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return electorate.candidate_electorate_profile(*_votes_and_registry(spark, folder))
+
+
+def section_women_slope(spark: SparkSession, folder: str) -> DataFrame:
+    return electorate.section_women_slope(*_votes_and_registry(spark, folder))
+
+
+def women_share_gap_by_party(spark: SparkSession, folder: str) -> DataFrame:
+    return electorate.women_share_gap_by_party(*_votes_and_registry(spark, folder), candidates(spark, folder))
+
+
+# ---- deliveries
+
+def merged_vote_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The current vote table, written and then merged with the last delivery."""
+    return deliveries.merged_vote_table(section_votes(spark, folder), new_output_dir(spark, "current-votes"))
+
+
+def section_delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return deliveries.section_delivery_gaps(section_votes(spark, folder))
+
+
+def strict_read_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """What makes a strict typed reading of the delivered files fail."""
+    lines = vote_file_lines(spark, folder).unionByName(read_table(spark, folder, "standard_file_lines"))
+    return deliveries.strict_read_violations(lines)

@@ -145,7 +145,8 @@ def women_share_by_state(by_office: DataFrame) -> DataFrame:
     return agg.withColumn("perc_votos_mulheres", percent("votos_mulheres", "total_votos"))
 
 
-def _lookup_with_party(cands_in_order: DataFrame) -> DataFrame:
+def candidacies(cands_in_order: DataFrame) -> DataFrame:
+    """First-round deputy candidacy keys with the woman flag and party of their last registry row."""
     rows = first_round_deputies(cands_in_order).select(
         F.col("cd_cargo").alias("CD_CARGO"), F.col("sg_uf").alias("SG_UF"),
         F.col("nr_candidato").alias("NR_CANDIDATO"), F.col("nr_partido").alias("NR_PARTIDO"),
@@ -164,7 +165,7 @@ def deputy_candidate_totals(votes_df: DataFrame, cands_in_order: DataFrame,
     totals = rows.groupBy(*keys).agg(
         sum_votes().alias("qt_votos"),
         F.countDistinct(F.when(F.col("qt_votos") > 0, F.col("cd_municipio"))).alias("n_municipios"))
-    lookup = _lookup_with_party(cands_in_order)
+    lookup = candidacies(cands_in_order)
     out = lookup.join(totals, keys, "left").select(
         *keys, F.coalesce("qt_votos", F.lit(0)).cast("bigint").alias("qt_votos"),
         F.coalesce("n_municipios", F.lit(0)).cast("bigint").alias("n_municipios"),

@@ -22,7 +22,7 @@ def rows_of(df, columns=None):
 
 def duckdb_rows(folder: str, sql: str):
     con = duckdb.connect()
-    for table in ("section_votes", "candidates", "vote_file_lines"):
+    for table in ("section_votes", "candidates", "vote_file_lines", "standard_file_lines"):
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     result = con.execute(sql)
     cols = [c[0] for c in result.description]
