@@ -15,6 +15,7 @@ item.  Words count by their 64-bit hashes, A-Z as a-z.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,9 @@ RANK = 64
 STEP = 8
 SPANS = (2, 4, 8)
 PASSAGE = 32
+# Items of so many words or fewer also get windows of their own length from every word on:
+# in longer ones, the words around a quote outweigh it.
+SHORT = 12
 # Items that are searched for at a time; a larger benchmark takes more passes.
 ITEMS_PER_PASS = 20_000
 _SLICE = 1 << 19
@@ -50,6 +54,8 @@ class Space(NamedTuple):
     items: list[Item]
     vectors: np.ndarray
     lengths: np.ndarray
+    # For each length up to ``SHORT``: numbers of the items, and which words of the benchmark they have.
+    short: list[tuple[int, np.ndarray, np.ndarray]]
 
 
 def _find(vocabulary: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -133,8 +139,13 @@ def fit_space(documents: DataFrame, items: list[tuple[int, str, str | None]]) ->
         rarest = words[np.argsort(-weights[terms], kind="stable")[:5]]
         given = _item_words([answer])[0] if answer else rarest
         found.append(Item(item_id, words.tolist(), set((given if len(given) else rarest).tolist())))
+    lengths, short = np.array([len(t) for t in texts]), []
+    for length in np.unique(lengths[lengths <= SHORT]):
+        alike, own = np.flatnonzero(lengths == length), np.zeros(len(vocabulary), bool)
+        own[np.concatenate([numbered[k] for k in alike])] = True
+        short.append((int(length), alike, own))
     return Space(vocabulary, weights.astype(np.float32), directions.astype(np.float32), found,
-                 vectors.astype(np.float32), np.array([len(t) for t in texts]))
+                 vectors.astype(np.float32), lengths, short)
 
 
 def common_subsequence(words: list[int], item: list[int]) -> int:
@@ -149,6 +160,37 @@ def common_subsequence(words: list[int], item: list[int]) -> int:
     return len(item) - state.bit_count()
 
 
+def _vectors(space: Space, term: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Unit vectors of the windows that hold the benchmark words from ``low`` to ``high``."""
+    vectors = np.zeros((len(low), RANK), np.float32)
+    for row, (a, b) in enumerate(zip(low, high, strict=True)):
+        vectors[row] = space.directions[term[a:b]].sum(axis=0)
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+
+
+def _near_short(space: Space, words: Words, cosine: float, share: float) -> Iterator[tuple[int, int, int, int, float]]:
+    """Windows near a short item and just as long, as ``_near`` gives them."""
+    if not space.short:
+        return
+    found, term = _find(space.words, words.hashes)
+    weights = np.full(len(words.hashes), np.mean(space.weights ** 2), np.float64)
+    weights[found] = space.weights[term] ** 2
+    total = np.concatenate(([0.0], np.cumsum(weights)))
+    text_of = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    for length, items, own in space.short:
+        of_items = np.zeros(len(weights))
+        of_items[found[own[term]]] = weights[found[own[term]]]
+        known = np.concatenate(([0.0], np.cumsum(of_items)))
+        begin = np.arange(max(0, len(weights) - length + 1))
+        begin = begin[text_of[begin] == text_of[begin + length - 1]]
+        begin = begin[known[begin + length] - known[begin] >= share * (total[begin + length] - total[begin])]
+        for part in np.split(begin, range(1024, len(begin), 1024)):
+            vectors = _vectors(space, term, np.searchsorted(found, part), np.searchsorted(found, part + length))
+            near = vectors @ space.vectors[items].T
+            for row, item in zip(*np.nonzero(near >= cosine), strict=True):
+                yield text_of[part[row]], part[row], part[row] + length, items[item], float(near[row, item])
+
+
 def _near(space: Space, words: Words, cosine: float, share: float) -> Iterator[tuple[int, int, int, int, float]]:
     """Windows near an item: ``(text, first word, last word, item, cosine)``."""
     step_of, first = _groups(words, STEP)
@@ -169,11 +211,7 @@ def _near(space: Space, words: Words, cosine: float, share: float) -> Iterator[t
         if not len(fits):
             continue
         for part in np.split(begin, range(1024, len(begin), 1024)):
-            vectors = np.zeros((len(part), RANK), np.float32)
-            low, high = np.searchsorted(step_of[found], part), np.searchsorted(step_of[found], end[part])
-            for row, (a, b) in enumerate(zip(low, high, strict=True)):
-                vectors[row] = space.directions[term[a:b]].sum(axis=0)
-            vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+            vectors = _vectors(space, term, np.searchsorted(step_of[found], part), np.searchsorted(step_of[found], end[part]))
             near = vectors @ space.vectors[fits].T
             for row, item in zip(*np.nonzero(near >= cosine), strict=True):
                 text = text_of[part[row]]
@@ -186,7 +224,8 @@ def _leaks(space: Space, texts: pa.Array, cosine: float, min_lcs: float, min_ans
     words, best = hash_words(texts), {}
     if not len(words.hashes):
         return best
-    for text, begin, end, number, near in _near(space, words, cosine, share=0.4):
+    windows = chain(_near(space, words, cosine, share=0.4), _near_short(space, words, cosine, share=0.4))
+    for text, begin, end, number, near in windows:
         item = space.items[number]
         around = len(item.words) // 2
         passage = words.hashes[max(words.first[text], begin - around):min(words.first[text + 1], end + around)].tolist()

@@ -80,6 +80,14 @@ def test_leaks_are_found_and_clean_texts_left(spark, write_text, odd_documents):
     assert benchmark_leaks.find_leaks(odd_documents, benchmark.limit(0)).count() == 0
 
 
+def test_quotes_of_short_items_are_found(spark, write_text):
+    items = [(words * 10 + k, write_text(7000 + words * 10 + k, words)) for words in (2, 4, 6, 8, 12) for k in range(6)]
+    documents = [(i, f"{write_text(i, 41 + i % 8)} {text} {write_text(500 + i, 45)}") for i, text in items]
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(documents, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    assert {(i, i) for i, _ in items} <= {(r["doc_id"], r["item_id"]) for r in found.collect()}
+
+
 def test_common_subsequence():
     assert benchmark_leaks.common_subsequence([1, 9, 2, 3, 8, 5], [1, 2, 3, 4, 5]) == 4
     assert benchmark_leaks.common_subsequence([], [1, 2]) == 0
