@@ -124,14 +124,13 @@ def fit_space(documents: DataFrame, items: list[tuple[int, str, str | None]]) ->
 
     # The benchmark's own passages count as much as the whole corpus.
     numbered = [np.searchsorted(vocabulary, words) for words in texts]
-    counts = np.zeros((len(items), len(vocabulary)), np.float32)
-    for row, terms in zip(counts, numbered, strict=True):
-        np.add.at(row, terms, 1)
-    chance = np.random.default_rng(7).standard_normal((len(vocabulary), RANK))
-    corpus, own = sketch * weights[:, None], (counts.T @ (counts @ chance)) * weights[:, None]
+    chance, own = np.random.default_rng(7).standard_normal((len(vocabulary), RANK)), np.zeros((len(vocabulary), RANK))
+    for terms in numbered:
+        np.add.at(own, terms, chance[terms].sum(axis=0))
+    corpus, own = sketch * weights[:, None], own * weights[:, None]
     sketch = corpus / (np.linalg.norm(corpus) or 1) + own / np.linalg.norm(own)
     directions = np.linalg.svd(sketch, full_matrices=False)[0] * weights[:, None]
-    vectors = counts @ directions
+    vectors = np.array([directions[terms].sum(axis=0) for terms in numbered])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
     found = []

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -88,6 +89,17 @@ def test_quotes_of_short_items_are_found(spark, write_text):
     assert {(i, i) for i, _ in items} <= {(r["doc_id"], r["item_id"]) for r in found.collect()}
 
 
+def test_memory_follows_the_words_of_the_benchmark(spark):
+    items = [(k, " ".join(f"w{k}x{i}" for i in range(10)), None) for k in range(3000)]
+    documents = spark.createDataFrame([(1, items[7][1])], "doc_id long, text string")
+    tracemalloc.start()
+    space = benchmark_leaks.fit_space(documents, items)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # A table of items by words would take 360 MB.
+    assert len(space.items) == 3000 and peak < 250e6
+
+
 def test_common_subsequence():
     assert benchmark_leaks.common_subsequence([1, 9, 2, 3, 8, 5], [1, 2, 3, 4, 5]) == 4
     assert benchmark_leaks.common_subsequence([], [1, 2]) == 0
