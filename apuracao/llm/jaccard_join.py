@@ -8,11 +8,9 @@ of the features that a set has in a chosen subset of parts.  With more parts
 than differences, at least one subset is free of them, so every similar pair
 shares a signature, and no pair is lost.
 
-Spark groups equal signatures.  In each group every class of equal sets is
-paired with one hub, so a group of ``n`` near copies costs ``n`` comparisons.
-Only classes which are still in different components after that are compared
-one by one.  A 512-bit sketch of each set, whose differing bits never exceed
-the differing features, rules out most pairs before their sets are read.
+Spark groups equal signatures, and ``linking`` compares the sets that meet.  A
+512-bit sketch of each set, whose differing bits never exceed the differing
+features, rules out most pairs before their sets are read.
 """
 
 from __future__ import annotations
@@ -28,8 +26,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apuracao.llm.components import connected_components
-from apuracao.llm.shared import written
+from apuracao.llm.linking import class_of, group_classes, with_components
+from apuracao.llm.shared import Scratch, written
 from apuracao.llm.words import hash_words, mix, shingle_sets, slices
 from apuracao.operators.lookup import sized_broadcast
 
@@ -94,11 +92,6 @@ def signatures(features: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def _set_class(features: np.ndarray) -> np.uint64:
-    """One number for a set: equal sets, and only those, share it (but for 64-bit collisions)."""
-    return mix(np.array([mix(features).sum(dtype=np.uint64) + np.uint64(len(features))], np.uint64))[0]
-
-
 def _parity(features: np.ndarray) -> np.ndarray:
     counts = np.bincount((features >> np.uint64(55)).astype(np.int64), minlength=64 * len(PARITY))
     return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
@@ -122,7 +115,7 @@ def _classes(size: int):
             parity = np.stack([_parity(s) for s in sets], axis=1)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(np.array([_set_class(s) for s in sets], np.uint64).view(np.int64)),
+                 pa.array(np.array([class_of(s) for s in sets], np.uint64).view(np.int64)),
                  *map(pa.array, parity)], names=["doc_id", "n_shingles", "class", *PARITY])
     return run
 
@@ -131,7 +124,7 @@ def _signed(size: int, percent: int):
     def run(batches):
         for _, sets in _sets(batches, size):
             found = [signatures(s, percent) for s in sets]
-            of = np.repeat(np.array([_set_class(s) for s in sets], np.uint64), [len(f) for f in found])
+            of = np.repeat(np.array([class_of(s) for s in sets], np.uint64), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(found).view(np.int64)), pa.array(of.view(np.int64))],
                 names=["signature", "class"])
@@ -163,47 +156,6 @@ def _shared(batches):
              pa.array(np.concatenate((each[other], hubs[own])))], names=["signature", "class", "hub"])
 
 
-def _similar(size: int, percent: int):
-    def run(batches):
-        for batch in batches:
-            for rows in slices(batch, "x"):
-                keep = []
-                sets = (shingle_sets(hash_words(rows.column(c)), size) for c in ("x", "y"))
-                for a, b, x, y in zip(rows.column("a").to_pylist(), rows.column("b").to_pylist(), *sets, strict=True):
-                    both = len(np.intersect1d(x, y, assume_unique=True))
-                    keep.append(100 * both >= percent * (len(x) + len(y) - both)
-                                and [_set_class(x).view(np.int64), _set_class(y).view(np.int64)] == [a, b])
-                yield rows.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return run
-
-
-def _linked(pairs: DataFrame, documents: DataFrame, sketches: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the class pairs ``(a, b)`` whose sets are similar enough.
-
-    Sketches rule most of the others out; the texts of the rest are compared.
-    """
-    close = written(pairs.join(sketches.alias("p"), F.expr("a = p.class")).join(sketches.alias("q"), F.expr("b = q.class"))
-                   .where(_may_be_similar(percent)).selectExpr("a", "b", "p.leader as a_id", "q.leader as b_id"))
-    needed = written(close.select(F.explode(F.array("a_id", "b_id")).alias("doc_id")).distinct())
-    texts = written(documents.join(sized_broadcast(needed), "doc_id", "left_semi"))
-    return written(close.join(texts.select(F.col("doc_id").alias("a_id"), F.col("text").alias("x")), "a_id")
-                  .join(texts.select(F.col("doc_id").alias("b_id"), F.col("text").alias("y")), "b_id")
-                  .select("a", "b", "x", "y").mapInArrow(_similar(size, percent), "a long, b long"))
-
-
-def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Members of those signatures whose classes are still in several components."""
-    found = members.select("signature", "class").join(components.withColumnRenamed("node", "class"), "class", "left") \
-        .select("signature", "class", F.coalesce("component", "class").alias("component"))
-    mixed = found.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
-        .where("low <> high").select("signature")
-    return written(found.join(mixed, "signature"))
-
-
-def _pairs(rows: DataFrame, left: str, right: str) -> DataFrame:
-    return rows.select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b")).distinct()
-
-
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents whose shingle sets reach a Jaccard similarity of ``percent`` / 100.
 
@@ -218,44 +170,17 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     parity = ", ".join(f"{c} long" for c in PARITY)
-    rows = written(documents.mapInArrow(_classes(shingle_words),
-                                       f"doc_id long, n_shingles long, class long, {parity}"))
-    sketches = written(rows.where("n_shingles > 0 and doc_id is not null").groupBy("class").agg(
-        F.min("doc_id").alias("leader"), *[F.max(c).alias(c) for c in ("n_shingles", *PARITY)]))
-    named = documents.where("doc_id is not null")
-    shared = written(named.mapInArrow(_signed(shingle_words, percent), "signature long, class long")
-                    .repartition("signature").sortWithinPartitions("signature")
-                    .mapInArrow(_shared, "signature long, class long, hub long").distinct())
-    tried = written(_pairs(shared.where("class <> hub"), "class", "hub"))
-    links = _linked(tried, named, sketches, shingle_words, percent)
-    components = connected_components(links)
-
-    # Where classes are still apart, try the one with the most signatures in common with others.
-    apart = _apart(shared, components)
-    spread = apart.join(apart.groupBy("class").agg(F.count(F.lit(1)).alias("uses")), "class")
-    hubs = spread.groupBy("signature").agg(F.max(F.struct("uses", "class", "component")).alias("hub"))
-    again = written(_pairs(apart.join(hubs, "signature").where("component <> hub.component"), "class", "hub.class")
-                   .join(tried, ["a", "b"], "left_anti"))
-    links = links.union(_linked(again, named, sketches, shingle_words, percent))
-    components = connected_components(links)
-
-    # What is left is compared pair by pair.
-    apart = _apart(apart, components).join(sketches, "class")
-    rest = apart.alias("p").join(apart.alias("q"), F.expr(
-        f"p.signature = q.signature and p.class < q.class and p.component <> q.component and {_may_be_similar(percent)}"))
-    rest = written(_pairs(rest, "p.class", "q.class").join(tried.union(again), ["a", "b"], "left_anti"))
-    more = _linked(rest, named, sketches, shingle_words, percent)
-    if not more.isEmpty():
-        components = connected_components(links.union(more))
-
-    classes = sketches.select("class", "leader")
-    grouped = components.withColumnRenamed("node", "class").join(classes, "class")
-    lowest = grouped.groupBy("component").agg(F.min("leader").alias("component_id"))
-    found = classes.join(grouped.join(lowest, "component").select("class", "component_id"), "class", "left") \
-        .select("class", F.coalesce("component_id", "leader").alias("component_id"))
-    return rows.join(found, "class", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(),
-                                       F.coalesce("component_id", "doc_id")).alias("component_id"))
+    with Scratch(documents.sparkSession) as scratch:
+        rows = scratch.written(documents.mapInArrow(_classes(shingle_words),
+                                                    f"doc_id long, n_shingles long, class long, {parity}"))
+        sets = scratch.written(rows.where("n_shingles > 0 and doc_id is not null").groupBy(F.col("class").alias("of")).agg(
+            F.min("doc_id").alias("leader"), *[F.max(c).alias(c) for c in ("n_shingles", *PARITY)]))
+        named = documents.where("doc_id is not null")
+        shared = named.mapInArrow(_signed(shingle_words, percent), "signature long, class long") \
+            .repartition("signature").sortWithinPartitions("signature") \
+            .mapInArrow(_shared, "signature long, class long, hub long").distinct()
+        components = group_classes(shared, sets, named, _may_be_similar(percent), shingle_words, percent, scratch)
+        return written(with_components(rows, sets, components))
 
 
 def one_of_each_group(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -265,13 +190,14 @@ def one_of_each_group(documents: DataFrame, shingle_words: int = 5, percent: int
     share it, one stays.  Texts without words and rows without a ``doc_id``
     all stay.
     """
-    groups = written(near_duplicates(documents, shingle_words, percent).where("doc_id is not null")
-                    .groupBy(F.col("doc_id").alias("_id"))
-                    .agg(F.bool_or(F.col("component_id") == F.col("doc_id")).alias("leads"), F.count(F.lit(1)).alias("rows")))
-    ids = F.col("doc_id") == F.col("_id")
-    left = documents.join(sized_broadcast(written(groups.where("not leads"))), ids, "left_anti")
-    repeated = written(groups.where("leads and rows > 1"))
+    groups = near_duplicates(documents, shingle_words, percent).where("doc_id is not null").groupBy("doc_id") \
+        .agg(F.bool_or(F.col("component_id") == F.col("doc_id")).alias("leads"), F.count(F.lit(1)).alias("rows"))
+    groups = written(groups.where("not leads or rows > 1"))
+    copies = sized_broadcast(groups.where("not leads").select("doc_id"))
+    left = documents.join(copies, "doc_id", "left_anti").select(documents.columns)
+    repeated = groups.where("leads").select("doc_id")
     if repeated.isEmpty():
         return left
-    again = left.join(sized_broadcast(repeated), ids, "left_semi").dropDuplicates(["doc_id", "text"])
-    return left.join(sized_broadcast(repeated), ids, "left_anti").union(again)
+    repeated = sized_broadcast(repeated)
+    again = left.join(repeated, "doc_id", "left_semi").select(left.columns).dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, "doc_id", "left_anti").select(left.columns).union(again)

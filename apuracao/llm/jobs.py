@@ -16,9 +16,11 @@ from apuracao.llm import (
     jaccard_join,
     labelled,
     line_dedup,
+    minhash_dedup,
     mixing,
     page_text,
     quality,
+    ranked_search,
     token_files,
     top_search,
     toxicity,
@@ -39,6 +41,16 @@ def shingle_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return jaccard_join.near_duplicates(read_table(spark, folder, "documents"), shingle_words=4, percent=85)
 
 
+def minhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their 3-word shingles, and which one of each to keep."""
+    return minhash_dedup.minhash_groups(read_table(spark, folder, "documents"), shingle_words=3, percent=85)
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def write_and_read_tokens(spark: SparkSession, documents: DataFrame,
                           known_words: int = token_files.KNOWN_WORDS) -> DataFrame:
     """Writes ``documents`` as token files in a new shared folder and returns what they hold for each."""

@@ -14,6 +14,8 @@ import pyarrow as pa
 
 _BLANK = np.zeros(256, dtype=bool)
 _BLANK[[0x20, *range(0x09, 0x0E)]] = True
+# All ASCII characters but digits and letters.
+PUNCTUATION = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A"):ord("Z") + 1] += 32
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
@@ -62,10 +64,13 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Hashes every word of every text; words never span two texts."""
+def hash_words(texts: pa.Array, between: np.ndarray = _BLANK) -> Words:
+    """Hashes every word of every text; words never span two texts.
+
+    ``between`` tells for each byte value whether it lies between words.
+    """
     data, offsets = text_bytes(texts)
-    blank = _BLANK[data]
+    blank = between[data]
     begins = np.zeros(len(data) + 1, dtype=bool)
     begins[offsets] = True
     inside = ~blank
