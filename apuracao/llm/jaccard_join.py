@@ -26,16 +26,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apuracao.llm.linking import class_of, group_classes, with_components
+from apuracao.llm.linking import PARITY, class_of, group_classes, parity_allows, parity_of, with_components
 from apuracao.llm.shared import Scratch, written
 from apuracao.llm.words import hash_words, mix, shingle_sets, slices
 from apuracao.operators.lookup import sized_broadcast
 
 # Sizes in a band lie within this factor of each other.
 BAND_GROWTH = 1.5
-# Columns of 64 bits with the parity of a set's feature counts in 512 cells.
-# Each feature that two sets don't share flips one bit at most.
-PARITY = [f"parity{k}" for k in range(8)]
 
 
 class Band(NamedTuple):
@@ -92,17 +89,6 @@ def signatures(features: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def _parity(features: np.ndarray) -> np.ndarray:
-    counts = np.bincount((features >> np.uint64(55)).astype(np.int64), minlength=64 * len(PARITY))
-    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
-
-
-def _may_be_similar(percent: int) -> str:
-    """SQL condition that every pair of similar enough sets ``p`` and ``q`` meets."""
-    flipped = " + ".join(f"bit_count(p.{c} ^ q.{c})" for c in PARITY)
-    return f"({flipped}) * {100 + percent} <= (p.n_shingles + q.n_shingles) * {100 - percent}"
-
-
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
     for batch in batches:
         for rows in slices(batch):
@@ -112,7 +98,7 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Rec
 def _classes(size: int):
     def run(batches):
         for rows, sets in _sets(batches, size):
-            parity = np.stack([_parity(s) for s in sets], axis=1)
+            parity = np.stack([parity_of(s) for s in sets], axis=1)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array(np.array([class_of(s) for s in sets], np.uint64).view(np.int64)),
@@ -132,28 +118,23 @@ def _signed(size: int, percent: int):
 
 
 def _shared(batches):
-    """Classes of every signature that at least two have, with one of them as their hub.
+    """Rows of those signatures that at least two classes have.
 
-    The rows come sorted by signature.  Only the last signature's hub is kept
-    between batches.
+    The rows come sorted by signature.  Only the last one is kept between batches.
     """
-    last = hub = None
+    last, waiting = None, False  # the last row, and whether it is still held back
     for batch in batches:
         if not batch.num_rows:
             continue
         sign, of = (np.asarray(batch.column(c)) for c in ("signature", "class"))
-        starts = np.flatnonzero(np.concatenate(([True], sign[1:] != sign[:-1])))
-        hubs = np.minimum.reduceat(of, starts)
-        if last == sign[0]:
-            hubs[0] = hub
-        each = np.repeat(hubs, np.diff(np.append(starts, len(sign))))
-        other = each != of
-        own = np.logical_or.reduceat(other, starts)
-        last, hub = sign[-1], hubs[-1]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate((sign[other], sign[starts][own]))),
-             pa.array(np.concatenate((of[other], hubs[own]))),
-             pa.array(np.concatenate((each[other], hubs[own])))], names=["signature", "class", "hub"])
+        if last is not None:
+            sign, of = np.append(last[0], sign), np.append(last[1], of)
+        again = sign[1:] == sign[:-1]
+        keep = np.append(again, False) | np.append(False, again)
+        if last is not None and not waiting:
+            keep[0] = False
+        waiting, last = not keep[-1], (sign[-1], of[-1])
+        yield pa.RecordBatch.from_arrays([pa.array(sign[keep]), pa.array(of[keep])], names=["signature", "class"])
 
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -178,8 +159,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         named = documents.where("doc_id is not null")
         shared = named.mapInArrow(_signed(shingle_words, percent), "signature long, class long") \
             .repartition("signature").sortWithinPartitions("signature") \
-            .mapInArrow(_shared, "signature long, class long, hub long").distinct()
-        components = group_classes(shared, sets, named, _may_be_similar(percent), shingle_words, percent, scratch)
+            .mapInArrow(_shared, "signature long, class long").distinct()
+        components = group_classes(shared, sets, named, parity_allows(percent), shingle_words, percent, scratch)
         return written(with_components(rows, sets, components))
 
 

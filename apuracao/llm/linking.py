@@ -1,9 +1,9 @@
 """Groups of similar shingle sets, given the signatures under which similar sets meet.
 
-Equal sets form one class.  Under each signature, all classes are compared
-with one of them, the hub, so a signature of ``n`` near copies costs ``n``
+Equal sets form one class.  Each signature has a hub, and each class is compared
+with the hub that it meets most often, so ``n`` near copies cost ``n``
 comparisons, not ``n * n``.  Where that leaves the classes of a signature in
-several components, a second hub is tried; what then is still apart is compared
+several components, other hubs are tried; what then is still apart is compared
 pair by pair.  So no link is lost that joins two components.
 
 Sketches of the sets rule most pairs out.  For the rest, each hub's text is sent
@@ -27,6 +27,11 @@ from apuracao.operators.lookup import sized_broadcast
 
 # Texts that one copy of a hub's text is compared with.
 BLOCK_TEXTS = 256
+# How often each class is compared with one hub before the rest is compared pair by pair.
+HUB_ROUNDS = 2
+# Columns of 64 bits with the parity of a set's feature counts in 512 cells.
+# Each feature that two sets don't share flips one bit at most.
+PARITY = [f"parity{k}" for k in range(8)]
 
 
 def class_of(features: np.ndarray) -> np.uint64:
@@ -34,6 +39,18 @@ def class_of(features: np.ndarray) -> np.uint64:
     return mix(np.array([mix(features).sum(dtype=np.uint64) + np.uint64(len(features))], np.uint64))[0]
 
 
+def parity_of(features: np.ndarray) -> np.ndarray:
+    """The set's values in the columns ``PARITY``."""
+    counts = np.bincount((features >> np.uint64(55)).astype(np.int64), minlength=64 * len(PARITY))
+    return np.packbits(counts.astype(np.uint8) & 1).view(np.int64)
+
+
+def parity_allows(percent: int) -> str:
+    """SQL condition that every pair of similar enough sets ``p`` and ``q`` meets."""
+    flipped = " + ".join(f"bit_count(p.{c} ^ q.{c})" for c in PARITY)
+    return f"({flipped}) * {100 + percent} <= (p.n_shingles + q.n_shingles) * {100 - percent}"
+
+
 def _compare(size: int, percent: int):
     """Similar pairs among rows sorted by hub and block, where each block starts with the hub's own text."""
     def run(batches):
@@ -91,51 +108,49 @@ def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
     return found.join(mixed, "signature")
 
 
-def with_hubs(members: DataFrame) -> DataFrame:
-    """Those of ``members`` (``signature``, ``class``) whose signature several classes have, with one of them as ``hub``."""
-    hubs = members.groupBy("signature").agg(F.min("class").alias("hub"), F.max("class").alias("last")) \
-        .where("hub <> last").drop("last")
-    return members.join(hubs, "signature").distinct()
+def _hub_pairs(apart: DataFrame) -> DataFrame:
+    """Each class with one hub of another component: the one with which it has the most signatures in common.
 
+    The hub of a signature is the class that has the most signatures in all.
+    """
+    uses = apart.groupBy("class").agg(F.count(F.lit(1)).alias("uses"))
+    hubs = apart.join(uses, "class").groupBy("signature").agg(F.max(F.struct("uses", "class", "component")).alias("top"))
+    common = apart.join(hubs, "signature").where("component <> top.component") \
+        .groupBy("class", F.col("top.class").alias("hub")).agg(F.count(F.lit(1)).alias("common"))
+    return common.groupBy("class").agg(F.max_by("hub", F.struct("common", "hub")).alias("hub"))
 
-def group_classes(shared: DataFrame, sets: DataFrame, documents: DataFrame, may_be_similar: str,
+
+def group_classes(members: DataFrame, sets: DataFrame, documents: DataFrame, may_be_similar: str,
                   size: int, percent: int, scratch: Scratch) -> DataFrame:
     """Components of the classes that links connect: ``(node, component)``, without classes that have no link.
 
-    ``shared`` has ``signature``, ``class`` and ``hub`` for every class of each
-    signature that several have, the hub included.  ``sets`` has one row per
+    ``members`` has ``signature`` and ``class``.  ``sets`` has one row per
     class: ``of`` (the class), ``leader`` (a document that holds it),
     ``n_shingles`` and the columns that ``may_be_similar``, an SQL condition on
     two of its rows ``p`` and ``q``, reads.  ``documents`` has ``doc_id`` and
     ``text``.  All tables, the result too, are written to ``scratch``.
     """
-    shared = scratch.written(shared)
-    tried = scratch.written(_with_sketches(shared.where("class <> hub").select("class", "hub").distinct(),
-                                           sets, may_be_similar))
-    links = confirmed(tried, documents, size, percent, scratch)
-    components = connected_components(links, scratch)
-
-    # Where classes are still apart, try the one with the most signatures in common with others.
-    apart = scratch.written(_apart(shared, components))
-    uses = apart.groupBy("class").agg(F.count(F.lit(1)).alias("uses"))
-    second = apart.join(uses, "class").groupBy("signature") \
-        .agg(F.max(F.struct("uses", "class", "component")).alias("second"))
-    again = apart.join(second, "signature").where("component <> second.component") \
-        .select("class", F.col("second.class").alias("hub")).distinct()
-    again = scratch.written(_with_sketches(again, sets, may_be_similar))
-    links = links.union(confirmed(again, documents, size, percent, scratch))
-    components = connected_components(links, scratch)
+    spark = members.sparkSession
+    components = spark.createDataFrame([], "node long, component long")
+    links, apart = spark.createDataFrame([], "a long, b long"), members
+    for _ in range(HUB_ROUNDS):
+        apart = scratch.written(_apart(apart, components))
+        if apart.isEmpty():
+            return components
+        tried = scratch.written(_with_sketches(_hub_pairs(apart), sets, may_be_similar))
+        links = links.union(confirmed(tried, documents, size, percent, scratch))
+        components = connected_components(links, scratch)
 
     # What is left is compared pair by pair.  Similar sets differ little in size,
     # so only sets of the same or the next size step meet.
     step = F.floor(F.ln("n_shingles") / log(100 / percent)).cast("int")
     rest = scratch.written(_apart(apart, components).join(sets, F.expr("class = of")).withColumn("step", step))
     near = rest.withColumn("step", F.explode(F.expr("array(step - 1, step, step + 1)")))
-    pairs = rest.alias("p").join(near.alias("q"), F.expr(
+    pairs = scratch.written(rest.alias("p").join(near.alias("q"), F.expr(
         f"p.signature = q.signature and p.step = q.step and p.class < q.class and p.component <> q.component "
         f"and {may_be_similar}")).selectExpr("p.class as class", "q.class as hub", "p.leader as doc_id",
-                                             "q.leader as hub_id").distinct()
-    more = confirmed(scratch.written(pairs), documents, size, percent, scratch)
+                                             "q.leader as hub_id").distinct())
+    more = components.limit(0) if pairs.isEmpty() else confirmed(pairs, documents, size, percent, scratch)
     return components if more.isEmpty() else connected_components(links.union(more), scratch)
 
 

@@ -4,7 +4,7 @@ Each text's shingles go through many universal hash functions.  Two sets agree
 on the least value of one function with a chance that equals their Jaccard
 similarity.  The minima are cut into bands; texts that agree on a whole band are
 candidates.  Of each minimum one more bit is kept: similar sets agree on most of
-these bits, which rules out candidates that met by chance.  Whole shingle sets
+these bits, which with another sketch rules out candidates that met by chance.  Whole shingle sets
 confirm the rest, so no link is wrong.  ``BANDS`` bands of ``ROWS`` minima miss a
 pair of similarity 0.8 once in 20,000 times and one of 0.85 once in 4 million.
 """
@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apuracao.llm.linking import class_of, group_classes, with_components, with_hubs
+from apuracao.llm.linking import PARITY, class_of, group_classes, parity_allows, parity_of, with_components
 from apuracao.llm.shared import Scratch, written
 from apuracao.llm.words import hash_words, mix, shingle_sets, slices
 
@@ -72,7 +72,8 @@ def _signed(size: int):
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array(np.array([class_of(s) for s in sets], np.uint64).view(np.int64)), signatures,
-                     *map(pa.array, bits.T)], names=["doc_id", "n_shingles", "class", "signatures", *BITS])
+                     *map(pa.array, bits.T), *map(pa.array, np.stack([parity_of(s) for s in sets], axis=1))],
+                    names=["doc_id", "n_shingles", "class", "signatures", *BITS, *PARITY])
     return run
 
 
@@ -89,18 +90,17 @@ def minhash_groups(documents: DataFrame, shingle_words: int = 5, percent: int =
     share a component, and all of them count as kept or not.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    bits = ", ".join(f"{c} long" for c in BITS)
+    bits = ", ".join(f"{c} long" for c in (*BITS, *PARITY))
     with Scratch(documents.sparkSession) as scratch:
         rows = scratch.written(documents.mapInArrow(
             _signed(shingle_words), f"doc_id long, n_shingles long, class long, signatures array<long>, {bits}"))
         named = rows.where("n_shingles > 0 and doc_id is not null")
         sets = scratch.written(named.groupBy(F.col("class").alias("of")).agg(
-            F.min("doc_id").alias("leader"), *[F.max(c).alias(c) for c in ("n_shingles", *BITS)]))
+            F.min("doc_id").alias("leader"), *[F.max(c).alias(c) for c in ("n_shingles", *BITS, *PARITY)]))
         members = named.select(F.explode("signatures").alias("signature"), "class")
         differing = " + ".join(f"bit_count(p.{c} ^ q.{c})" for c in BITS)
-        alike = (f"{differing} <= {HASHES - least_agreement(percent)} and "
-                 f"least(p.n_shingles, q.n_shingles) * 100 >= greatest(p.n_shingles, q.n_shingles) * {percent}")
-        components = group_classes(with_hubs(members), sets, documents.where("doc_id is not null"), alike,
+        alike = f"{differing} <= {HASHES - least_agreement(percent)} and {parity_allows(percent)}"
+        components = group_classes(members.distinct(), sets, documents.where("doc_id is not null"), alike,
                                    shingle_words, percent, scratch)
         found = with_components(rows, sets, components)
         return written(found.withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True))))
