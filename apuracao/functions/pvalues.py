@@ -7,6 +7,10 @@ Mann-Whitney distribution is a small pandas UDF over ``(n1, n0, u)``.
 
 from __future__ import annotations
 
+from functools import cache
+from itertools import product
+from math import comb
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
@@ -46,38 +50,51 @@ def normal_two_sided(z: Column) -> Column:
     return F.least(F.lit(1.0), erfc(z / F.lit(np.sqrt(2.0))))
 
 
-def mann_whitney_exact_counts(m: int, n: int) -> np.ndarray:
-    """Relative frequency of each U = 0..m*n for samples of sizes m and n.
+# All of 1 to 8 divide it, so partitions into parts up to 8 repeat their pattern at this step.
+PERIOD = 840
+
+
+@cache
+def _partition_pattern(m: int) -> list[int]:
+    """Coefficients of ``(1 - q^840)^(m+1) / ((1 - q) (1 - q) (1 - q^2) ... (1 - q^m))``, a polynomial."""
+    out = [1] + [0] * (PERIOD * (m + 1) - 1)
+    for part in (1, *range(1, m + 1)):
+        for k in range(part, len(out)):  # divided by 1 - q^part
+            out[k] += out[k - part]
+        for k in range(len(out) - 1, PERIOD - 1, -1):  # times 1 - q^840
+            out[k] -= out[k - PERIOD]
+    return out
+
+
+def _partitions_up_to(total: int, m: int) -> int:
+    """In how many ways parts of 1 to ``m`` sum to at most ``total``."""
+    pattern = _partition_pattern(m)
+    return sum(pattern[k] * comb((total - k) // PERIOD + m, m)
+               for k in range(total % PERIOD, min(total + 1, len(pattern)), PERIOD))
+
+
+def mann_whitney_tail(m: int, n: int, u: int) -> int:
+    """How many of the ``comb(m + n, m)`` orders of samples of sizes m (up to 8) and n give at most ``u``.
 
-    The counts are the coefficients of the Gaussian binomial
-    ``prod_{i=1..m} (1 - q^(n+i)) / (1 - q^i)``.  Each factor is applied in
-    turn: a shifted subtraction, then a division by ``1 - q^i``, which is a
-    running sum over every residue class modulo ``i``.  The array is
-    rescaled after each factor so large sizes stay within float range.
+    These are the partitions of at most ``u`` into up to m parts of at most n.
+    The bound on the parts is taken out by inclusion and exclusion, so time and
+    memory don't grow with the sample sizes.
     """
-    m, n = int(min(m, n)), int(max(m, n))
-    size = m * n + 1
-    coeffs = np.zeros(size, dtype=np.float64)
-    coeffs[0] = 1.0
-    for i in range(1, m + 1):
-        shift = n + i
-        if shift < size:
-            coeffs[shift:] -= coeffs[: size - shift].copy()
-        for r in range(i):
-            coeffs[r::i] = np.cumsum(coeffs[r::i])
-        coeffs /= coeffs.sum()
-    return coeffs
+    count = 0
+    for chosen in product((0, 1), repeat=m):
+        rest = u - sum(chosen) * n - sum(k for k, used in enumerate(chosen, 1) if used)
+        if rest >= 0:
+            count += (-1) ** sum(chosen) * _partitions_up_to(rest, m)
+    return count
 
 
 def mann_whitney_exact_p_value(n1: int, n0: int, u: float) -> float | None:
-    """Two-sided exact p-value: twice the smaller tail of U, capped at 1."""
+    """Two-sided exact p-value: twice the smaller tail of U, capped at 1; one sample has at most 8 values."""
     if n1 <= 0 or n0 <= 0 or u is None or np.isnan(u):
         return None
-    freq = mann_whitney_exact_counts(n1, n0)
-    u_hi = max(float(u), n1 * n0 - float(u))
-    k = int(np.ceil(u_hi - 1e-9))
-    upper = float(freq[k:].sum()) if k < len(freq) else 0.0
-    return float(min(1.0, 2.0 * upper))
+    m, n = sorted((n1, n0))
+    tail = mann_whitney_tail(m, n, int(np.floor(min(u, n1 * n0 - u) + 1e-9)))
+    return min(1.0, 2 * tail / comb(m + n, m))
 
 
 @F.pandas_udf(DoubleType())

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from apuracao.operators.reuse import reused
 from apuracao.plans import breakdowns, deliveries, descriptive, electorate, inferential, quality, reports
+from apuracao.session import ensure_checkpoint_dir
+from apuracao.sources import column_types
 from apuracao.sources.sinks import new_output_dir, write_csv
 from apuracao.sources.tables import candidates, candidates_in_order, read_table, section_votes, vote_file_lines
 
@@ -238,8 +240,14 @@ def inferential_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deputy_votes_staging(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.stage_deputy_votes(section_votes(spark, folder),
-                                      new_output_dir(spark, "staging"))
+    """Federal deputy totals, staged state by state; a stopped run over the same files is continued."""
+    return reports.resumed_staging(section_votes(spark, folder), f"{ensure_checkpoint_dir(spark)}/staging")
+
+
+def published_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Both analyses' result files, each one CSV file, and what they hold."""
+    return reports.published_results(section_votes(spark, folder), candidates(spark, folder),
+                                     candidates_in_order(spark, folder), new_output_dir(spark, "published"))
 
 
 # ---- streaming jobs: the vote table's files are consumed as a stream until none is left
@@ -336,5 +344,16 @@ def section_delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def strict_read_violations(spark: SparkSession, folder: str) -> DataFrame:
     """What makes a strict typed reading of the delivered files fail."""
-    lines = vote_file_lines(spark, folder).unionByName(read_table(spark, folder, "standard_file_lines"))
-    return deliveries.strict_read_violations(lines)
+    return deliveries.strict_read_violations(_delivered_lines(spark, folder))
+
+
+def _delivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return vote_file_lines(spark, folder).unionByName(read_table(spark, folder, "standard_file_lines"))
+
+
+def delivered_column_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Type of every column of the delivered files, which are also written as typed tables."""
+    lines = _delivered_lines(spark, folder)
+    types = reused(column_types.column_types(lines))
+    column_types.write_typed_tables(lines, types, new_output_dir(spark, "typed-files"))
+    return types

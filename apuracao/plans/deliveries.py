@@ -93,8 +93,9 @@ def strict_read_violations(lines: DataFrame) -> DataFrame:
     """
     lines = lines.select("source_file", F.col("line_no").cast("bigint").alias("line_no"),
                          F.split(F.regexp_replace("line", r'\A"|"\z', ""), '";"', -1).alias("fields"))
-    headers = lines.groupBy("source_file").agg(F.max(F.when(F.col("line_no") == 1, F.col("fields"))).alias("names"))
-    headers = headers.withColumn("names", F.coalesce("names", F.array().cast("array<string>")))
+    headers = lines.select("source_file").distinct().join(
+        lines.where("line_no = 1").select("source_file", F.col("fields").alias("names")), "source_file", "left") \
+        .withColumn("names", F.coalesce("names", F.array().cast("array<string>")))
     absent = headers.select("source_file", F.lit(1).cast("bigint").alias("line_no"), F.explode(F.array_except(
         F.array(*map(F.lit, STRICT_HEADERS)), "names")).alias("coluna"), F.lit(None).cast("string").alias("valor"))
     values = lines.where("line_no > 1").join(sized_broadcast(headers), "source_file").select(

@@ -231,6 +231,9 @@ def municipality_table(votes_df: DataFrame, cands_in_order: DataFrame) -> DataFr
 RANKING_COLUMNS = ["grupo_lula", "posicao", "SG_UF", "CD_MUNICIPIO", "NM_MUNICIPIO",
                    "num_eleitores", "perc_lula", "perc_votos_mulheres_fed",
                    "perc_votos_mulheres_est", "perc_votos_mulheres_total"]
+RANKING_SCHEMA = ("grupo_lula string, posicao int, SG_UF string, CD_MUNICIPIO bigint, NM_MUNICIPIO string, "
+                  "num_eleitores bigint, perc_lula double, perc_votos_mulheres_fed double, "
+                  "perc_votos_mulheres_est double, perc_votos_mulheres_total double")
 
 
 def rank_order() -> list:

@@ -2,8 +2,8 @@
 
 The tolerant reading (:func:`vote_files_ingest`) maps header spellings by
 name and drops bad files whole, as the inferential analysis needs; the strict
-reading (:func:`descriptive_report_from_files`) fails on any file the
-descriptive analysis could not read.
+reading (:func:`descriptive_report_from_files`) leaves out every folder that
+holds a file the descriptive analysis could not read.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apuracao.operators.lookup import sized_broadcast
-from apuracao.plans import inferential, reports
+from apuracao.plans import descriptive, inferential, reports
+from apuracao.plans.deliveries import strict_read_violations
 from apuracao.sources import delivered
 from apuracao.sources.tables import STATES
 
@@ -69,35 +70,71 @@ def _status(spark: SparkSession, root: str, rows: DataFrame, dropped: DataFrame)
                     .alias("n_linhas_agregadas"))
 
 
-def votes_from_files(spark: SparkSession, root: str) -> DataFrame:
-    """Section-vote rows from the national files and the state files whose status is 'ok'."""
+def votes_from_files(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Section-vote rows from the national files and the state files whose status is 'ok', and every file's status."""
     rows, dropped = delivered.ingest(spark, root)
-    ok = _status(spark, root, rows, dropped).where(F.col("status") == "ok").select(
-        F.concat_ws("/", "lote", F.concat(F.lit(delivered.FILE_PREFIX), "SG_UF", F.lit(".csv")))
-        .alias("source_file")).checkpoint(eager=True)
+    status = _status(spark, root, rows, dropped).checkpoint(eager=True)
+    ok = status.where(F.col("status") == "ok").select(
+        F.concat_ws("/", "lote", F.concat(F.lit(delivered.FILE_PREFIX), "SG_UF", F.lit(".csv"))).alias("source_file"))
     national = rows.where(F.col("source_file").endswith("/" + delivered.file_name("BR")))
     states = rows.join(sized_broadcast(ok), "source_file", "left_semi")
-    return delivered.as_section_votes(national.unionByName(states))
+    return delivered.as_section_votes(national.unionByName(states)), status
 
 
-def inferential_table_from_files(spark: SparkSession, root: str, cands: DataFrame) -> DataFrame:
-    """The inferential comparison table over delivered files, tolerating missing and bad states."""
-    votes = votes_from_files(spark, root)
-    return inferential.comparison_table(votes, cands)
+def inferential_report_from_files(spark: SparkSession, root: str, cands: DataFrame, out_dir: str) -> DataFrame:
+    """The inferential comparison table over delivered files, tolerating missing and bad states.
 
-
-def inferential_report_from_files(spark: SparkSession, root: str, cands: DataFrame,
-                                  out_dir: str | None = None) -> DataFrame:
-    votes = votes_from_files(spark, root)
-    table = inferential.comparison_table(votes, cands)
-    if out_dir:
-        table = table.checkpoint(eager=True)
-        reports.write_inferential_files(table, out_dir, votes)
+    Its files are written to ``out_dir``, with the status of every state's file.
+    """
+    votes, status = votes_from_files(spark, root)
+    reports.write_state_status(status, out_dir)
+    table = inferential.comparison_table(votes, cands).checkpoint(eager=True)
+    reports.write_inferential_files(table, out_dir, votes)
     return table
 
 
+def rejected_folders(lines: DataFrame, paths: list[str]) -> DataFrame:
+    """Delivery folders that the strict reading refuses, each with its first reason: ``lote``, ``motivo``.
+
+    A folder needs a national file, and none of its files may be empty, lack a
+    standard header or hold a value that is no integer where one is needed.
+    ``lines`` are those of the files ``paths``.
+    """
+    spark = lines.sparkSession
+    breaches = strict_read_violations(lines)
+    faults = breaches.select("source_file", F.concat_ws(
+        "", F.lit("line "), "line_no", F.lit(": "), "coluna",
+        F.when((F.col("line_no") == 1) & F.col("valor").isNull(), F.lit(" is missing"))
+        .otherwise(F.concat(F.lit(" is no integer: "), F.coalesce("valor", F.lit("(none)"))))).alias("fault"), "line_no")
+    files = spark.createDataFrame([("/".join(p.split("/")[-2:]),) for p in paths], "source_file string")
+    empty = files.join(lines.select("source_file").distinct(), "source_file", "left_anti") \
+        .select("source_file", F.lit("the file is empty").alias("fault"), F.lit(0).cast("bigint").alias("line_no"))
+    folder = F.substring_index("source_file", "/", 1).alias("lote")
+    first = faults.union(empty).groupBy(folder).agg(F.min(F.struct("source_file", "line_no", "fault")).alias("first")) \
+        .select("lote", F.concat_ws(": ", "first.source_file", "first.fault").alias("motivo"))
+    national = files.where(F.col("source_file").endswith("/" + delivered.file_name("BR"))).select(folder)
+    headless = files.select(folder).distinct().join(national, "lote", "left_anti") \
+        .select("lote", F.lit("there is no national file").alias("motivo"))
+    return first.union(headless).groupBy("lote").agg(F.min("motivo").alias("motivo"))
+
+
 def descriptive_report_from_files(spark: SparkSession, root: str, cands_in_order: DataFrame,
                                   out_dir: str) -> DataFrame:
-    """The descriptive job on delivered files read strictly; fails before writing on a bad file."""
-    votes = delivered.strict_read(spark, root)
-    return reports.descriptive_report(votes, cands_in_order, out_dir)
+    """The descriptive job on delivered files, read strictly and folder by folder.
+
+    A folder with any fault is left out whole and logged with its reason (see
+    :func:`rejected_folders`).  Without any accepted folder no file is written
+    and there are no rows.
+    """
+    paths = delivered.pattern_paths(spark, root)
+    lines, heads = delivered.read_delivery(spark, paths)
+    rejected = rejected_folders(lines, paths).checkpoint(eager=True)
+    reasons = {row["lote"]: row["motivo"] for row in rejected.toLocalIterator()}
+    for lote, reason in sorted(reasons.items()):
+        log.warning("%s rejected: %s", lote, reason)
+    if not {p.split("/")[-2] for p in paths} - reasons.keys():
+        return spark.createDataFrame([], descriptive.RANKING_SCHEMA)
+    folder = F.substring_index("source_file", "/", 1)
+    refused = sized_broadcast(rejected.select("lote"))
+    accepted = lines.join(refused, folder == refused["lote"], "left_anti")
+    return reports.descriptive_report(delivered.strict_rows(accepted, heads), cands_in_order, out_dir)

@@ -29,7 +29,8 @@ from apuracao.operators.reuse import reused
 from apuracao.plans import descriptive, inferential
 from apuracao.plans.selection import (FINALIST_A, FINALIST_B, MUNICIPALITY, municipality_cols,
                                       presidential_rows)
-from apuracao.sources.sinks import committed, list_dirs, write_csv
+from apuracao.sources.sinks import (BYTE_ORDER_MARK, committed, first_line, input_key, list_dirs,
+                                    path_exists, write_csv)
 from apuracao.sources.tables import STATES
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,7 @@ STATS_FILE = "estatisticas_descritivas.csv"
 COMPARISON_FILE = "analise_municipal_lula_deputadas_2022.csv"
 SUMMARY_FILE = "resumo_estatistico.csv"
 TESTS_FILE = "resultados_testes.csv"
+STATUS_FILE = "situacao_por_estado.csv"
 SUMMARY_HEADERS = ["Grupo", "N", "Média", "Mediana", "Desvio_Padrão", "Mínimo", "Máximo"]
 TESTS_HEADERS = ["Teste", "Estatística", "P-valor"]
 
@@ -117,6 +119,48 @@ def write_inferential_files(table: DataFrame, out_dir: str, votes_df: DataFrame
               headers=TESTS_HEADERS)
 
 
+def write_state_status(status: DataFrame, out_dir: str) -> None:
+    """Which states gave federal deputy totals, and how many rows: a file beside the results, and the log."""
+    status = reused(status)
+    write_csv(status.orderBy(*status.columns), f"{out_dir}/{STATUS_FILE}")
+    for row in status.where("status <> 'ok'").toLocalIterator():
+        log.warning("no federal deputy totals: %s", ", ".join(map(str, row)))
+
+
+def staged_status(staged: DataFrame) -> DataFrame:
+    """Status and row count of each of the 27 states in the staging area."""
+    states = staged.sparkSession.createDataFrame([(uf,) for uf in STATES], "SG_UF string")
+    counts = staged.groupBy("SG_UF").agg(F.count(F.lit(1)).alias("n"))
+    return states.join(counts, "SG_UF", "left").select(
+        "SG_UF", F.when(F.col("n") > 0, "ok").otherwise("no data").alias("status"),
+        F.coalesce("n", F.lit(0)).alias("n_linhas_agregadas"))
+
+
+def published_results(votes_df: DataFrame, cands: DataFrame, cands_in_order: DataFrame, out_dir: str) -> DataFrame:
+    """Runs both analyses, publishes their six result files in ``out_dir`` and lists them.
+
+    One row per file, read back from what was written: ``arquivo``,
+    ``com_bom`` (whether it begins with a byte-order mark), ``cabecalho`` (its
+    header line) and ``n_linhas`` (its records).  Nothing is written if the
+    registry holds no deputy candidacy.
+    """
+    spark = votes_df.sparkSession
+    descriptive_report(votes_df, cands_in_order, out_dir)
+    staged = stage_deputy_votes(votes_df, f"{out_dir}/staging")
+    write_state_status(staged_status(staged), out_dir)
+    table = reused(inferential.comparison_table_from(inferential.runoff_share(votes_df),
+                                                     women_share_from_staging(staged, cands)))
+    write_inferential_files(table, out_dir)
+    listed = []
+    for name in (LOW_FILE, HIGH_FILE, STATS_FILE, COMPARISON_FILE, SUMMARY_FILE, TESTS_FILE):
+        path = f"{out_dir}/{name}"
+        header = first_line(spark, path)
+        # Names hold no line breaks, so each record is one line.
+        records = spark.read.text(path).count() - 1
+        listed.append((name, header.startswith(BYTE_ORDER_MARK), header.lstrip(BYTE_ORDER_MARK), records))
+    return spark.createDataFrame(listed, "arquivo string, com_bom boolean, cabecalho string, n_linhas bigint")
+
+
 def inferential_report(votes_df: DataFrame, cands: DataFrame, out_dir: str,
                        staging_dir: str | None = None) -> DataFrame:
     """Runs the inferential job end to end and returns the comparison table.
@@ -127,6 +171,7 @@ def inferential_report(votes_df: DataFrame, cands: DataFrame, out_dir: str,
     runoff = inferential.runoff_share(votes_df)
     if staging_dir:
         staged = stage_deputy_votes(votes_df, staging_dir)
+        write_state_status(staged_status(staged), out_dir)
         women = women_share_from_staging(staged, cands)
     else:
         women = inferential.women_share_federal(votes_df, cands)
@@ -167,6 +212,22 @@ def stage_deputy_votes(votes_df: DataFrame, staging_dir: str, run_id: str | None
     return read_staging(spark, root)
 
 
+def resumed_staging(votes_df: DataFrame, staging_dir: str) -> DataFrame:
+    """:func:`stage_deputy_votes` which goes on with the last run over the same input files if it was stopped.
+
+    Each input has its own folder with numbered runs.  A run that ended is
+    marked, so the next call starts a new one.
+    """
+    root = f"{staging_dir.rstrip('/')}/{input_key(votes_df)}"
+    spark, runs = votes_df.sparkSession, list_dirs(votes_df.sparkSession, root)
+    last = max(map(int, runs), default=0)
+    done = last == 0 or path_exists(spark, f"{root}/{last}/_complete")
+    run = str(last + 1 if done else last)
+    staged = stage_deputy_votes(votes_df, root, run_id=run)
+    spark.range(1).write.mode("overwrite").parquet(f"{root}/{run}/_complete")
+    return staged
+
+
 STAGING_SCHEMA = "CD_MUNICIPIO bigint, NM_MUNICIPIO string, NR_VOTAVEL int, QT_VOTOS bigint"
 
 

@@ -7,8 +7,7 @@ header name per file, never by position.
 
 Reading plan: one scan of the text, whatever the number of files.
 
-1. every file is read as lines (Latin-1 decoded by the CSV reader with no
-   separator or quote, so each line is one string) and written to Parquet with
+1. every file is read as lines, blank ones included, and written to Parquet with
    its file, split and order.  Spark chooses splits anew whenever it reads the
    text, by the cores it has at that time, so everything else comes from this
    one copy.  An aggregate gives one row per file split: its line count, first
@@ -72,7 +71,7 @@ def read_delivery(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, Dat
 
     Returns ``(lines, heads)``: ``lines`` is ``(source_file, line_no, line)``
     for every line, ``heads`` is ``(source_file, line)`` for line 1 of every
-    file.  ``source_file`` is ``<batch>/<file name>``.  The text is read
+    file that has one.  ``source_file`` is ``<batch>/<file name>``.  The text is read
     once, into a Parquet copy in the checkpoint folder; line numbers and headers
     come from that copy, so they agree with the lines whatever happens to the
     cluster in between.
@@ -80,13 +79,9 @@ def read_delivery(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, Dat
     if not paths:
         empty_lines = spark.createDataFrame([], "source_file string, line_no bigint, line string")
         return empty_lines, spark.createDataFrame([], "source_file string, line string")
-    raw = (spark.read.option("encoding", "ISO-8859-1").option("sep", "\u0000")
-           .option("quote", "\u0000").option("escape", "\u0000").option("header", False)
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("mode", "PERMISSIVE").schema("line string")
-           .csv(paths))
-    rows = raw.select(
-        F.coalesce(F.col("line"), F.lit("")).alias("line"),
+    # The text reader keeps every physical line and its bytes as they are.
+    rows = spark.read.text(paths).select(
+        F.decode(F.col("value").cast("binary"), "ISO-8859-1").alias("line"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_seq"))
@@ -209,52 +204,31 @@ def as_section_votes(rows: DataFrame) -> DataFrame:
         F.col("QT_VOTOS").alias("qt_votos"))
 
 
-class StrictReadError(ValueError):
-    """A delivered file lacks a standard column or has an unparsable integer."""
+def pattern_paths(spark: SparkSession, root: str) -> list[str]:
+    """Every ``<root>/<batch>/votacao_secao_2022_*.csv``, whatever its code."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/*/{FILE_PREFIX}*.csv")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern) or []
+    return sorted(str(s.getPath().toString()) for s in found)
 
 
-STRICT_COLUMNS = ["NR_TURNO", "CD_CARGO", "SG_UF", "CD_MUNICIPIO", "NM_MUNICIPIO",
-                  "NR_VOTAVEL", "QT_VOTOS"]
-STRICT_INTEGERS = ["NR_TURNO", "CD_CARGO", "CD_MUNICIPIO", "QT_VOTOS"]
+def strict_rows(lines: DataFrame, heads: DataFrame) -> DataFrame:
+    """Data lines of files with the exact standard names, in the column layout of ``section_votes``.
 
-
-def strict_read(spark: SparkSession, root: str) -> DataFrame:
-    """Every ``votacao_secao_2022_*.csv`` of every batch, with the exact standard names.
-
-    Raises :class:`StrictReadError` when a file lacks one of the required
-    names (spelled exactly) or a required integer does not parse in some line.
+    The office is ``CD_CARGO``, also where a file has ``CD_CARGO_PERGUNTA``.
     """
-    root = root.rstrip("/")
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{root}/*/{FILE_PREFIX}*.csv")
-    found = pattern.getFileSystem(conf).globStatus(pattern) or []
-    paths = sorted(str(s.getPath().toString()) for s in found)
-    lines, head_lines = read_delivery(spark, paths)
-    heads = head_lines.select("source_file", split_fields(F.col("line")).alias("_names"))
+    names = ["NR_TURNO", "CD_CARGO", "SG_UF", "CD_MUNICIPIO", "NM_MUNICIPIO", "NR_VOTAVEL", "QT_VOTOS"]
+    heads = heads.select("source_file", split_fields(F.col("line")).alias("_names"))
     positions = heads.select("source_file", *[
-        F.array_position("_names", F.lit(c)).cast("int").alias("_p_" + c) for c in STRICT_COLUMNS])
-    missing = positions.where(F.least(*[F.col("_p_" + c) for c in STRICT_COLUMNS]) == 0)
-    bad_header = missing.select("source_file").limit(1).collect()
-    if bad_header:
-        raise StrictReadError(f"{bad_header[0][0]}: a standard column is missing")
+        F.array_position("_names", F.lit(c)).cast("int").alias("_p_" + c) for c in names])
     data = lines.where(F.col("line_no") > 1).join(sized_broadcast(positions), "source_file")
     fields = split_fields(F.col("line"))
-    text = data.select("source_file", *[_field(fields, F.col("_p_" + c)).alias(c)
-                                         for c in STRICT_COLUMNS])
-    fails = F.lit(False)
-    for c in STRICT_INTEGERS:
-        fails = fails | F.expr(f"try_cast({c} AS {TYPED_COLUMNS[c]})").isNull()
-    bad_value = text.where(fails).select("source_file").limit(1).collect()
-    if bad_value:
-        raise StrictReadError(f"{bad_value[0][0]}: a value does not parse as an integer")
-    return text.select(
+    text = {c: _field(fields, F.col("_p_" + c)) for c in names}
+    return data.select(
         F.regexp_extract("source_file", r"([^/]+)$", 1).alias("source_file"),
-        F.col("NR_TURNO").cast("tinyint").alias("nr_turno"),
-        F.col("CD_CARGO").cast("tinyint").alias("cd_cargo"),
+        text["NR_TURNO"].try_cast("tinyint").alias("nr_turno"),
+        text["CD_CARGO"].try_cast("tinyint").alias("cd_cargo"),
         F.lit(None).cast("tinyint").alias("cd_cargo_pergunta"),
-        F.col("SG_UF").alias("sg_uf"), F.col("CD_MUNICIPIO").cast("bigint").alias("cd_municipio"),
-        F.col("NM_MUNICIPIO").alias("nm_municipio"),
+        text["SG_UF"].alias("sg_uf"), text["CD_MUNICIPIO"].try_cast("bigint").alias("cd_municipio"),
+        text["NM_MUNICIPIO"].alias("nm_municipio"),
         F.lit(None).cast("int").alias("nr_zona"), F.lit(None).cast("int").alias("nr_secao"),
-        F.expr("try_cast(NR_VOTAVEL AS int)").alias("nr_votavel"),
-        F.col("QT_VOTOS").cast("int").alias("qt_votos"))
+        text["NR_VOTAVEL"].try_cast("int").alias("nr_votavel"), text["QT_VOTOS"].try_cast("int").alias("qt_votos"))

@@ -1,12 +1,15 @@
 """CSV outputs and restartable staging areas.
 
-Outputs are Spark CSV folders (one part file per task, in order when the
-DataFrame is sorted), comma-separated UTF-8 with a header.  A byte-order
-mark is written, where asked, as a U+FEFF prefix of the first column name.
+Each result is one comma-separated UTF-8 file with one header line.  Spark
+writes the rows in parts; the file system then copies the parts, in order,
+behind the header.  Rows pass neither Python nor one task.
 """
 
 from __future__ import annotations
 
+import csv
+import hashlib
+import io
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,25 +17,45 @@ from pyspark.sql import DataFrame, SparkSession
 from apuracao.session import ensure_checkpoint_dir
 
 
+BYTE_ORDER_MARK = "\ufeff"
+
+
 def write_csv(df: DataFrame, path: str, bom: bool = False,
               headers: list[str] | None = None) -> str:
-    """Writes ``df`` as CSV under ``path`` (overwritten) and returns the path.
+    """Writes ``df`` as the one CSV file ``path``, replacing it, and returns the path.
 
-    ``headers`` renames the columns for the file only.  Values are written as
-    they are: quotes escaped by doubling, no trimming.
+    ``headers`` renames the columns for the file only; ``bom`` begins it with a
+    byte-order mark.  Values are written as they are: quotes escaped by
+    doubling, no trimming.  The rows of a sorted ``df`` keep their order.
     """
-    names = list(headers) if headers else list(df.columns)
-    if bom:
-        names[0] = "﻿" + names[0]
-    out = df.toDF(*names)
-    (out.write.mode("overwrite")
-        .option("header", True).option("sep", ",").option("encoding", "UTF-8")
+    first = io.StringIO()
+    csv.writer(first, lineterminator="\n").writerow(headers or df.columns)
+    parts = f"{path}.parts-{uuid.uuid4().hex}"
+    (df.write.option("header", False).option("sep", ",").option("encoding", "UTF-8")
         .option("quote", '"').option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path))
+        .csv(parts))
+    join_parts(df.sparkSession, parts, path, (BYTE_ORDER_MARK * bom + first.getvalue()).encode())
     return path
 
 
+def join_parts(spark: SparkSession, parts: str, path: str, first: bytes = b"") -> None:
+    """Joins the part files that this run wrote to ``parts`` into the file ``path``, after ``first``, and deletes them."""
+    fs, folder = _fs(spark, parts)
+    copy = spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.copyBytes
+    out = fs.create(_fs(spark, path)[1], True)
+    try:
+        out.write(bytearray(first))
+        for part in sorted((s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")),
+                           key=lambda p: p.getName()):
+            source = fs.open(part)
+            copy(source, out, 1 << 16, False)
+            source.close()
+    finally:
+        out.close()
+    fs.delete(folder, True)
+
+
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run's outputs inside the session's checkpoint folder."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
@@ -61,3 +84,21 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def first_line(spark: SparkSession, path: str) -> str:
+    """First line of a UTF-8 text file, a byte-order mark included (Spark's own readers drop it)."""
+    fs, p = _fs(spark, path)
+    java = spark.sparkContext._jvm.java.io
+    reader = java.BufferedReader(java.InputStreamReader(fs.open(p), "UTF-8"))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
+def input_key(df: DataFrame) -> str:
+    """A name for the files that ``df`` reads: it changes when one is added, removed or rewritten."""
+    states = [(f, *_fs(df.sparkSession, f)) for f in sorted(df.inputFiles())]
+    marks = [f"{f} {fs.getFileStatus(p).getLen()} {fs.getFileStatus(p).getModificationTime()}" for f, fs, p in states]
+    return hashlib.sha256("\n".join(marks).encode()).hexdigest()[:16]

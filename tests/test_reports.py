@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import os
 
-from apuracao.plans import reports
-from apuracao.sources.tables import candidates, section_votes
+import pytest
+from pyspark.sql import functions as F
+
+from apuracao import jobs
+from apuracao.plans import descriptive, reports
+from apuracao.sources.sinks import write_csv
+from apuracao.sources.tables import candidates, candidates_in_order, section_votes
 from helpers import duckdb_rows
 
 RUNOFF_TOTALS = """
@@ -36,3 +41,39 @@ def test_comparison_file_has_one_column_per_runoff_number(spark, sf001, scratch_
         key = (r["SG_UF"], int(r["CD_MUNICIPIO"]), r["NM_MUNICIPIO"])
         for n, c in zip(numbers, number_cols):
             assert r[c] == str(totals.get((*key, n), 0)), (key, c)
+
+
+def test_a_sorted_table_becomes_one_file(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "out.csv")
+    for count in (3000, 0):
+        rows = spark.range(count).select("id", F.concat(F.lit('say "á", '), "id").alias("texto")).repartition(7)
+        write_csv(rows.orderBy(F.desc("id")), path, bom=True, headers=["n", "o, p"])
+        with open(path, encoding="utf-8", newline="") as f:
+            lines = f.read().split("\n")
+        assert lines == ['\ufeffn,"o, p"', *[f'{k},"say ""á"", {k}"' for k in range(count - 1, -1, -1)], ""]
+    assert [name for name in os.listdir(scratch_dir) if not name.startswith(".")] == ["out.csv"]
+
+
+def test_published_files_hold_the_results(spark, sf001, scratch_dir):
+    votes, registry = section_votes(spark, sf001), candidates_in_order(spark, sf001)
+    listed = {r["arquivo"]: r for r in reports.published_results(
+        votes, candidates(spark, sf001), registry, scratch_dir).collect()}
+    table, rankings = jobs.comparison_table(spark, sf001), jobs.municipality_rankings(spark, sf001).collect()
+    assert len(listed) == 6 and [r["com_bom"] for _, r in sorted(listed.items())] == [True, False, False, False, True, True]
+    assert listed[reports.COMPARISON_FILE]["cabecalho"] == ",".join(table.columns)
+    assert listed[reports.COMPARISON_FILE]["n_linhas"] == table.count()
+    assert listed[reports.TESTS_FILE]["n_linhas"] == 3 and listed[reports.SUMMARY_FILE]["n_linhas"] == 2
+    for name, group in ((reports.LOW_FILE, descriptive.LOW_GROUP), (reports.HIGH_FILE, descriptive.HIGH_GROUP)):
+        with open(os.path.join(scratch_dir, name), encoding="utf-8") as f:
+            names = [line.split(",")[1] for line in f.read().splitlines()[1:]]
+        assert names == [r["NM_MUNICIPIO"] for r in sorted(rankings, key=lambda r: r["posicao"]) if r["grupo_lula"] == group]
+    with open(os.path.join(scratch_dir, reports.STATUS_FILE), encoding="utf-8") as f:
+        assert len(f.read().splitlines()) == 28
+
+
+def test_nothing_is_published_without_deputy_candidacies(spark, sf0001, scratch_dir):
+    out = os.path.join(scratch_dir, "none")
+    registry = candidates_in_order(spark, sf0001).limit(0)
+    with pytest.raises(descriptive.EmptyRegistryError):
+        reports.published_results(section_votes(spark, sf0001), registry, registry, out)
+    assert not os.path.exists(out)

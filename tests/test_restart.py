@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from apuracao.plans import descriptive, inferential, reports
@@ -86,3 +87,25 @@ def test_fresh_staging_reads_the_votes_anew_and_keeps_every_state(spark, sf0001,
     again = reports.stage_deputy_votes(changed, scratch_dir)
     assert again.where("SG_UF = 'ZZ'").count() > 0
     assert rows_of(again) == rows_of(inferential.deputy_votes_by_number(changed))
+
+
+def test_staging_continues_its_own_run_over_the_same_files(spark, sf0001, scratch_dir, monkeypatch):
+    votes = section_votes(spark, sf0001)
+    expected, whole = rows_of(inferential.deputy_votes_by_number(votes)), reports.stage_deputy_votes
+
+    def stopped(votes_df, staging_dir, run_id):
+        whole(votes_df, staging_dir, run_id, states=["AC", "SP"])
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(reports, "stage_deputy_votes", stopped)
+    with pytest.raises(KeyboardInterrupt):
+        reports.resumed_staging(votes, scratch_dir)
+    monkeypatch.setattr(reports, "stage_deputy_votes", whole)
+    [run] = [os.path.join(scratch_dir, key, "1") for key in os.listdir(scratch_dir)]
+    before = os.stat(os.path.join(run, "SG_UF=AC", "_SUCCESS")).st_mtime_ns
+    staged = reports.resumed_staging(votes, scratch_dir)
+    assert rows_of(staged, ["SG_UF", "CD_MUNICIPIO", "NM_MUNICIPIO", "NR_VOTAVEL", "QT_VOTOS"]) == expected
+    assert os.stat(os.path.join(run, "SG_UF=AC", "_SUCCESS")).st_mtime_ns == before
+    assert os.listdir(os.path.dirname(run)) == ["1"]
+    reports.resumed_staging(votes, scratch_dir)
+    assert sorted(os.listdir(os.path.dirname(run))) == ["1", "2"]  # the first run had ended

@@ -7,16 +7,21 @@ from __future__ import annotations
 
 import itertools
 import math
+import statistics
+import tracemalloc
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from apuracao.functions import pvalues
 from apuracao.operators.models import logistic_fit
 from apuracao.operators.ordering import running_totals
 from apuracao.operators.resampling import bootstrap_difference, permutation_test
 from apuracao.operators.summary import exact_medians, modes
 from apuracao.operators.twosample import comparison
+from apuracao.plans import inferential
 
 
 def make(spark, values, groups, parts=3):
@@ -204,3 +209,43 @@ def test_group_statistics_against_brute_force(spark):
         assert r["n_municipios"] == want["n_municipios"]
         assert r["mediana_perc_mulheres_total"] == want["mediana_perc_mulheres_total"]
         assert r["moda_perc_mulheres_total"] == want["moda_perc_mulheres_total"]
+
+
+def test_u_tail_counts_equal_enumeration():
+    for m, n in ((1, 1), (2, 5), (3, 4), (5, 6), (8, 3)):
+        small, large = sorted((m, n))
+        sums = [sum(c) - small * (small - 1) // 2 for c in itertools.combinations(range(m + n), small)]
+        for u in range(m * n + 1):
+            assert pvalues.mann_whitney_tail(small, large, u) == sum(s <= u for s in sums)
+
+
+def test_u_tail_of_huge_samples_is_exact_and_small():
+    m, n = 8, 100_000_000
+    tracemalloc.start()
+    tails = [pvalues.mann_whitney_tail(m, n, u) for u in (0, 1, m * n // 3, m * n)]
+    assert tracemalloc.get_traced_memory()[1] < 20_000_000
+    tracemalloc.stop()
+    assert tails[:2] == [1, 2] and tails[3] == math.comb(m + n, m)
+    # U is nearly normal here.
+    z = (m * n / 3 - m * n / 2) / math.sqrt(m * n * (m + n + 1) / 12)
+    assert tails[2] / tails[3] == pytest.approx(0.5 * math.erfc(-z / math.sqrt(2)), abs=0.01)
+
+
+def test_known_p_values(spark):
+    """Two samples of ten with ties, against values from published tables of t and a hand-computed normal U."""
+    a = [3.0, 4.0, 4.0, 5.0, 6.0, 7.0, 7.0, 8.0, 9.0, 10.0]
+    b = [1.0, 2.0, 3.0, 3.0, 4.0, 4.0, 5.0, 5.0, 6.0, 7.0]
+    rows = [(1, x) for x in a] + [(0, x) for x in b]
+    table = spark.createDataFrame(rows, "grupo_lula int, perc_votos_mulheres double")
+    found = {r["Teste"]: r for r in inferential.comparison_tests(table).collect()}
+    t = (6.3 - 4.0) / math.sqrt((statistics.variance(a) + statistics.variance(b)) / 10)
+    assert found["Teste t de Student"]["Estatistica"] == pytest.approx(t)
+    # Student's density with 18 degrees of freedom, summed over the tail.
+    step = 1e-3
+    c = math.gamma(9.5) / (math.sqrt(18 * math.pi) * math.gamma(9))
+    tail = sum(c * (1 + (t + (k + 0.5) * step) ** 2 / 18) ** -9.5 for k in range(100_000)) * step
+    assert found["Teste t de Student"]["P_valor"] == pytest.approx(2 * tail, rel=1e-5)
+    u = sum((x > y) + 0.5 * (x == y) for x in a for y in b)
+    ties = sum(k ** 3 - k for k in Counter(a + b).values())
+    z = (abs(u - 50) - 0.5) / math.sqrt(100 / 12 * (21 - ties / (20 * 19)))
+    assert found["Mann-Whitney U"]["P_valor"] == pytest.approx(math.erfc(z / math.sqrt(2)))
