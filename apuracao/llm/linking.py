@@ -108,13 +108,15 @@ def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
     return found.join(mixed, "signature")
 
 
-def _hub_pairs(apart: DataFrame) -> DataFrame:
+def _hub_pairs(apart: DataFrame, turn: int) -> DataFrame:
     """Each class with one hub of another component: the one with which it has the most signatures in common.
 
-    The hub of a signature is the class that has the most signatures in all.
+    At first, the hub of a signature is its class with the most signatures in
+    all.  Later turns draw the hubs anew, so that no class meets the same one again.
     """
-    uses = apart.groupBy("class").agg(F.count(F.lit(1)).alias("uses"))
-    hubs = apart.join(uses, "class").groupBy("signature").agg(F.max(F.struct("uses", "class", "component")).alias("top"))
+    rank = F.count(F.lit(1)) if turn == 0 else F.xxhash64("class", F.lit(turn))
+    ranks = apart.groupBy("class").agg(rank.alias("rank"))
+    hubs = apart.join(ranks, "class").groupBy("signature").agg(F.max(F.struct("rank", "class", "component")).alias("top"))
     common = apart.join(hubs, "signature").where("component <> top.component") \
         .groupBy("class", F.col("top.class").alias("hub")).agg(F.count(F.lit(1)).alias("common"))
     return common.groupBy("class").agg(F.max_by("hub", F.struct("common", "hub")).alias("hub"))
@@ -133,11 +135,11 @@ def group_classes(members: DataFrame, sets: DataFrame, documents: DataFrame, may
     spark = members.sparkSession
     components = spark.createDataFrame([], "node long, component long")
     links, apart = spark.createDataFrame([], "a long, b long"), members
-    for _ in range(HUB_ROUNDS):
+    for turn in range(HUB_ROUNDS):
         apart = scratch.written(_apart(apart, components))
         if apart.isEmpty():
             return components
-        tried = scratch.written(_with_sketches(_hub_pairs(apart), sets, may_be_similar))
+        tried = scratch.written(_with_sketches(_hub_pairs(apart, turn), sets, may_be_similar))
         links = links.union(confirmed(tried, documents, size, percent, scratch))
         components = connected_components(links, scratch)
 

@@ -70,7 +70,7 @@ def mix_sources(documents: DataFrame, target_entropy: float | None = None, repet
 
     Returns all columns of ``documents`` (of which ``doc_id``, ``text`` and
     ``source`` are read) and ``n_tokens``, ``copy`` (from 1) and ``position``
-    (0 to 1).  In the order of ``position``, every stretch has the sources at
+    (0 to 1), which replace columns of these names.  In the order of ``position``, every stretch has the sources at
     their weights.  Rows with a null source form a source of their own; null
     and empty texts count one token; equal rows are taken together.
     """
