@@ -24,7 +24,10 @@ def _log1p_exp(z: Column) -> Column:
 
 def logistic_fit(df: DataFrame, label: str, feature: str, max_iter: int = 100,
                  tol: float = 1e-10) -> DataFrame:
-    """One row ``n, intercepto, coeficiente, log_verossimilhanca`` (fit values NULL when no MLE exists)."""
+    """One row ``n, intercepto, coeficiente, log_verossimilhanca`` (fit values NULL when no MLE exists).
+
+    Raises ``ArithmeticError`` if ``max_iter`` steps don't reach the tolerance.
+    """
     spark = df.sparkSession
     # Every Newton step reads the rows again, so they are materialised once.
     rows = reused(df.where(F.col(label).isNotNull() & F.col(feature).isNotNull()).select(
@@ -57,6 +60,8 @@ def logistic_fit(df: DataFrame, label: str, feature: str, max_iter: int = 100,
         b0, b1 = b0 + d0, b1 + d1
         if max(abs(d0), abs(d1)) < tol * (1 + max(abs(b0), abs(b1))):
             break
+    else:
+        raise ArithmeticError(f"the logistic fit did not converge in {max_iter} steps")
     z = F.lit(b0) + F.lit(b1) * x
     loglik = rows.agg(F.sum(y * z - _log1p_exp(z)).alias("ll")).first()["ll"]
     return spark.createDataFrame([(n, b0, b1, float(loglik))], schema)

@@ -47,13 +47,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used as
     it is; a local session without the setting (tests, a laptop) gets a fresh
-    temporary folder so ``DataFrame.checkpoint`` works.
+    temporary folder so ``DataFrame.checkpoint`` works.  On a cluster without
+    the setting this raises ``ValueError``.
     """
     current = checkpoint_dir(spark)
     if not current:
         existing = spark.sparkContext._jsc.sc().getCheckpointDir()
         if existing.isDefined():
             return existing.get()
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that driver and executors share")
         current = tempfile.mkdtemp(prefix="apuracao-ckpt-")
     spark.sparkContext.setCheckpointDir(current)
     return current
