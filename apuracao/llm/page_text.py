@@ -6,6 +6,9 @@ Texts which stay the same on nearly all aligned pages belong to the template;
 what varies fills its slots.  The page's text is what fills the article's slots.
 Menus, adverts and the like vary as well, and are told by their element or name.
 
+Two pages are enough to learn from, if they hold different articles.  Few pages
+may share a line by chance, so there it must also stand at the same place.
+
 A host's pages are dealt into groups of about ``GROUP_BYTES``, each of which
 learns the template for itself, so no host is too large for a task.
 """
@@ -25,8 +28,16 @@ from apuracao.operators.lookup import sized_broadcast
 from apuracao.operators.reuse import reused
 
 GROUP_BYTES = 8 << 20
-# A text is the template's if this share of at least so many pages has it.
-TEMPLATE_SHARE, TEMPLATE_PAGES = 0.95, 20
+# A text is the template's if this share of the other pages has it where the typical page does.
+TEMPLATE_SHARE = 0.95
+# With fewer pages than this, it must be as far from the start or end of its slot on each of them.
+MANY_PAGES = 20
+# Two pages hold different articles if so many words of each are its own, and less than this share of its word pairs is in both.
+OWN_WORDS, COPIED_SHARE = 12, 0.3
+# Elements nested deeper than this are taken as part of the one at this depth.
+MAX_DEPTH = 120
+# Repeated records (like a term and its description) may consist of so many differently named elements.
+RECORD = 3
 
 # Elements that run on within a line of text.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp "
@@ -44,6 +55,12 @@ _AROUND_NAMES = frozenset("ad ads advert adverts advertisement advertising spons
                           "breadcrumbs header footer comment comments disqus reply replies share sharing social related "
                           "recommended newsletter subscribe signup popup modal overlay paywall".split())
 _MAIN = frozenset(("article", "main"))
+# A form that holds one of these is wrapped around the page and no part of it.
+_STRUCTURE = _MAIN | frozenset("nav header footer aside h1".split())
+# Within these, inline elements are running text whatever their names are.
+_PROSE = frozenset("p pre li dd dt td th blockquote figcaption h1 h2 h3 h4 h5 h6".split())
+# An element that someone forgot to close ends where one of these starts.
+_NEVER_INSIDE = _STRUCTURE | frozenset("section p ul ol table h2 h3 h4 h5 h6".split())
 # Starting one of these ends the open elements named with it, up to a container.
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
@@ -52,16 +69,22 @@ _CONTAINERS = frozenset("ul ol dl table tbody thead tfoot td th div section arti
 
 
 class Node:
-    """A block element: its name for matching, its child nodes, and the numbers of its own texts."""
+    """A block element: its name for matching, its child nodes, and the numbers of its own texts.
+
+    ``home`` is the node that takes its texts and children, another one only below ``MAX_DEPTH``.
+    """
 
-    __slots__ = ("tag", "name", "around", "children", "texts")
+    __slots__ = ("tag", "name", "named", "around", "wraps", "parent", "home", "children", "texts")
 
     def __init__(self, tag: str, attributes: dict[str, str | None]):
         names = f"{attributes.get('class') or ''} {attributes.get('id') or ''}"
         self.tag, self.name = tag, f"{tag} {names.split()[0] if names.strip() else ''}"
         words = re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower())
-        self.around = tag in _AROUND or (attributes.get("role") or "").lower() in _AROUND_ROLES or (
+        self.named = (attributes.get("role") or "").lower() in _AROUND_ROLES or (
             tag not in _MAIN and tag not in ("html", "body") and not _AROUND_NAMES.isdisjoint(words))
+        self.around, self.wraps = tag in _AROUND, False
+        self.parent: Node | None = None
+        self.home = self
         self.children: list[Node] = []
         self.texts: list[int] = []
 
@@ -76,41 +99,55 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.root = Node("html", {})
-        self.open, self.silent, self.line = [self.root], None, []
+        self.nodes, self.open, self.silent, self.line = [self.root], [self.root], None, []
+        self.tags = Counter(("html",))
         self.texts: list[str] = []
-        self.main: list[bool] = []
-        self.around: list[bool] = []
+        self.holders: list[Node] = []
         self.feed(html)
         self.close()
         self._end_line()
+        self.main, self.around = self._surroundings()
+
+    def _surroundings(self) -> tuple[list[bool], list[bool]]:
+        inside: dict[int, tuple[bool, bool, bool]] = {}
+        for node in self.nodes:
+            main, element, name = inside.get(id(node.parent), (False, False, False))
+            # An article may stand in a block that is named after its sidebar.
+            name = node.named or (name and node.tag not in _MAIN)
+            inside[id(node)] = main or node.tag in _MAIN, element or (node.around and not node.wraps), name
+        found = [inside[id(node)] for node in self.holders]
+        return [main for main, _, _ in found], [element or name for _, element, name in found]
 
     def _end_line(self) -> None:
         text = " ".join("".join(self.line).split())
         self.line = []
         if text:
-            self.open[-1].texts.append(len(self.texts))
+            self.open[-1].home.texts.append(len(self.texts))
             self.texts.append(text)
-            self.main.append(any(n.tag in _MAIN for n in self.open))
-            # An article may stand in a block that is named after its sidebar.
-            inner = next((k for k in range(len(self.open) - 1, -1, -1) if self.open[k].tag in _MAIN), 0)
-            self.around.append(any(n.around for n in self.open[inner:]) or any(
-                n.tag in _AROUND for n in self.open[:inner]))
+            self.holders.append(self.open[-1])
+
+    def _cut(self, place: int) -> None:
+        self.tags.subtract(node.tag for node in self.open[place:])
+        del self.open[place:]
 
     def _close(self, tags: set[str] | frozenset[str]) -> None:
+        if not any(self.tags[tag] for tag in tags):
+            return
         for place in range(len(self.open) - 1, 0, -1):
             if self.open[place].tag in tags:
-                del self.open[place:]
+                self._cut(place)
                 return
             if self.open[place].tag in _CONTAINERS:
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.silent == "head" and tag not in _VOID and tag not in _SILENT and tag != "title":
+        if self.silent == "head" and tag not in _VOID and tag not in _SILENT and tag != "title" or (
+                self.silent in ("button", "select") and tag in _NEVER_INSIDE):
             self.silent = None
         if self.silent:
             return
         node = Node(tag, dict(attrs))
-        if tag in _INLINE and not node.around:
+        if tag in _INLINE and (not node.named or self.open[-1].tag in _PROSE):
             return
         self._end_line()
         if tag in _VOID or tag in ("html", "body"):
@@ -120,18 +157,27 @@ class Page(HTMLParser):
             return
         self._close({"p"})
         self._close(_ENDS.get(tag, frozenset()))
-        self.open[-1].children.append(node)
+        node.parent = self.open[-1]
+        if tag in _STRUCTURE and self.tags["form"]:
+            for outer in self.open:
+                outer.wraps = outer.wraps or outer.tag == "form"
+        if len(self.open) < MAX_DEPTH:
+            node.parent.children.append(node)
+        else:
+            node.home = node.parent.home
+        self.nodes.append(node)
         self.open.append(node)
+        self.tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
             self.silent = None if tag == self.silent else self.silent
             return
-        place = next((k for k in range(len(self.open) - 1, 0, -1) if self.open[k].tag == tag), None)
-        if place is not None or tag not in _INLINE:
+        place = next(k for k in range(len(self.open) - 1, -1, -1) if self.open[k].tag == tag) if self.tags[tag] else 0
+        if place or tag not in _INLINE:
             self._end_line()
-        if place is not None:
-            del self.open[place:]
+        if place:
+            self._cut(place)
 
     def handle_data(self, data: str) -> None:
         if not self.silent:
@@ -139,7 +185,7 @@ class Page(HTMLParser):
 
 
 class Slot:
-    """Neighbouring nodes of one name, taken as one repeated node: all their texts and children."""
+    """Nodes of one name that follow each other, or alternate in records, as one repeated node with all they hold."""
 
     __slots__ = ("name", "texts", "children")
 
@@ -147,51 +193,81 @@ class Slot:
         self.name = nodes[0].name
         self.texts = [text for node in nodes for text in node.texts]
         runs: list[list[Node]] = []
-        for child in (c for node in nodes for c in node.children):
-            if runs and runs[-1][0].name == child.name:
-                runs[-1].append(child)
-            else:
-                runs.append([child])
+        for node in nodes:
+            for child in node.children:
+                run = next((r for r in runs[:-RECORD - 1:-1] if r[0].name == child.name), None)
+                if run is None:
+                    runs.append([child])
+                else:
+                    run.append(child)
         self.children = [Slot(run) for run in runs]
 
 
-def match_trees(left: Slot, right: Slot) -> tuple[int, list[tuple[Slot, Slot]]]:
+def match_trees(left: Slot, right: Slot) -> list[tuple[Slot, Slot]]:
     """Simple tree matching: the most pairs of equally named slots that keep order and descent."""
     if left.name != right.name:
-        return 0, []
-    best = [[(0, [])] * (len(right.children) + 1) for _ in range(len(left.children) + 1)]
-    for i, a in enumerate(left.children):
-        for j, b in enumerate(right.children):
-            found = max(best[i][j + 1], best[i + 1][j], key=lambda m: m[0])
-            size, pairs = match_trees(a, b)
-            if size and best[i][j][0] + size > found[0]:
-                found = best[i][j][0] + size, [*best[i][j][1], *pairs]
-            best[i + 1][j + 1] = found
-    size, pairs = best[-1][-1]
-    return size + 1, [(left, right), *pairs]
+        return []
+    found = {(i, j): match_trees(a, b) for i, a in enumerate(left.children) for j, b in enumerate(right.children)
+             if a.name == b.name}
+    # most[i][j]: pairs among the first i and the first j children.
+    most = [[0] * (len(right.children) + 1)]
+    for i in range(len(left.children)):
+        above, row = most[-1], [0]
+        for j in range(len(right.children)):
+            row.append(max(above[j + 1], row[j], above[j] + len(found.get((i, j), ()))))
+        most.append(row)
+    pairs, i, j = [(left, right)], len(left.children), len(right.children)
+    while i and j:
+        if most[i][j] == most[i - 1][j]:
+            i -= 1
+        elif most[i][j] == most[i][j - 1]:
+            j -= 1
+        else:
+            i, j = i - 1, j - 1
+            pairs += found[i, j]
+    return pairs
+
+
+def _differ(mine: list[str], theirs: list[str]) -> bool:
+    """Whether what two pages don't share are two articles, and not one with a few changes."""
+    pairs = []
+    for texts in (mine, theirs):
+        words = " ".join(texts).split()
+        if len(words) < OWN_WORDS:
+            return False
+        pairs.append(set(zip(words, words[1:], strict=False)))
+    return len(pairs[0] & pairs[1]) < COPIED_SHARE * min(map(len, pairs))
 
 
 def template_texts(pages: list[Page]) -> list[set[int]]:
     """For each page, the numbers of those texts that belong to the template.
 
-    Pages that share most of their text with the typical page are copies of it
-    and say nothing about what the template holds.
+    Copies of the typical page, also slightly changed ones, say nothing about
+    what the template holds; those of another page count once.
     """
     typical = sorted(range(len(pages)), key=lambda k: (sum(map(len, pages[k].texts)), k))[len(pages) // 2]
     sample = pages[typical]
-    root = Slot([sample.root])
-    seen, shared, aligned = Counter(), Counter(), []
+    root, usual = Slot([sample.root]), set(sample.texts)
+    aligned, known, seen, shared, first, last = [], set(), Counter(), Counter(), Counter(), Counter()
     for page in pages:
-        pairs = match_trees(root, Slot([page.root]))[1]
-        same = [(id(a), {sample.texts[k] for k in a.texts}, b, {page.texts[k] for k in b.texts}) for a, b in pairs]
+        same = [(a, b) for a, b in match_trees(root, Slot([page.root])) if a.texts and b.texts]
         aligned.append(same)
-        common = sum(len(t) for _, mine, _, theirs in same for t in mine & theirs)
-        if 2 * common < sum(map(len, page.texts)):
-            for slot, mine, _, theirs in same:
-                seen.update((slot, text) for text in mine)
-                shared.update((slot, text) for text in mine & theirs)
-    fixed = {key for key, n in seen.items() if n >= TEMPLATE_PAGES and shared[key] >= TEMPLATE_SHARE * n}
-    return [{k for slot, _, b, _ in same for k in b.texts if (slot, page.texts[k]) in fixed}
+        own = [text for text, around in zip(page.texts, page.around, strict=True) if not around and text not in usual]
+        texts = set(page.texts)
+        others = [text for text, around in zip(sample.texts, sample.around, strict=True) if not around and text not in texts]
+        if tuple(own) in known or not _differ(own, others):
+            continue
+        known.add(tuple(own))
+        for a, b in same:
+            mine, theirs = [sample.texts[k] for k in a.texts], [page.texts[k] for k in b.texts]
+            both = set(mine) & set(theirs)
+            seen.update((id(a), text) for text in set(mine))
+            shared.update((id(a), text) for text in both)
+            first.update((id(a), text) for text in both if mine.index(text) == theirs.index(text))
+            last.update((id(a), text) for text in both if mine[::-1].index(text) == theirs[::-1].index(text))
+    fixed = {key for key, n in seen.items() if shared[key] >= TEMPLATE_SHARE * n and (
+        n >= MANY_PAGES or n in (first[key], last[key]))}
+    return [{k for a, b in same for k in b.texts if (id(a), page.texts[k]) in fixed}
             for page, same in zip(pages, aligned, strict=True)]
 
 

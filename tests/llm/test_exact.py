@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import zlib
 
 import numpy as np
@@ -90,3 +91,57 @@ def test_page_text_leaves_out_what_surrounds_it(spark, write_text):
         pages = spark.createDataFrame(rows, "page_id long, url string, html string")
         found = {r["page_id"]: r["text"] for r in page_text.extract_pages(pages).collect()}
         assert found == {**{k: f"Head&line {k} One bold text {write_text(k, 9)}" for k in range(40)}, 98: "", 99: ""}
+
+
+def main_text(*pages):
+    return page_text.main_texts(list(pages))
+
+
+@pytest.mark.parametrize("size", [2, 3, 19, 40])
+def test_hosts_of_any_size_learn_their_notices(write_text, size):
+    """Constant notices without telling names, heavier than the articles; one page is a copy with a changed word."""
+    notice = write_text(999, 60)
+    articles = [f"{write_text(k, 20)} {write_text(k + 500, 20)}" for k in range(size)]
+    articles.append(articles[0].replace(articles[0].split()[7], "changed"))
+    found = main_text(*(f"<body><p>{notice}</p><div><h1>{a[:90]}</h1><p>{a}</p></div><p>Call us" for a in articles))
+    assert found == [f"{a[:90].strip()} {a}" for a in articles]
+
+
+def test_copies_alone_keep_their_text(write_text):
+    article = [write_text(k, 15) for k in range(5)]
+    changed = [*article[:2], article[2].replace(article[2].split()[3], "changed"), *article[3:]]
+    pages = ["".join(f"<p>{line}</p>" for line in lines) for lines in (article, article, changed)]
+    assert main_text(*pages) == [" ".join(lines) for lines in (article, article, changed)]
+
+
+def test_unusual_pages():
+    assert main_text("<div>" * 3000 + "deep" + "</div>" * 3000 + "<p>end") == ["deep end"]
+    assert main_text("<form action='/'><div><nav>menu</nav><h1>Head</h1><p>Text</p><form>mail</form></div></form>") == ["Head Text"]
+    assert main_text("<button>Menu<article><h1>Head</h1><p>Text</p></article>") == ["Head Text"]
+    assert main_text("<article><pre><span class='hljs-comment'># note</span>\nx = 1</pre></article>") == ["# note x = 1"]
+    assert main_text("<article><p>Text</p><form><p>Your mail</p></form></article>") == ["Text"]
+
+
+def test_long_lists_of_records_are_aligned_quickly():
+    pages = ["<dl>" + "".join(f"<dt>term {k}<dd>meaning {k} of {n}" for k in range(5000)) + "</dl>" for n in range(2)]
+    roots = [page_text.Slot([page_text.Page(html).root]) for html in pages]
+    assert [a.name.strip() for a, _ in page_text.match_trees(*roots)] == ["html", "dl", "dd", "dt"]
+
+
+def most_pairs(left, right):
+    """Size of the best alignment, found by trying every way to skip or pair the first children."""
+    def rows(a, b):
+        if not a or not b:
+            return 0
+        return max(rows(a[1:], b), rows(a, b[1:]), most_pairs(a[0], b[0]) + rows(a[1:], b[1:]) if a[0].name == b[0].name else 0)
+    return 1 + rows(left.children, right.children) if left.name == right.name else 0
+
+
+def test_alignment_equals_brute_force():
+    chance = random.Random(3)
+
+    def tree(depth):
+        return "".join(f"<div class={chance.choice('abcdefg')}>{tree(depth - 1)}</div>" for _ in range(chance.randrange(5))) if depth else ""
+    for _ in range(150):
+        left, right = (page_text.Slot([page_text.Page(tree(3)).root]) for _ in range(2))
+        assert len(page_text.match_trees(left, right)) == most_pairs(left, right)
