@@ -6,7 +6,8 @@
    decomposition), weighted by inverse passage frequency.
 2. A second pass moves windows over every text.  Windows near an item by
    cosine in that space are compared with it word by word: the longest common
-   subsequence must cover most of the item, and the item's answer must be there.
+   subsequence must cover most of the item, and if the item has an answer, most
+   of its words must be there.
 
 Only benchmark words have directions; no other word adds to a product with an
 item.  Words count by their 64-bit hashes, A-Z as a-z.
@@ -134,10 +135,9 @@ def fit_space(documents: DataFrame, items: list[tuple[int, str, str | None]]) ->
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
 
     found = []
-    for (item_id, _, answer), words, terms in zip(items, texts, numbered, strict=True):
-        rarest = words[np.argsort(-weights[terms], kind="stable")[:5]]
-        given = _item_words([answer])[0] if answer else rarest
-        found.append(Item(item_id, words.tolist(), set((given if len(given) else rarest).tolist())))
+    answers = _item_words([answer or "" for _, _, answer in items])
+    for (item_id, _, _), words, answer in zip(items, texts, answers, strict=True):
+        found.append(Item(item_id, words.tolist(), set(answer.tolist())))
     lengths, short = np.array([len(t) for t in texts]), []
     for length in np.unique(lengths[lengths <= SHORT]):
         alike, own = np.flatnonzero(lengths == length), np.zeros(len(vocabulary), bool)
@@ -229,10 +229,10 @@ def _leaks(space: Space, texts: pa.Array, cosine: float, min_lcs: float, min_ans
         around = len(item.words) // 2
         passage = words.hashes[max(words.first[text], begin - around):min(words.first[text + 1], end + around)].tolist()
         common = common_subsequence(passage, item.words) / len(item.words)
-        answer = len(item.answer.intersection(passage)) / len(item.answer)
-        if common >= min_lcs and answer >= min_answer:
+        answer = len(item.answer.intersection(passage)) / len(item.answer) if item.answer else None
+        if common >= min_lcs and (answer is None or answer >= min_answer):
             key = int(text), item.item_id
-            best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (near, common, answer), key=lambda m: (m[1], m[0]))
+            best[key] = max(best.get(key, (0.0, 0.0, None)), (near, common, answer), key=lambda m: (m[1], m[0]))
     return best
 
 
@@ -250,10 +250,10 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, cosine: float = 0.5,
                min_answer: float = 0.6) -> DataFrame:
     """Every document and benchmark item of which it holds most words in order.
 
-    ``benchmark`` has ``item_id``, ``text`` and, if there are any, ``answer``;
-    an item without an answer is asked for its five rarest words.  Returns
-    ``doc_id``, ``item_id``, the window's latent ``cosine``, ``lcs_share`` (the
-    item's share in the longest common subsequence) and ``answer_share``.
+    ``benchmark`` has ``item_id``, ``text`` and, if there are any, ``answer``.
+    Returns ``doc_id``, ``item_id``, the window's latent ``cosine``,
+    ``lcs_share`` (the item's share in the longest common subsequence) and
+    ``answer_share``, which is null for items without an answer.
 
     Null and empty texts and items match nothing.  Repeated documents are
     listed once for each row, a null ``doc_id`` as null.

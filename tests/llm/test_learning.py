@@ -81,6 +81,29 @@ def test_leaks_are_found_and_clean_texts_left(spark, write_text, odd_documents):
     assert benchmark_leaks.find_leaks(odd_documents, benchmark.limit(0)).count() == 0
 
 
+def test_paraphrases_as_brute_force_finds_them(spark, write_text):
+    """A tenth to a third of an item's words are replaced; brute force compares every window with every item."""
+    chance = random.Random(11)
+    items = [(k, write_text(3000 + k, chance.choice([16, 30, 60]))) for k in range(30)]
+    documents = [(100 + k, write_text(k, 150)) for k in range(20)]
+    for k, item in items:
+        words = item.split()
+        for place in chance.sample(range(len(words)), round(len(words) * chance.choice([0.1, 0.2, 0.25, 0.33]))):
+            words[place] = write_text(chance.randrange(9999), 1)
+        documents.append((k, f"{write_text(400 + k, 45)} {' '.join(words)} {write_text(600 + k, 50)}"))
+    expected = set()
+    for doc_id, text in documents:
+        words = text.split()
+        for k, item in items:
+            item = item.split()
+            if any(benchmark_leaks.common_subsequence(words[a:a + len(item)], item) >= 0.7 * len(item) for a in range(len(words))):
+                expected.add((doc_id, k))
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(documents, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    found = {(r["doc_id"], r["item_id"]) for r in found.collect()}
+    assert len(expected) > 15 and found <= expected and len(found) >= 0.9 * len(expected)
+
+
 def test_quotes_of_short_items_are_found(spark, write_text):
     items = [(words * 10 + k, write_text(7000 + words * 10 + k, words)) for words in (2, 4, 6, 8, 12) for k in range(6)]
     documents = [(i, f"{write_text(i, 41 + i % 8)} {text} {write_text(500 + i, 45)}") for i, text in items]
