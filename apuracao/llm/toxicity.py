@@ -6,6 +6,11 @@ the first is likely toxic.  Abuse is often a single word in a long harmless
 text, so a window is one word with the blanks around it, and a document is
 judged by its most telling window.  Words of three letters or fewer save too
 few bytes to be told from chance.
+
+Threats and insults can also be made of ordinary words.  Where single words
+leave toxic documents of the sample unexplained, a second pair of dictionaries
+is trained on passages of a few words, and windows of that length are compared
+with them.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -32,16 +37,26 @@ _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 _ORDINARY_WORDS, _ORDINARY_BYTES, _TOXIC_BYTES = 20_000, 1 << 15, 1 << 14
 # Windows whose lengths a Python worker remembers: some 100 bytes each.
 _KNOWN_WINDOWS = 500_000
+# Words in a longer window, and how many toxic documents it takes to learn from such windows.
+_PASSAGE, _LEAST_TOXIC = 4, 20
+Pairs = frozenset[tuple[bytes, bytes]]
 # Range of length differences, in bytes, that are told apart.
 _LEAST, _MOST = -8, 24
 
 
 class Model(NamedTuple):
-    """Contents of both dictionaries, and the score for each difference from ``_LEAST`` on."""
+    """Contents of both dictionaries, and the score for each difference from ``_LEAST`` on.
+
+    ``passages`` is the model for longer windows, if there is one; it judges
+    the texts which single words don't show to be toxic.  ``starts`` has the
+    first two words of its toxic passages: other windows save too little.
+    """
 
     toxic: bytes
     ordinary: bytes
     scores: np.ndarray
+    starts: Pairs | None = None
+    passages: Model | None = None
 
 
 def _window(word: bytes) -> bytes:
@@ -61,9 +76,13 @@ def _dictionary(words: list[tuple[bytes, int]], size: int) -> bytes:
 
 
 class Distance:
-    """Bytes that the toxic dictionary saves on a window over the ordinary one."""
+    """Bytes that the toxic dictionary saves on a window over the ordinary one.
+
+    Windows are single words, or with ``starts`` the passages that begin like that.
+    """
 
-    def __init__(self, toxic: bytes, ordinary: bytes):
+    def __init__(self, toxic: bytes, ordinary: bytes, starts: Pairs | None = None):
+        self.starts = starts
         self.compress = [zstandard.ZstdCompressor(
             level=3, write_content_size=False, write_checksum=False, write_dict_id=False,
             dict_data=zstandard.ZstdCompressionDict(content + _AFTER + _BEFORE, dict_type=zstandard.DICT_TYPE_RAWCONTENT),
@@ -80,17 +99,32 @@ class Distance:
                 self.known[word] = saved
         return saved
 
+    def windows(self, text: bytes) -> set[bytes]:
+        words = text.split()
+        if self.starts is None:
+            return set(words)
+        return {b" ".join(words[k:k + _PASSAGE]) for k, pair in enumerate(zip(words, words[1:], strict=False)) if pair in self.starts}
+
     def of_texts(self, texts: pa.Array) -> np.ndarray:
         """The largest saving in each text; the least possible for a text without words."""
         data, offsets = text_bytes(texts)
         data = data.tobytes().translate(_LOWER)
-        return np.array([max(map(self, set(data[a:b].split())), default=_LEAST)
+        return np.array([max(map(self, self.windows(data[a:b])), default=_LEAST)
                          for a, b in zip(offsets[:-1], offsets[1:], strict=True)], np.int64)
 
 
 @cache
-def _distance(toxic: bytes, ordinary: bytes) -> Distance:
-    return Distance(toxic, ordinary)
+def _distance(toxic: bytes, ordinary: bytes, starts: Pairs | None = None) -> Distance:
+    return Distance(toxic, ordinary, starts)
+
+
+def _scores(model: Model, texts: pa.Array) -> np.ndarray:
+    scores = model.scores[_distance(model.toxic, model.ordinary).of_texts(texts) - _LEAST]
+    if model.passages is not None:
+        longer, unclear = model.passages, np.flatnonzero(scores < 0.5)
+        savings = _distance(longer.toxic, longer.ordinary, longer.starts).of_texts(texts.take(pa.array(unclear)))
+        scores[unclear] = longer.scores[savings - _LEAST]
+    return scores
 
 
 def rising_rates(savings: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -108,6 +142,10 @@ def rising_rates(savings: np.ndarray, labels: np.ndarray, weights: np.ndarray) -
     return np.concatenate([np.full(int(width), hit / count) for hit, count, width in blocks])
 
 
+def _lower_words() -> Column:
+    return F.split(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), r"[ \t\n\x0B\f\r]+")
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = 2000) -> Model:
     """Trains both dictionaries and the thresholds on at most ``per_class`` documents of each label.
 
@@ -116,8 +154,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     words after the same ones, and so don't make them telling.
     """
     sample = reused(labelled_sample(documents, labels, label, per_class))
-    words = F.split(F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), r"[ \t\n\x0B\f\r]+")
-    uses = reused(sample.select("label", words.alias("words"))
+    uses = reused(sample.select("label", _lower_words().alias("words"))
                   .select("label", F.explode(F.expr("transform(words, (w, i) -> struct(w, get(words, i - 1) as before))")).alias("use"))
                   .select("label", "use.w", "use.before").distinct().where("w <> ''")
                   .groupBy("w").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")))
@@ -128,15 +165,49 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic",
     toxic = _dictionary([(w.encode(), n) for w, n in telling], _TOXIC_BYTES)
     ordinary = _dictionary([(w.encode(), n) for w, n in common], _ORDINARY_BYTES)
 
+    model = Model(toxic, ordinary, _calibrated(sample, toxic, ordinary))
+    return model._replace(passages=_fit_passages(reused(score_toxicity(sample, model).where("score < 0.5"))))
+
+
+def _calibrated(sample: DataFrame, toxic: bytes, ordinary: bytes, starts: Pairs | None = None) -> np.ndarray:
+    """The share of toxic texts in the sample for each length difference."""
     def run(batches):
         for batch in batches:
             for rows in slices(batch):
-                savings = pa.array(_distance(toxic, ordinary).of_texts(rows.column("text")))
+                savings = pa.array(_distance(toxic, ordinary, starts).of_texts(rows.column("text")))
                 yield pa.RecordBatch.from_arrays([savings, rows.column("label"), rows.column("weight")],
                                                  names=["saving", "label", "weight"])
     found = np.array(sample.mapInArrow(run, "saving long, label int, weight double")
                      .groupBy("saving", "label").agg(F.sum("weight")).collect()).reshape(-1, 3)
-    return Model(toxic, ordinary, rising_rates(found[:, 0].astype(int), found[:, 1], found[:, 2]))
+    return rising_rates(found[:, 0].astype(int), found[:, 1], found[:, 2])
+
+
+def _fit_passages(unclear: DataFrame) -> Model | None:
+    """Learns toxic passages from one half of the documents, and the thresholds from the other.
+
+    Equal texts fall into the same half, so no text is judged by a dictionary
+    that was trained on it.  None if too few of the documents are toxic, or if
+    they have no passages in common that ordinary ones lack.
+    """
+    half = F.pmod(F.xxhash64("text"), F.lit(2))
+    texts = unclear.where(half == 0).select("text", "label").distinct()
+    count = texts.where("label = 1").count()
+    if count < _LEAST_TOXIC:
+        return None
+    uses = reused(texts.select("text", "label", F.filter(_lower_words(), lambda w: w != "").alias("words"))
+                  .where(f"size(words) >= {_PASSAGE}")
+                  .select("text", "label", F.explode(F.array_distinct(F.expr(
+                      f"transform(sequence(1, size(words) - {_PASSAGE - 1}), i -> array_join(slice(words, i, {_PASSAGE}), ' '))"))).alias("w"))
+                  .groupBy("w").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("ordinary")))
+    telling = uses.where(f"toxic >= {max(3, count // 100)} and ordinary * 20 <= toxic").orderBy(F.desc("toxic"), "w") \
+        .select("w", "toxic").limit(_TOXIC_BYTES // 16).collect()
+    if not telling:
+        return None
+    common = uses.where("ordinary > 0").orderBy(F.desc("ordinary"), "w").select("w", "ordinary").limit(_ORDINARY_WORDS // 4).collect()
+    toxic = _dictionary([(w.encode(), n) for w, n in telling], _TOXIC_BYTES)
+    ordinary = _dictionary([(w.encode(), n) for w, n in common], _ORDINARY_BYTES)
+    starts = frozenset(tuple(w.encode().split()[:2]) for w, _ in telling)
+    return Model(toxic, ordinary, _calibrated(unclear.where(half == 1), toxic, ordinary, starts), starts)
 
 
 def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
@@ -151,6 +222,5 @@ def score_toxicity(documents: DataFrame, model: Model) -> DataFrame:
     def run(batches):
         for batch in batches:
             for rows in slices(batch):
-                savings = _distance(model.toxic, model.ordinary).of_texts(rows.column("text"))
-                yield rows.append_column("score", pa.array(model.scores[savings - _LEAST]))
+                yield rows.append_column("score", pa.array(_scores(model, rows.column("text"))))
     return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField("score", DoubleType())]))

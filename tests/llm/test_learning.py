@@ -56,6 +56,22 @@ def test_toxicity_of_held_out_texts(spark, write_text):
     assert accuracy(scored, {k: k % 2 > 0 for k in range(600)}) > 0.97
 
 
+def test_toxic_phrases_of_ordinary_words(spark, write_text):
+    """Threats made of words that ordinary texts use all the time, beside texts with a telling word."""
+    chance = random.Random(6)
+    threats = [write_text(8000 + k, 6, vocabulary=300) for k in range(4)]
+
+    def text(k):
+        words = write_text(k, 150, vocabulary=300).split()
+        if k % 2:
+            words.insert(chance.randrange(150), "gorfling" if k % 8 == 1 else chance.choice(threats))
+        return " ".join(words)
+    documents = spark.createDataFrame([(k, text(k)) for k in range(1200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(800)], "doc_id long, toxic int")
+    scored = toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, labels)).where("doc_id >= 800")
+    assert accuracy(scored, {k: k % 2 > 0 for k in range(1200)}) > 0.9
+
+
 def test_odd_rows_and_no_labels(spark, odd_documents):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     for scored in (quality.score_quality(odd_documents, quality.fit_quality(odd_documents, none)),
