@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apuracao.operators.lookup import sized_broadcast
+from apuracao.operators.reuse import reused
 from apuracao.plans import descriptive, inferential, reports
 from apuracao.plans.deliveries import strict_read_violations
 from apuracao.sources import delivered
@@ -88,8 +89,9 @@ def inferential_report_from_files(spark: SparkSession, root: str, cands: DataFra
     """
     votes, status = votes_from_files(spark, root)
     reports.write_state_status(status, out_dir)
-    table = inferential.comparison_table(votes, cands).checkpoint(eager=True)
-    reports.write_inferential_files(table, out_dir, votes)
+    ballots = reused(inferential.ballot_totals(votes))
+    table = reused(reports.comparison_from_ballots(ballots, reports.deputy_totals(ballots), cands))
+    reports.write_inferential_files(table, out_dir, ballots)
     return table
 
 

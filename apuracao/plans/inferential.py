@@ -37,7 +37,7 @@ from apuracao.operators.twosample import comparison, comparison_rows, moments
 from apuracao.plans.selection import (FEDERAL_DEPUTY, FINALIST_A, FINALIST_B, MUNICIPALITY,
                                       STATE_DEPUTY, WOMAN, drop_null_keys, first_round_deputies,
                                       municipality_cols, presidential_rows,
-                                      presidential_rows_condition, state_rows)
+                                      presidential_rows_condition, state_rows, state_rows_condition)
 from apuracao.sources.tables import NATIONAL_FILE
 
 GROUP_LABELS = {1: "Municípios Lula >50%", 0: "Municípios Lula <=50%"}
@@ -45,8 +45,12 @@ GROUP_LABELS = {1: "Municípios Lula >50%", 0: "Municípios Lula <=50%"}
 
 def runoff_share(votes_df: DataFrame) -> DataFrame:
     """Per municipality: finalists' runoff votes, unrounded share of 13, 0/1 group."""
-    rows = drop_null_keys(presidential_rows(votes_df).select(
-        *municipality_cols(), "nr_votavel", "qt_votos"), MUNICIPALITY)
+    return runoff_share_of(drop_null_keys(presidential_rows(votes_df).select(
+        *municipality_cols(), "nr_votavel", "qt_votos"), MUNICIPALITY))
+
+
+def runoff_share_of(rows: DataFrame) -> DataFrame:
+    """:func:`runoff_share` from runoff votes (``nr_votavel``, ``qt_votos``) by municipality, summed up or not."""
     agg = rows.groupBy(*MUNICIPALITY).agg(
         sum_votes_where(F.col("nr_votavel") == FINALIST_A).alias("votos_lula"),
         sum_votes_where(F.col("nr_votavel") == FINALIST_B).alias("votos_bolsonaro"))
@@ -192,6 +196,19 @@ def group_mean_difference(table: DataFrame) -> DataFrame:
                       (F.col("m1") - F.col("m0")).alias("diferenca"))
 
 
+def ballot_totals(votes_df: DataFrame) -> DataFrame:
+    """Votes per municipality and ballot number, for the runoff (``is_runoff``) and for federal deputies.
+
+    One scan of the vote rows gives all that the whole analysis needs of them.
+    A missing ballot number has a total of its own.
+    """
+    runoff = presidential_rows_condition()
+    rows = votes_df.where(runoff | state_rows_condition((FEDERAL_DEPUTY,))).select(
+        *municipality_cols(), F.col("nr_votavel").alias("NR_VOTAVEL"), "qt_votos", runoff.alias("is_runoff"))
+    return drop_null_keys(rows, MUNICIPALITY).groupBy(*MUNICIPALITY, "NR_VOTAVEL", "is_runoff") \
+        .agg(sum_votes().alias("QT_VOTOS"))
+
+
 def deputy_votes_by_number(votes_df: DataFrame, states: list[str] | None = None) -> DataFrame:
     """First-round federal deputy votes per municipality and ballot number (one state or all)."""
     rows = state_rows(votes_df, (FEDERAL_DEPUTY,))

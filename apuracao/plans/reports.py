@@ -22,13 +22,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apuracao.functions.expressions import percent_or_zero, votes
+from apuracao.functions.expressions import percent_or_zero
 from apuracao.operators.columns import pivot_sum
 from apuracao.operators.lookup import sized_broadcast
 from apuracao.operators.reuse import reused
 from apuracao.plans import descriptive, inferential
-from apuracao.plans.selection import (FINALIST_A, FINALIST_B, MUNICIPALITY, municipality_cols,
-                                      presidential_rows)
+from apuracao.plans.selection import FINALIST_A, FINALIST_B, MUNICIPALITY
 from apuracao.sources.sinks import (BYTE_ORDER_MARK, committed, first_line, input_key, list_dirs,
                                     path_exists, write_csv)
 from apuracao.sources.tables import STATES
@@ -75,22 +74,19 @@ def descriptive_report(votes_df: DataFrame, cands_in_order: DataFrame, out_dir:
     return rankings
 
 
-def comparison_file_rows(table: DataFrame, votes_df: DataFrame) -> DataFrame:
+def comparison_file_rows(table: DataFrame, ballots: DataFrame) -> DataFrame:
     """The comparison table in the layout of its CSV file.
 
     After the municipality keys, one column of runoff votes per ballot number
     (in text order, 13 and 22 named ``votos_lula`` and ``votos_bolsonaro``),
-    then the shares, the group and the deputy measures.  The runoff rows are
-    read once, into totals per municipality and ballot number (materialised,
-    a few rows per municipality); the few ballot numbers and the pivot both
-    come from that reduced table.
+    then the shares, the group and the deputy measures.  ``ballots`` are the
+    totals of :func:`inferential.ballot_totals`, a few rows per municipality;
+    the few ballot numbers and the pivot both come from them.
     """
-    rows = presidential_rows(votes_df).select(*municipality_cols(), F.col("nr_votavel"),
-                                              votes().alias("qt"))
-    per_pair = reused(rows.groupBy(*MUNICIPALITY, "nr_votavel").agg(F.sum("qt").alias("qt")))
-    numbers = sorted((r[0] for r in per_pair.select("nr_votavel").distinct().collect()
+    runoff = ballots.where("is_runoff")
+    numbers = sorted((r[0] for r in runoff.select("NR_VOTAVEL").distinct().collect()
                       if r[0] is not None), key=str)
-    per_number = pivot_sum(per_pair, MUNICIPALITY, "nr_votavel", "qt", numbers)
+    per_number = pivot_sum(runoff, MUNICIPALITY, "NR_VOTAVEL", "QT_VOTOS", numbers)
     names = {str(n): ("votos_lula" if n == FINALIST_A else "votos_bolsonaro" if n == FINALIST_B
                       else str(n)) for n in numbers}
     per_number = per_number.select(*MUNICIPALITY, *[F.col(f"`{c}`").cast("bigint").alias(names[c])
@@ -107,10 +103,10 @@ def comparison_file_rows(table: DataFrame, votes_df: DataFrame) -> DataFrame:
                                           .alias(c) for c in ordered], *tail)
 
 
-def write_inferential_files(table: DataFrame, out_dir: str, votes_df: DataFrame | None = None) -> None:
-    """The comparison file (one column per runoff ballot number when ``votes_df`` is given),
+def write_inferential_files(table: DataFrame, out_dir: str, ballots: DataFrame | None = None) -> None:
+    """The comparison file (one column per runoff ballot number when ``ballots`` are given),
     the group summary and the test results, all with a byte-order mark."""
-    rows = comparison_file_rows(table, votes_df) if votes_df is not None else table
+    rows = comparison_file_rows(table, ballots) if ballots is not None else table
     ordered = rows.orderBy("SG_UF", "CD_MUNICIPIO", "NM_MUNICIPIO")
     write_csv(ordered, f"{out_dir}/{COMPARISON_FILE}", bom=True)
     write_csv(inferential.comparison_summary(table), f"{out_dir}/{SUMMARY_FILE}", bom=True,
@@ -146,11 +142,10 @@ def published_results(votes_df: DataFrame, cands: DataFrame, cands_in_order: Dat
     """
     spark = votes_df.sparkSession
     descriptive_report(votes_df, cands_in_order, out_dir)
-    staged = stage_deputy_votes(votes_df, f"{out_dir}/staging")
+    ballots = reused(inferential.ballot_totals(votes_df))
+    staged = stage_totals(deputy_totals(ballots), f"{out_dir}/staging")
     write_state_status(staged_status(staged), out_dir)
-    table = reused(inferential.comparison_table_from(inferential.runoff_share(votes_df),
-                                                     women_share_from_staging(staged, cands)))
-    write_inferential_files(table, out_dir)
+    write_inferential_files(reused(comparison_from_ballots(ballots, staged, cands)), out_dir)
     listed = []
     for name in (LOW_FILE, HIGH_FILE, STATS_FILE, COMPARISON_FILE, SUMMARY_FILE, TESTS_FILE):
         path = f"{out_dir}/{name}"
@@ -165,26 +160,42 @@ def inferential_report(votes_df: DataFrame, cands: DataFrame, out_dir: str,
                        staging_dir: str | None = None) -> DataFrame:
     """Runs the inferential job end to end and returns the comparison table.
 
-    With ``staging_dir`` the federal deputy totals go through the per-state
-    staging area first (restartable); otherwise they are computed in one pass.
+    The vote rows are read once, into totals per municipality and ballot
+    number.  With ``staging_dir`` those of federal deputies also go through the
+    per-state staging area.
     """
-    runoff = inferential.runoff_share(votes_df)
+    ballots = reused(inferential.ballot_totals(votes_df))
+    deputies = deputy_totals(ballots)
     if staging_dir:
-        staged = stage_deputy_votes(votes_df, staging_dir)
-        write_state_status(staged_status(staged), out_dir)
-        women = women_share_from_staging(staged, cands)
-    else:
-        women = inferential.women_share_federal(votes_df, cands)
-    table = inferential.comparison_table_from(runoff, women).checkpoint(eager=True)
-    write_inferential_files(table, out_dir, votes_df)
+        deputies = stage_totals(deputies, staging_dir)
+    write_state_status(staged_status(deputies), out_dir)
+    table = reused(comparison_from_ballots(ballots, deputies, cands))
+    write_inferential_files(table, out_dir, ballots)
     return table
 
 
+def deputy_totals(ballots: DataFrame) -> DataFrame:
+    """The federal deputies' part of :func:`inferential.ballot_totals`, in the staging area's columns."""
+    return ballots.where("not is_runoff").select(*MUNICIPALITY, "NR_VOTAVEL", "QT_VOTOS")
+
+
+def comparison_from_ballots(ballots: DataFrame, deputies: DataFrame, cands: DataFrame) -> DataFrame:
+    """The comparison table from totals per ballot number instead of vote rows."""
+    runoff = inferential.runoff_share_of(ballots.where("is_runoff"))
+    return inferential.comparison_table_from(runoff, women_share_from_staging(deputies, cands))
+
+
 def stage_deputy_votes(votes_df: DataFrame, staging_dir: str, run_id: str | None = None,
                        states: list[str] | None = None) -> DataFrame:
+    """:func:`stage_totals` of the vote rows' federal deputy totals, which are only computed if they aren't there yet."""
+    return stage_totals(inferential.deputy_votes_by_number(votes_df), staging_dir, run_id, states)
+
+
+def stage_totals(rows: DataFrame, staging_dir: str, run_id: str | None = None,
+                 states: list[str] | None = None) -> DataFrame:
     """Writes each state's federal deputy totals under ``staging_dir/<run_id>/SG_UF=<uf>``.
 
-    The vote rows are scanned and aggregated once, into ``_totals`` inside
+    All totals (``rows``) are computed once, into ``_totals`` inside
     the run's folder (partitioned by state); the states found there are then
     written one at a time from that much smaller table, each read pruned to its
     own partition.  Called again with the ``run_id`` of a stopped run, it skips
@@ -193,11 +204,10 @@ def stage_deputy_votes(votes_df: DataFrame, staging_dir: str, run_id: str | None
     ``states`` limits a call to some states.  Returns the staging area read back
     as one table.
     """
-    spark = votes_df.sparkSession
+    spark = rows.sparkSession
     root = f"{staging_dir.rstrip('/')}/{run_id or uuid.uuid4().hex}"
     totals_path = f"{root}/_totals"
     if not committed(spark, totals_path):
-        rows = inferential.deputy_votes_by_number(votes_df)
         rows.repartition("SG_UF", F.pmod(F.hash("CD_MUNICIPIO"), F.lit(8))) \
             .write.mode("overwrite").partitionBy("SG_UF").parquet(totals_path)
     totals = spark.read.schema(STAGING_SCHEMA + ", SG_UF string").parquet(totals_path)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from apuracao import jobs
-from apuracao.plans import descriptive, reports
+from apuracao.plans import descriptive, inferential, reports
 from apuracao.sources.sinks import write_csv
 from apuracao.sources.tables import candidates, candidates_in_order, section_votes
 from helpers import duckdb_rows
@@ -43,6 +43,27 @@ def test_comparison_file_has_one_column_per_runoff_number(spark, sf001, scratch_
             assert r[c] == str(totals.get((*key, n), 0)), (key, c)
 
 
+def test_report_reads_the_votes_once(spark, sf0001, scratch_dir):
+    """Every read of a vote row is counted, for all of the report's files together."""
+    votes, read = section_votes(spark, sf0001), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+    table = reports.inferential_report(votes.mapInArrow(count, votes.schema), candidates(spark, sf0001), scratch_dir,
+                                       staging_dir=f"{scratch_dir}/staging")
+    assert read.value == votes.count()
+    assert sorted(table.collect()) == sorted(jobs.comparison_table(spark, sf0001).collect())
+
+
+def test_votes_without_a_ballot_number_count(spark, sf0001, scratch_dir):
+    votes = section_votes(spark, sf0001).withColumn("nr_votavel", F.when(F.col("nr_secao") % 5 > 0, F.col("nr_votavel")))
+    registry = candidates(spark, sf0001)
+    table = reports.inferential_report(votes, registry, scratch_dir, staging_dir=f"{scratch_dir}/staging")
+    assert sorted(table.collect()) == sorted(inferential.comparison_table(votes, registry).collect())
+
+
 def test_a_sorted_table_becomes_one_file(spark, scratch_dir):
     path = os.path.join(scratch_dir, "out.csv")
     for count in (3000, 0):
