@@ -144,14 +144,17 @@ def group_classes(members: DataFrame, sets: DataFrame, documents: DataFrame, may
         components = connected_components(links, scratch)
 
     # What is left is compared pair by pair.  Similar sets differ little in size,
-    # so only sets of the same or the next size step meet.
+    # so only sets of the same or the next size step meet, and each pair only
+    # under the lowest signature that both have.
     step = F.floor(F.ln("n_shingles") / log(100 / percent)).cast("int")
-    rest = scratch.written(_apart(apart, components).join(sets, F.expr("class = of")).withColumn("step", step))
+    left = scratch.written(_apart(apart, components))
+    known = left.groupBy("class").agg(F.collect_set("signature").alias("known"))
+    rest = scratch.written(left.join(known, "class").join(sets, F.expr("class = of")).withColumn("step", step))
     near = rest.withColumn("step", F.explode(F.expr("array(step - 1, step, step + 1)")))
     pairs = scratch.written(rest.alias("p").join(near.alias("q"), F.expr(
         f"p.signature = q.signature and p.step = q.step and p.class < q.class and p.component <> q.component "
-        f"and {may_be_similar}")).selectExpr("p.class as class", "q.class as hub", "p.leader as doc_id",
-                                             "q.leader as hub_id").distinct())
+        f"and {may_be_similar} and array_min(array_intersect(p.known, q.known)) = p.signature"))
+        .selectExpr("p.class as class", "q.class as hub", "p.leader as doc_id", "q.leader as hub_id"))
     more = components.limit(0) if pairs.isEmpty() else confirmed(pairs, documents, size, percent, scratch)
     return components if more.isEmpty() else connected_components(links.union(more), scratch)
 
