@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from apuracao.operators.reuse import reused
-from apuracao.plans import breakdowns, deliveries, descriptive, electorate, inferential, quality, reports
+from apuracao.plans import (
+    ballots, breakdowns, deliveries, descriptive, electorate, inferential, quality, reports, robustness, seats)
 from apuracao.session import ensure_checkpoint_dir
 from apuracao.sources import column_types
 from apuracao.sources.sinks import new_output_dir, write_csv
@@ -331,6 +332,24 @@ def women_share_gap_by_party(spark: SparkSession, folder: str) -> DataFrame:
     return electorate.women_share_gap_by_party(*_votes_and_registry(spark, folder), candidates(spark, folder))
 
 
+def women_vote_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return ballots.women_vote_bounds(*_votes_and_registry(spark, folder))
+
+
+def president_to_deputy_flow(spark: SparkSession, folder: str) -> DataFrame:
+    return ballots.president_to_deputy_flow(*_votes_and_registry(spark, folder))
+
+
+def elected_federal_deputies(spark: SparkSession, folder: str) -> DataFrame:
+    return seats.elected_federal_deputies(*_votes_and_registry(spark, folder))
+
+
+def comparison_robustness(spark: SparkSession, folder: str) -> DataFrame:
+    """The comparison of the runoff groups under other readings of the same data."""
+    return robustness.comparison_robustness(section_votes(spark, folder), candidates(spark, folder),
+                                            candidates_in_order(spark, folder))
+
+
 # ---- deliveries
 
 def merged_vote_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -145,14 +145,14 @@ def women_share_by_state(by_office: DataFrame) -> DataFrame:
     return agg.withColumn("perc_votos_mulheres", percent("votos_mulheres", "total_votos"))
 
 
-def candidacies(cands_in_order: DataFrame) -> DataFrame:
-    """First-round deputy candidacy keys with the woman flag and party of their last registry row."""
+def candidacies(cands_in_order: DataFrame, *more: str) -> DataFrame:
+    """First-round deputy candidacy keys with the woman flag, party and columns ``more`` of their last registry row."""
     rows = first_round_deputies(cands_in_order).select(
         F.col("cd_cargo").alias("CD_CARGO"), F.col("sg_uf").alias("SG_UF"),
         F.col("nr_candidato").alias("NR_CANDIDATO"), F.col("nr_partido").alias("NR_PARTIDO"),
-        flag_equals_stripped("ds_genero", WOMAN).alias("eh_mulher"), "src_order")
+        flag_equals_stripped("ds_genero", WOMAN).alias("eh_mulher"), *more, "src_order")
     return keep_last(rows, ["CD_CARGO", "SG_UF", "NR_CANDIDATO"], "src_order",
-                     ["eh_mulher", "NR_PARTIDO"])
+                     ["eh_mulher", "NR_PARTIDO", *more])
 
 
 def deputy_candidate_totals(votes_df: DataFrame, cands_in_order: DataFrame,
