@@ -107,36 +107,22 @@ def _classes(size: int):
 
 
 def _signed(size: int, percent: int):
+    """Signatures of the sets of a task, those of copies once."""
     def run(batches):
+        signed = set()
         for _, sets in _sets(batches, size):
-            found = [signatures(s, percent) for s in sets]
-            of = np.repeat(np.array([class_of(s) for s in sets], np.uint64), [len(f) for f in found])
+            sets = {c: s for s in sets if (c := int(class_of(s))) not in signed}
+            signed.update(sets)
+            if not sets:
+                continue
+            found = [signatures(s, percent) for s in sets.values()]
+            of = np.repeat(np.array(list(sets), np.uint64), [len(f) for f in found])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(found).view(np.int64)), pa.array(of.view(np.int64))],
                 names=["signature", "class"])
     return run
 
 
-def _shared(batches):
-    """Rows of those signatures that at least two classes have.
-
-    The rows come sorted by signature.  Only the last one is kept between batches.
-    """
-    last, waiting = None, False  # the last row, and whether it is still held back
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        sign, of = (np.asarray(batch.column(c)) for c in ("signature", "class"))
-        if last is not None:
-            sign, of = np.append(last[0], sign), np.append(last[1], of)
-        again = sign[1:] == sign[:-1]
-        keep = np.append(again, False) | np.append(False, again)
-        if last is not None and not waiting:
-            keep[0] = False
-        waiting, last = not keep[-1], (sign[-1], of[-1])
-        yield pa.RecordBatch.from_arrays([pa.array(sign[keep]), pa.array(of[keep])], names=["signature", "class"])
-
-
 def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Groups documents whose shingle sets reach a Jaccard similarity of ``percent`` / 100.
 
@@ -157,10 +143,8 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         sets = scratch.written(rows.where("n_shingles > 0 and doc_id is not null").groupBy(F.col("class").alias("of")).agg(
             F.min("doc_id").alias("leader"), *[F.max(c).alias(c) for c in ("n_shingles", *PARITY)]))
         named = documents.where("doc_id is not null")
-        shared = named.mapInArrow(_signed(shingle_words, percent), "signature long, class long") \
-            .repartition("signature").sortWithinPartitions("signature") \
-            .mapInArrow(_shared, "signature long, class long").distinct()
-        components = group_classes(shared, sets, named, parity_allows(percent), shingle_words, percent, scratch)
+        members = named.mapInArrow(_signed(shingle_words, percent), "signature long, class long")
+        components = group_classes(members, sets, named, parity_allows(percent), shingle_words, percent, scratch)
         return written(with_components(rows, sets, components))
 
 

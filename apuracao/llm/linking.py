@@ -99,6 +99,31 @@ def _with_sketches(pairs: DataFrame, sets: DataFrame, may_be_similar: str) -> Da
         .where(may_be_similar).selectExpr("class", "hub", "p.leader as doc_id", "q.leader as hub_id")
 
 
+def _meeting(batches):
+    """Distinct rows of those signatures that at least two classes have.
+
+    The rows come sorted by signature and class.  Only the last one is kept
+    between batches, so a common signature needs no more memory than others.
+    """
+    last, waiting = None, False  # the last row, and whether it is still held back
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        sign, of = (np.asarray(batch.column(c)) for c in ("signature", "class"))
+        if last is not None:
+            sign, of = np.append(last[0], sign), np.append(last[1], of)
+        new = np.append(True, (sign[1:] != sign[:-1]) | (of[1:] != of[:-1]))
+        sign, of = sign[new], of[new]
+        if last is not None and len(sign) == 1:
+            continue  # the last row again
+        again = sign[1:] == sign[:-1]
+        keep = np.append(again, False) | np.append(False, again)
+        if last is not None and not waiting:
+            keep[0] = False
+        waiting, last = not keep[-1], (sign[-1], of[-1])
+        yield pa.RecordBatch.from_arrays([pa.array(sign[keep]), pa.array(of[keep])], names=["signature", "class"])
+
+
 def _apart(members: DataFrame, components: DataFrame) -> DataFrame:
     """Members of those signatures whose classes are still in several components."""
     found = members.select("signature", "class").join(components.withColumnRenamed("node", "class"), "class", "left") \
@@ -114,9 +139,11 @@ def _hub_pairs(apart: DataFrame, turn: int) -> DataFrame:
     At first, the hub of a signature is its class with the most signatures in
     all.  Later turns draw the hubs anew, so that no class meets the same one again.
     """
-    rank = F.count(F.lit(1)) if turn == 0 else F.xxhash64("class", F.lit(turn))
-    ranks = apart.groupBy("class").agg(rank.alias("rank"))
-    hubs = apart.join(ranks, "class").groupBy("signature").agg(F.max(F.struct("rank", "class", "component")).alias("top"))
+    if turn == 0:
+        ranked = apart.join(apart.groupBy("class").agg(F.count(F.lit(1)).alias("rank")), "class")
+    else:
+        ranked = apart.withColumn("rank", F.xxhash64("class", F.lit(turn)))
+    hubs = ranked.groupBy("signature").agg(F.max(F.struct("rank", "class", "component")).alias("top"))
     common = apart.join(hubs, "signature").where("component <> top.component") \
         .groupBy("class", F.col("top.class").alias("hub")).agg(F.count(F.lit(1)).alias("common"))
     return common.groupBy("class").agg(F.max_by("hub", F.struct("common", "hub")).alias("hub"))
@@ -126,21 +153,24 @@ def group_classes(members: DataFrame, sets: DataFrame, documents: DataFrame, may
                   size: int, percent: int, scratch: Scratch) -> DataFrame:
     """Components of the classes that links connect: ``(node, component)``, without classes that have no link.
 
-    ``members`` has ``signature`` and ``class``.  ``sets`` has one row per
+    ``members`` has ``signature`` and ``class``; rows may repeat.  ``sets`` has one row per
     class: ``of`` (the class), ``leader`` (a document that holds it),
     ``n_shingles`` and the columns that ``may_be_similar``, an SQL condition on
     two of its rows ``p`` and ``q``, reads.  ``documents`` has ``doc_id`` and
     ``text``.  All tables, the result too, are written to ``scratch``.
     """
-    spark = members.sparkSession
-    components = spark.createDataFrame([], "node long, component long")
-    links, apart = spark.createDataFrame([], "a long, b long"), members
+    components = members.sparkSession.range(0).selectExpr("id as node", "id as component")
+    apart = scratch.written(members.repartition("signature").sortWithinPartitions("signature", "class")
+                            .mapInArrow(_meeting, "signature long, class long")
+                            .withColumn("component", F.col("class")))
     for turn in range(HUB_ROUNDS):
-        apart = scratch.written(_apart(apart, components))
+        if turn:
+            apart = scratch.written(_apart(apart, components))
         if apart.isEmpty():
             return components
         tried = scratch.written(_with_sketches(_hub_pairs(apart, turn), sets, may_be_similar))
-        links = links.union(confirmed(tried, documents, size, percent, scratch))
+        # Known components stand for the links that made them.
+        links = components.union(confirmed(tried, documents, size, percent, scratch)).toDF("a", "b")
         components = connected_components(links, scratch)
 
     # What is left is compared pair by pair.  Similar sets differ little in size,
@@ -156,7 +186,7 @@ def group_classes(members: DataFrame, sets: DataFrame, documents: DataFrame, may
         f"and {may_be_similar} and array_min(array_intersect(p.known, q.known)) = p.signature"))
         .selectExpr("p.class as class", "q.class as hub", "p.leader as doc_id", "q.leader as hub_id"))
     more = components.limit(0) if pairs.isEmpty() else confirmed(pairs, documents, size, percent, scratch)
-    return components if more.isEmpty() else connected_components(links.union(more), scratch)
+    return components if more.isEmpty() else connected_components(components.union(more).toDF("a", "b"), scratch)
 
 
 def with_components(rows: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
