@@ -8,14 +8,20 @@ malformed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apuracao.functions.expressions import office
 from apuracao.operators.lookup import sized_broadcast
+from apuracao.operators.reuse import reused
 from apuracao.plans.selection import PRESIDENT
 
 VOTE_IDENTITY = ["source_file", "NR_TURNO", "CD_CARGO", "SG_UF", "CD_MUNICIPIO", "NR_ZONA", "NR_SECAO", "NR_VOTAVEL"]
+SECTION = ["SG_UF", "CD_MUNICIPIO", "NR_ZONA", "NR_SECAO"]
+# Rows that one task sorts in memory.
+TASK_ROWS = 1_000_000
 # Abroad, only the president is elected.
 ABROAD = "ZZ"
 # Office codes per column; the Federal District elects district deputies (8) instead of state deputies (7).
@@ -36,27 +42,50 @@ def delivered_votes(votes_df: DataFrame) -> DataFrame:
         F.col("dt_geracao").cast("timestamp").alias("DT_GERACAO"))
 
 
+def by_section(rows: DataFrame) -> DataFrame:
+    """``rows`` with those of a section in one task, in as many tasks as their number needs.
+
+    Whatever is grouped by section, and by more columns, then needs no other
+    shuffle.  Rows of a section are delivered together and stay so, which
+    compresses them well.
+    """
+    return rows.repartition(max(1, ceil(rows.count() / TASK_ROWS)), *SECTION)
+
+
 def current_votes(rows: DataFrame) -> DataFrame:
     """One row per identity: a counted one before a missing count, then the latest, then the greatest count.
 
-    ``rows`` has the columns of :func:`delivered_votes`.  The choice is a
+    ``rows`` has the columns of :func:`delivered_votes`; ``NM_MUNICIPIO``, which
+    only decides between equal counts, may be left out.  The choice is a
     minimum, so merging in any order, in steps or with repeats gives the same
     table.
     """
+    names = [c for c in ("NM_MUNICIPIO", "QT_VOTOS", "DT_GERACAO") if c in rows.columns]
     first = F.min(F.struct(
         F.col("QT_VOTOS").isNull().alias("uncounted"), (-F.unix_micros("DT_GERACAO")).alias("age"),
-        (-F.col("QT_VOTOS").cast("bigint")).alias("fewest"), "NM_MUNICIPIO", "QT_VOTOS", "DT_GERACAO"))
-    return rows.groupBy(*VOTE_IDENTITY).agg(first.alias("_row")).select(
+        (-F.col("QT_VOTOS").cast("bigint")).alias("fewest"), *names))
+    return by_section(rows).groupBy(*VOTE_IDENTITY).agg(first.alias("_row")).select(
         *[F.col(f"_row.{c}").alias(c) if c not in VOTE_IDENTITY else F.col(c) for c in rows.columns])
 
 
 def merge_delivery(current_path: str, delivery: DataFrame, merged_path: str) -> DataFrame:
     """Merges newly delivered rows into the table at ``current_path`` and writes the result to ``merged_path``.
 
-    The old table stays as it is, so readers and a restarted merge still find it whole.
+    The old table, which has one row per identity, stays as it is, so readers
+    and a restarted merge still find it whole.  Its rows that the delivery
+    doesn't touch are copied without a shuffle, unless the delivery is large.
     """
     current = delivery.sparkSession.read.schema(delivery.schema).parquet(current_path)
-    current_votes(current.unionByName(delivery)).write.parquet(merged_path)
+    delivery = reused(current_votes(reused(delivery)))
+    touched = delivery.select(*[F.col(c).alias(f"_{c}") for c in VOTE_IDENTITY])
+    small = sized_broadcast(touched)
+    if small is touched:
+        merged = current_votes(current.unionByName(delivery))
+    else:
+        same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in VOTE_IDENTITY]
+        again = current_votes(reused(current.join(small, same, "left_semi")).unionByName(delivery))
+        merged = current.join(small, same, "left_anti").unionByName(again)
+    merged.write.parquet(merged_path)
     return delivery.sparkSession.read.schema(delivery.schema).parquet(merged_path)
 
 
