@@ -103,9 +103,10 @@ def section_delivery_gaps(votes_df: DataFrame) -> DataFrame:
 
     Every voter votes for every office, so a difference points at an incomplete file.
     """
-    rows = current_votes(delivered_votes(votes_df)).where((F.col("NR_TURNO") == 1) & (F.col("SG_UF") != ABROAD))
+    rows = delivered_votes(votes_df).drop("NM_MUNICIPIO").where((F.col("NR_TURNO") == 1) & (F.col("SG_UF") != ABROAD))
+    rows = current_votes(rows)
     ballots = F.coalesce("QT_VOTOS", F.lit(0)).cast("bigint")
-    sections = rows.groupBy("SG_UF", "CD_MUNICIPIO", "NR_ZONA", "NR_SECAO").agg(
+    sections = rows.groupBy(*SECTION).agg(
         *[F.sum(F.when(F.col("CD_CARGO").isin(codes), ballots)).alias(name) for name, codes in OFFICES.items()])
     difference = F.greatest(*OFFICES) - F.least(*OFFICES)
     missing = F.array_contains(F.array(*[F.col(c).isNull() for c in OFFICES]), True)

@@ -32,3 +32,8 @@ def test_a_merge_regroups_only_what_was_delivered(spark, scratch_dir, monkeypatc
     merged = deliveries.merge_delivery(f"{scratch_dir}/before", votes(spark, [7, 200], 9, 4), f"{scratch_dir}/after")
     assert {r["NR_SECAO"]: r["QT_VOTOS"] for r in merged.collect()} == {**dict.fromkeys(range(100), 5), 7: 9, 200: 9}
     assert merged.count() == 101 and max(regrouped) <= 3
+
+
+def test_gaps_shuffle_the_votes_once(spark, sf0001):
+    gaps = deliveries.section_delivery_gaps(spark.read.parquet(f"{sf0001}/section_votes.parquet"))
+    assert gaps._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
