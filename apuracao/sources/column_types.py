@@ -49,12 +49,16 @@ def column_types(lines: DataFrame) -> DataFrame:
     count; a file without a header has no columns.
     """
     headers = _headers(lines)
-    fields = split_fields(F.col("line"))
-    values = lines.where("line_no > 1 and line <> ''").join(sized_broadcast(headers), "source_file").select(
-        "source_file", F.posexplode(F.transform("names", lambda _, k: _width(present(F.get(fields, k))))).alias("at", "width"))
+    # Lines of a file differ little in their values' kinds, so they are counted by those first.
+    values = lines.where("line_no > 1 and line <> ''").select("source_file", split_fields(F.col("line")).alias("fields")) \
+        .join(sized_broadcast(headers.select("source_file", F.size("names").alias("size"))), "source_file") \
+        .select("source_file", F.transform(F.transform(
+            F.sequence(F.lit(0), F.col("size") - 1), lambda k: present(F.get("fields", k))), _width).alias("widths")) \
+        .groupBy("source_file", "widths").agg(F.count(F.lit(1)).alias("lines")) \
+        .select("source_file", "lines", F.posexplode("widths").alias("at", "width"))
     found = values.groupBy("source_file", "at").agg(
-        F.max("width").alias("width"), F.count("width").alias("n_valores"),
-        F.count_if(F.col("width").isNull()).alias("n_ausentes"))
+        F.max("width").alias("width"), F.sum(F.when(F.col("width").isNotNull(), F.col("lines"))).alias("n_valores"),
+        F.sum(F.when(F.col("width").isNull(), F.col("lines"))).alias("n_ausentes"))
     columns = headers.select("source_file", F.posexplode("names").alias("at", "coluna"))
     return columns.join(found, ["source_file", "at"], "left").select(
         "source_file", (F.col("at") + 1).alias("posicao"), "coluna",
@@ -77,13 +81,14 @@ def write_typed_tables(lines: DataFrame, types: DataFrame, folder: str) -> list[
         .select("source_file", "line_no", "line", "layout_id").write.partitionBy("layout_id").parquet(f"{folder}/lines")
     data = lines.sparkSession.read.schema("source_file string, line_no bigint, line string, layout_id string") \
         .parquet(f"{folder}/lines")
-    fields, paths = split_fields(F.col("line")), []
+    # A column of its own, so that each line is split once and not once per column.
+    data, paths = data.select("source_file", "line_no", "layout_id", split_fields(F.col("line")).alias("_fields")), []
     for row in layouts.groupBy("layout_id").agg(F.any_value("layout").alias("layout")).toLocalIterator():
         taken, columns = {"source_file", "line_no"}, []
         for position, name, kind in row["layout"]:
             name = name if name.lower() not in taken else f"{name}_{position}"
             taken.add(name.lower())
-            columns.append(present(F.get(fields, F.lit(position - 1))).cast(kind or "string").alias(name))
+            columns.append(present(F.get("_fields", F.lit(position - 1))).cast(kind or "string").alias(name))
         paths.append(f"{folder}/{row['layout_id'][:16]}")
         data.where(F.col("layout_id") == row["layout_id"]).select("source_file", "line_no", *columns) \
             .write.parquet(paths[-1])

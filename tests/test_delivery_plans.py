@@ -37,3 +37,11 @@ def test_a_merge_regroups_only_what_was_delivered(spark, scratch_dir, monkeypatc
 def test_gaps_shuffle_the_votes_once(spark, sf0001):
     gaps = deliveries.section_delivery_gaps(spark.read.parquet(f"{sf0001}/section_votes.parquet"))
     assert gaps._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
+def test_types_are_found_from_lines_split_once(spark):
+    lines = spark.createDataFrame([("a/f.csv", k, line) for k, line in enumerate([HEADER, *LINES], 1)],
+                                  "source_file string, line_no bigint, line string")
+    types = column_types.column_types(lines)
+    assert {r["coluna"]: (r["tipo"], r["n_valores"]) for r in types.collect()}["QT_VOTOS"] == ("bigint", 5)
+    assert plan_of(types).count("split(") <= 3  # twice for the headers
