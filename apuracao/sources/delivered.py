@@ -15,9 +15,9 @@ Reading plan: one scan of the text, whatever the number of files.
    file's first split is the file's header;
 2. the headers become one row per file with the position of every standard
    column (broadcast after a size check); each data line picks its fields by
-   those positions, and files where a required integer field does not parse
-   are listed (a second scan, whose small result is checkpointed);
-3. the kept files' rows are read a last time from the copy, typed, into the result.
+   those positions, and all lines are parsed once, into a typed copy;
+3. files where a required integer field does not parse are listed from the typed
+   copy, and whatever uses the other files' rows reads them there.
 """
 
 from __future__ import annotations
@@ -85,26 +85,33 @@ def read_delivery(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, Dat
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_seq"))
-    copy = new_output_dir(spark, "delivered-lines")
-    rows.write.parquet(copy)
-    rows = spark.read.parquet(copy)
+    rows = copied(rows, "delivered-lines")
     # Lines of one file split are contiguous within one task, in order.
     splits = rows.groupBy("_path", "_split").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"),
         F.min_by("line", "_seq").alias("_head"))
     earlier = Window.partitionBy("_path").orderBy("_split") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select("_path", "_split", "_first", "_head",
+    # Names are cut out of the paths here, once per split and not once per line.
+    splits = splits.select(F.regexp_extract("_path", r"([^/]+/[^/]+)$", 1).alias("source_file"),
+                           "_path", "_split", "_first", "_head",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")) \
         .checkpoint(eager=True)
-    source = F.regexp_extract("_path", r"([^/]+/[^/]+)$", 1).alias("source_file")
-    heads = splits.where(F.col("_offset") == 0).select(source, F.col("_head").alias("line"))
+    heads = splits.where(F.col("_offset") == 0).select("source_file", F.col("_head").alias("line"))
     numbered = rows.join(sized_broadcast(splits.drop("_head")), ["_path", "_split"])
     lines = numbered.select(
-        source, (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).alias("line_no"), "line")
+        "source_file", (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).alias("line_no"), "line")
     return lines, heads
 
 
+def copied(rows: DataFrame, label: str) -> DataFrame:
+    """``rows`` written once as Parquet in the checkpoint folder, for several reads."""
+    spark = rows.sparkSession
+    folder = new_output_dir(spark, label)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """``(source_file, line_no, line)`` for every line of the given Latin-1 text files."""
     return read_delivery(spark, paths)[0]
@@ -140,6 +147,11 @@ def _field(fields: Column, position: Column) -> Column:
     return F.when(position > 0, F.try_element_at(fields, position))
 
 
+def _split_lines(lines: DataFrame) -> DataFrame:
+    """Data lines with their fields in a column of its own, so that each line is split once and not once per field."""
+    return lines.where(F.col("line_no") > 1).select("source_file", "line_no", split_fields(F.col("line")).alias("_fields"))
+
+
 def parse_lines(lines: DataFrame, heads: DataFrame) -> DataFrame:
     """Data lines as text fields by standard name, ``CD_CARGO`` taken from the newer column when present.
 
@@ -147,8 +159,7 @@ def parse_lines(lines: DataFrame, heads: DataFrame) -> DataFrame:
     """
     pos = header_positions(heads)
     pos = pos.select("source_file", *[F.col(c).alias("_p_" + c) for c in STANDARD_COLUMNS])
-    data = lines.where(F.col("line_no") > 1).join(sized_broadcast(pos), "source_file")
-    fields = split_fields(F.col("line"))
+    data, fields = _split_lines(lines).join(sized_broadcast(pos), "source_file"), F.col("_fields")
     text = {c: _field(fields, F.col("_p_" + c)) for c in STANDARD_COLUMNS}
     office = F.when(F.col("_p_CD_CARGO_PERGUNTA") > 0, text["CD_CARGO_PERGUNTA"]) \
         .otherwise(text["CD_CARGO"])
@@ -163,7 +174,7 @@ def parse_lines(lines: DataFrame, heads: DataFrame) -> DataFrame:
 def typed(parsed: DataFrame) -> DataFrame:
     return parsed.select("source_file", "line_no", *[
         F.col(c) if t == "string" else F.expr(f"try_cast({c} AS {t})").alias(c)
-        for c, t in TYPED_COLUMNS.items()])
+        for c, t in TYPED_COLUMNS.items()], "_ok")
 
 
 def bad_files(parsed: DataFrame) -> DataFrame:
@@ -174,12 +185,10 @@ def bad_files(parsed: DataFrame) -> DataFrame:
 def ingest(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Typed rows of every kept file, and the list of files dropped whole."""
     lines, heads = read_delivery(spark, delivered_paths(spark, root))
-    parsed = parse_lines(lines, heads)
-    # The list of dropped files is small; checkpointing it keeps the final
-    # read of the text to one more scan.
-    dropped = bad_files(parsed).checkpoint(eager=True)
-    kept = parsed.join(sized_broadcast(dropped), "source_file", "left_anti")
-    return typed(kept), dropped
+    # Parsing a line takes far longer than reading its few typed values again.
+    rows = copied(typed(parse_lines(lines, heads)), "parsed-rows")
+    dropped = bad_files(rows).checkpoint(eager=True)
+    return rows.drop("_ok").join(sized_broadcast(dropped), "source_file", "left_anti"), dropped
 
 
 def write_typed(rows: DataFrame, path: str) -> None:
@@ -220,8 +229,7 @@ def strict_rows(lines: DataFrame, heads: DataFrame) -> DataFrame:
     heads = heads.select("source_file", split_fields(F.col("line")).alias("_names"))
     positions = heads.select("source_file", *[
         F.array_position("_names", F.lit(c)).cast("int").alias("_p_" + c) for c in names])
-    data = lines.where(F.col("line_no") > 1).join(sized_broadcast(positions), "source_file")
-    fields = split_fields(F.col("line"))
+    data, fields = _split_lines(lines).join(sized_broadcast(positions), "source_file"), F.col("_fields")
     text = {c: _field(fields, F.col("_p_" + c)) for c in names}
     return data.select(
         F.regexp_extract("source_file", r"([^/]+)$", 1).alias("source_file"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
 from apuracao.plans import deliveries
 from apuracao.sources import column_types, delivered
 
@@ -34,8 +36,11 @@ def test_a_merge_regroups_only_what_was_delivered(spark, scratch_dir, monkeypatc
     assert merged.count() == 101 and max(regrouped) <= 3
 
 
-def test_gaps_shuffle_the_votes_once(spark, sf0001):
-    gaps = deliveries.section_delivery_gaps(spark.read.parquet(f"{sf0001}/section_votes.parquet"))
+def test_gaps_shuffle_the_votes_once(spark):
+    rows = votes(spark, range(3), 5, 3).withColumn("cd_cargo_pergunta", F.lit(None).cast("tinyint"))
+    gaps = deliveries.section_delivery_gaps(rows)
+    assert {r["NR_SECAO"]: (r["dep_federal"], r["presidente"]) for r in gaps.collect()} == dict.fromkeys(range(3), (5, None))
+    gaps = deliveries.section_delivery_gaps(rows)
     assert gaps._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
 
 
@@ -45,3 +50,19 @@ def test_types_are_found_from_lines_split_once(spark):
     types = column_types.column_types(lines)
     assert {r["coluna"]: (r["tipo"], r["n_valores"]) for r in types.collect()}["QT_VOTOS"] == ("bigint", 5)
     assert plan_of(types).count("split(") <= 3  # twice for the headers
+
+
+def test_delivered_lines_are_parsed_once(spark, scratch_dir):
+    (folder := Path(scratch_dir, "lote")).mkdir()
+    (folder / delivered.file_name("AC")).write_text("\n".join([HEADER, *LINES]) + "\n", encoding="latin-1")
+    rows, dropped = delivered.ingest(spark, scratch_dir)
+    assert rows.count() == 5 and dropped.count() == 0
+    assert "split(" not in plan_of(rows)
+
+
+def test_file_names_are_cut_out_once_per_split(spark, scratch_dir):
+    (folder := Path(scratch_dir, "lote")).mkdir()
+    (folder / delivered.file_name("AC")).write_text("\n".join([HEADER, *LINES]) + "\n", encoding="latin-1")
+    lines = delivered.read_lines(spark, delivered.delivered_paths(spark, scratch_dir))
+    assert {r["source_file"] for r in lines.collect()} == {f"lote/{delivered.file_name('AC')}"}
+    assert "regexp_extract" not in plan_of(lines)
