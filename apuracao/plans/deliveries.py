@@ -128,10 +128,14 @@ def strict_read_violations(lines: DataFrame) -> DataFrame:
         .withColumn("names", F.coalesce("names", F.array().cast("array<string>")))
     absent = headers.select("source_file", F.lit(1).cast("bigint").alias("line_no"), F.explode(F.array_except(
         F.array(*map(F.lit, STRICT_HEADERS)), "names")).alias("coluna"), F.lit(None).cast("string").alias("valor"))
+
+    def wrong(value: Column) -> Column:
+        text = value["valor"]
+        return (value["at"] > 0) & (text.isNull() | ~text.rlike(r"\A-?[0-9]+\z"))
+
     values = lines.where("line_no > 1").join(sized_broadcast(headers), "source_file").select(
-        "source_file", "line_no", F.explode(F.array(*[
+        "source_file", "line_no", F.explode(F.filter(F.array(*[
             F.struct(F.lit(name).alias("coluna"), F.array_position("names", F.lit(name)).cast("int").alias("at"),
                      F.get("fields", F.array_position("names", F.lit(name)).cast("int") - 1).alias("valor"))
-            for name in INTEGER_HEADERS])).alias("value")).select("source_file", "line_no", "value.*")
-    wrong = F.col("valor").isNull() | ~F.col("valor").rlike(r"\A-?[0-9]+\z")
-    return absent.union(values.where((F.col("at") > 0) & wrong).drop("at")).distinct()
+            for name in INTEGER_HEADERS]), wrong)).alias("value")).select("source_file", "line_no", "value.coluna", "value.valor")
+    return absent.union(values).distinct()

@@ -139,4 +139,5 @@ def descriptive_report_from_files(spark: SparkSession, root: str, cands_in_order
     folder = F.substring_index("source_file", "/", 1)
     refused = sized_broadcast(rejected.select("lote"))
     accepted = lines.join(refused, folder == refused["lote"], "left_anti")
-    return reports.descriptive_report(delivered.strict_rows(accepted, heads), cands_in_order, out_dir)
+    votes = delivered.copied(delivered.strict_rows(accepted, heads), "strict-rows")
+    return reports.descriptive_report(votes, cands_in_order, out_dir)
