@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from apuracao.functions.expressions import office
 from apuracao.operators.lookup import sized_broadcast
 from apuracao.operators.reuse import reused
+from apuracao.operators.tasks import TASK_ROWS, small_scans
 from apuracao.plans.selection import PRESIDENT
 
 VOTE_IDENTITY = ["source_file", "NR_TURNO", "CD_CARGO", "SG_UF", "CD_MUNICIPIO", "NR_ZONA", "NR_SECAO", "NR_VOTAVEL"]
 SECTION = ["SG_UF", "CD_MUNICIPIO", "NR_ZONA", "NR_SECAO"]
-# Rows that one task sorts in memory.
-TASK_ROWS = 1_000_000
 # Abroad, only the president is elected.
 ABROAD = "ZZ"
 # Office codes per column; the Federal District elects district deputies (8) instead of state deputies (7).
@@ -80,21 +79,23 @@ def merge_delivery(current_path: str, delivery: DataFrame, merged_path: str) ->
     touched = delivery.select(*[F.col(c).alias(f"_{c}") for c in VOTE_IDENTITY])
     small = sized_broadcast(touched)
     if small is touched:
-        merged = current_votes(current.unionByName(delivery))
+        with small_scans(current.sparkSession, current.count()):
+            current_votes(current.unionByName(delivery)).write.parquet(merged_path)
     else:
         same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in VOTE_IDENTITY]
         again = current_votes(reused(current.join(small, same, "left_semi")).unionByName(delivery))
-        merged = current.join(small, same, "left_anti").unionByName(again)
-    merged.write.parquet(merged_path)
+        current.join(small, same, "left_anti").unionByName(again).write.parquet(merged_path)
     return delivery.sparkSession.read.schema(delivery.schema).parquet(merged_path)
 
 
 def merged_vote_table(votes_df: DataFrame, folder: str) -> DataFrame:
     """Writes the current table as of the day before the last delivery, then merges that delivery into it."""
     rows = delivered_votes(votes_df)
-    last_day = F.to_date(F.lit(rows.agg(F.max("DT_GERACAO")).first()[0]).cast("timestamp"))
+    last, count = rows.agg(F.max("DT_GERACAO"), F.count(F.lit(1))).first()
+    last_day = F.to_date(F.lit(last).cast("timestamp"))
     is_last = F.coalesce(F.to_date("DT_GERACAO") == last_day, F.lit(False))
-    current_votes(rows.where(~is_last)).write.parquet(f"{folder}/before")
+    with small_scans(votes_df.sparkSession, count):
+        current_votes(rows.where(~is_last)).write.parquet(f"{folder}/before")
     return merge_delivery(f"{folder}/before", rows.where(is_last), f"{folder}/merged")
 
 

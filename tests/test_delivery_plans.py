@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from apuracao.operators import tasks
 from apuracao.plans import deliveries
 from apuracao.sources import column_types, delivered
 
@@ -36,6 +38,36 @@ def test_a_merge_regroups_only_what_was_delivered(spark, scratch_dir, monkeypatc
     assert merged.count() == 101 and max(regrouped) <= 3
 
 
+def test_a_large_delivery_regroups_the_whole_table(spark, scratch_dir, monkeypatch):
+    votes(spark, range(100), 5, 3).write.parquet(f"{scratch_dir}/before")
+    monkeypatch.setattr(deliveries, "sized_broadcast", lambda rows: rows)
+    merged = deliveries.merge_delivery(f"{scratch_dir}/before", votes(spark, [7, 200], 9, 4), f"{scratch_dir}/after")
+    assert {r["NR_SECAO"]: r["QT_VOTOS"] for r in merged.collect()} == {**dict.fromkeys(range(100), 5), 7: 9, 200: 9}
+
+
+def test_votes_are_regrouped_from_scans_of_few_rows(spark, scratch_dir, monkeypatch):
+    rows = votes(spark, range(160), 5, 3).unionByName(votes(spark, [7], 9, 4)).withColumn("cd_cargo_pergunta", F.lit(None).cast("tinyint"))
+    rows.repartition(16).write.parquet(f"{scratch_dir}/votes")
+    table = spark.read.parquet(f"{scratch_dir}/votes")
+    scans, group = [], deliveries.current_votes
+    monkeypatch.setattr(tasks, "TASK_ROWS", 10)
+    monkeypatch.setattr(deliveries, "current_votes", lambda rows: scans.append(rows.rdd.getNumPartitions()) or group(rows))
+    merged = deliveries.merged_vote_table(table, scratch_dir)
+    assert {r["NR_SECAO"]: r["QT_VOTOS"] for r in merged.collect()} == {**dict.fromkeys(range(160), 5), 7: 9}
+    assert scans[0] >= 16 > table.rdd.getNumPartitions()
+
+
+def test_scans_are_split_as_before_after_the_block(spark):
+    for setting in (None, "7"):
+        if setting:
+            spark.conf.set(tasks.SCAN_TASKS, setting)
+        with pytest.raises(ZeroDivisionError), tasks.small_scans(spark, 3):
+            assert int(spark.conf.get(tasks.SCAN_TASKS)) >= 4
+            raise ZeroDivisionError
+        assert spark.conf.get(tasks.SCAN_TASKS, None) == setting
+    spark.conf.unset(tasks.SCAN_TASKS)
+
+
 def test_gaps_shuffle_the_votes_once(spark):
     rows = votes(spark, range(3), 5, 3).withColumn("cd_cargo_pergunta", F.lit(None).cast("tinyint"))
     gaps = deliveries.section_delivery_gaps(rows)
