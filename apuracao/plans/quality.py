@@ -16,6 +16,7 @@ from apuracao.functions.expressions import (file_name_token, office, percent_or_
                                             threshold_flag)
 from apuracao.operators.lookup import keep_last, sized_broadcast
 from apuracao.operators.reuse import reused
+from apuracao.operators.tasks import small_scans
 from apuracao.plans.inferential import runoff_share
 from apuracao.plans.selection import (DEPUTY_OFFICES, FINALIST_A, FINALIST_B, MUNICIPALITY,
                                       PRESIDENT, drop_null_keys, first_round_deputies,
@@ -69,17 +70,19 @@ def section_votes_validation(votes_df: DataFrame) -> DataFrame:
 def repeated_row_groups(votes_df: DataFrame) -> DataFrame:
     """Every row content held by more than one row, with how many rows hold it (``_n``).
 
-    Only two row hashes (96 bits) cross the first shuffle; the few groups
-    whose hashes repeat are then checked on every column, so a hash
-    collision can never count a row as a copy.
+    Only one hash per row crosses the first shuffle; the few groups whose
+    hashes repeat are then checked on every column, so a hash collision can
+    never count a row as a copy.  As hashes seldom repeat, they are counted
+    only after the shuffle: before it, a task would keep a counter for nearly
+    every row.
     """
     cols = votes_df.columns
-    hashed = votes_df.withColumns({"_h1": F.xxhash64(*cols), "_h2": F.hash(*cols)})
-    keys = ["source_file", "_h1", "_h2"]
-    # Materialised once: its size check and the semi-join then read the copy.
-    repeated = reused(hashed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-                      .where(F.col("_n") > 1).select(*keys))
-    candidates = hashed.join(sized_broadcast(repeated), keys, "left_semi").select(*cols)
+    hashed = votes_df.withColumn("_h", F.xxhash64(*cols))
+    with small_scans(votes_df.sparkSession, votes_df.count()) as tasks:
+        # Materialised once: its size check and the semi-join then read the copy.
+        repeated = reused(hashed.select("_h").repartition(tasks, "_h").groupBy("_h")
+                          .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select("_h"))
+    candidates = hashed.join(sized_broadcast(repeated), "_h", "left_semi").select(*cols)
     return candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
 
 

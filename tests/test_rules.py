@@ -11,6 +11,7 @@ import datetime as dt
 
 import pytest
 
+from apuracao.operators import tasks
 from apuracao.plans import descriptive, inferential, quality
 
 VOTE_SCHEMA = ("source_file string, dt_geracao timestamp, ano_eleicao int, nr_turno tinyint, "
@@ -174,6 +175,18 @@ def test_repeat_effect_counts_each_exact_copy_once(spark):
     assert quality.exact_copies(v).count() == 2
 
 
+def test_copies_are_found_from_few_hashes_per_task(spark, monkeypatch):
+    """Rows with the same values in other columns share a hash, but are no copies."""
+    rows = [vote(BR, 1, 1, "SP", 1, "Alfa", 13, 7, secao=900), vote(BR, 1, None, "SP", 1, "Alfa", 13, 7, pergunta=1, secao=900)]
+    rows += [vote(BR, 1, 1, "SP", 1, "Alfa", 13, None, secao=k) for k in [*range(100), 5, 5, 6]]
+    materialised, keep = [], quality.reused
+    monkeypatch.setattr(tasks, "TASK_ROWS", 10)
+    monkeypatch.setattr(quality, "reused", lambda df: materialised.append((df.columns, df.rdd.getNumPartitions())) or keep(df))
+    copies = quality.exact_copies(spark.createDataFrame(rows, VOTE_SCHEMA))
+    assert [tuple(r) for r in copies.collect()] == [(BR, 3)]
+    assert materialised == [(["_h"], 11)]
+
+
 def test_zone_shares_and_rows_without_zone(spark):
     """A row without a zone counts for its municipality but yields no zone row."""
     from apuracao.plans import breakdowns
