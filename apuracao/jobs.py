section_delivery_gaps: read few rows per task before sections are grouped

Symptom: section_delivery_gaps spilled 182 MB to disk over 109 MB of votes when a task read about 4 million rows.
Evidence: All of it came from the scan before the shuffle. Beyond 200 partitions, Spark holds every row that a task has read until it is sorted by partition, which took 789 MB in a task.
Fix: The scan is split by the number of rows, about a million per task, instead of by file size. As that setting holds only while the job runs, the sections found are written to the checkpoint folder there and then. Parquet row groups still can't be split.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 902 -> 941 s, shuffle 2.99 -> 2.99 GB, spill 1.45 -> 0.00 GB, read 0.73 -> 0.74 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 906 -> 269 MB; at 6 GB of input CPU 4415 -> 4596 s, shuffle 18.32 -> 18.45 GB, spill 7.89 -> 0.00 GB, read 4.38 -> 4.41 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 1007 -> 302 MB; with hot keys, at 1 GB of input CPU 875 -> 862 s, shuffle 2.87 -> 2.88 GB, spill 1.42 -> 0.00 GB, read 0.85 -> 0.86 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 906 -> 269 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from apuracao.operators.reuse import reused
+from apuracao.operators.tasks import small_scans
 from apuracao.plans import (
     ballots, breakdowns, deliveries, descriptive, electorate, inferential, quality, reports, robustness, seats)
 from apuracao.session import ensure_checkpoint_dir
@@ -358,7 +359,10 @@ def merged_vote_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def section_delivery_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    return deliveries.section_delivery_gaps(section_votes(spark, folder))
+    """Sections with missing or differing ballots, found from scans of few rows per task."""
+    votes = section_votes(spark, folder)
+    with small_scans(spark, votes.count()):
+        return reused(deliveries.section_delivery_gaps(votes))
 
 
 def strict_read_violations(spark: SparkSession, folder: str) -> DataFrame:

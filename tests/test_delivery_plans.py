@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from apuracao import jobs
 from apuracao.operators import tasks
 from apuracao.plans import deliveries
 from apuracao.sources import column_types, delivered
@@ -76,6 +77,19 @@ def test_gaps_shuffle_the_votes_once(spark):
     assert gaps._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
 
 
+def test_gaps_are_found_from_scans_of_few_rows(spark, scratch_dir, monkeypatch):
+    rows = votes(spark, range(160), 5, 3).withColumn("cd_cargo_pergunta", F.lit(None).cast("tinyint"))
+    rows.repartition(16).write.parquet(f"{scratch_dir}/section_votes.parquet")
+    scans, group = [], deliveries.current_votes
+    monkeypatch.setattr(tasks, "TASK_ROWS", 10)
+    monkeypatch.setattr(deliveries, "current_votes", lambda rows: scans.append(rows.rdd.getNumPartitions()) or group(rows))
+    gaps = jobs.section_delivery_gaps(spark, scratch_dir)
+    assert {r["NR_SECAO"]: (r["dep_federal"], r["presidente"]) for r in gaps.collect()} == dict.fromkeys(range(160), (5, None))
+    assert scans[0] >= 16
+    # The scan ran inside the job, so what reads the result later doesn't start it again.
+    assert "parquet" not in gaps._jdf.queryExecution().executedPlan().toString().lower()
+
+
 def test_types_are_found_from_lines_split_once(spark):
     lines = spark.createDataFrame([("a/f.csv", k, line) for k, line in enumerate([HEADER, *LINES], 1)],
                                   "source_file string, line_no bigint, line string")
